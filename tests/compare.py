@@ -41,3 +41,20 @@ def _is_close(got: tuple, wanted: tuple) -> bool:
         else left == right
         for left, right in zip(got, wanted)
     )
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan that adaptive execution ended with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().executedPlan().toString()
+
+
+def shuffles_after(rows: DataFrame, marker: str) -> int:
+    """How often the output of the first plan node that mentions the marker is shuffled on its way to the result."""
+    path = []
+    for line in final_plan(rows).splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        path = [(above, node) for above, node in path if above < depth] + [(depth, line)]
+        if marker in line:
+            return sum(" Exchange " in node for _, node in path)
+    raise AssertionError(f"no plan node mentions {marker}")

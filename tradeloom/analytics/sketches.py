@@ -15,7 +15,7 @@ from tradeloom.workspace import new_folder
 
 CLIENT_SKETCHES = Table("client_sketches", "location_id bigint, period string, trades bigint, sketch binary")
 
-# 2^14 HyperLogLog registers: about 8 kB per sketch, and a standard error of 0.8%.
+# 2^14 HyperLogLog registers: at most 16 kB per sketch, and a standard error of 0.8%.
 _REGISTER_BITS = 14
 
 # A quantile's rank is off by at most one part in this many.

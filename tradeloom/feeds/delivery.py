@@ -73,17 +73,17 @@ def transaction_rows(records: DataFrame, name_responses: DataFrame, per: Sequenc
 
     With ``per=["cycle"]`` there is one such row for every cycle that lists the transaction.
     """
-    latest = keep_last(valid(records).drop("response_id"), [*per, *TRANSACTIONS.key], ARRIVAL)
+    latest = keep_last(valid(records).drop("response_id"), [*TRANSACTIONS.key, *per], ARRIVAL)
     return with_poll_names(latest, name_responses, TRANSACTION_RECORD.feed).select(*TRANSACTIONS.columns, "cycle")
 
 
-def contract_rows(records: DataFrame) -> DataFrame:
+def contract_rows(records: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Each contract as a table row: the terms of its first valid record, the lifecycle of its last."""
-    rows = reduce_per_key(valid(records), CONTRACTS.key, ARRIVAL, first=CONTRACTS.frozen, last=CONTRACTS.updates)
-    return rows.select(*CONTRACTS.columns)
+    key = [*CONTRACTS.key, *per]
+    return reduce_per_key(valid(records), key, ARRIVAL, first=CONTRACTS.frozen, last=CONTRACTS.updates)
 
 
 def item_rows(records: DataFrame, name_responses: DataFrame) -> DataFrame:
-    """Each item's first valid record, in the order in which contracts were listed, as a named table row."""
+    """Each item's first valid record, in the order in which contracts were listed, named and with its ``cycle``."""
     first = keep_first(valid(records), ITEMS.key, [*POLL, "contract_page", "contract_pos", "pos"])
-    return with_poll_names(first, name_responses, ITEM_RECORD.feed).select(*ITEMS.columns)
+    return with_poll_names(first, name_responses, ITEM_RECORD.feed).select(*ITEMS.columns, "cycle")

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tradeloom.feeds.records import is_valid
 from tradeloom.feeds.responses import answers
+from tradeloom.feeds.scans import COMPLETE, FAILED
+from tradeloom.functions.bodies import record_count
 from tradeloom.functions.trades import carries_items
-from tradeloom.schemas import POLL
+from tradeloom.schemas import NOT_FOUND, POLL
 
 
 def contract_sightings(contracts: DataFrame, stored: DataFrame) -> DataFrame:
@@ -19,7 +21,7 @@ def contract_sightings(contracts: DataFrame, stored: DataFrame) -> DataFrame:
     offer = F.struct("account_ord", "page_no", "pos", "character_id", "type", is_valid().alias("is_valid"))
     sightings = (
         contracts.dropna(subset="contract_id")
-        .groupBy("cycle", "contract_id")
+        .groupBy("contract_id", "cycle")
         .agg(
             F.count("*").alias("listings"),
             F.bool_or(is_valid()).alias("has_valid"),
@@ -53,6 +55,11 @@ def item_answers(item_responses: DataFrame) -> DataFrame:
 
 
 def with_item_answers(requests: DataFrame, item_responses: DataFrame) -> DataFrame:
-    """Each request with its answer; ``response_id`` is null where there is none."""
+    """Each request with its answer, if any, and a ``verdict``.
+
+    A request fails without a good answer, except that a 404 only says that there are no items.
+    """
     asked = requests.select(*POLL, "contract_id", "character_id", "contract_page", "contract_pos")
-    return asked.join(item_answers(item_responses), [*POLL, "contract_id"], "left")
+    succeeded = record_count().isNotNull() | (F.col("status") == NOT_FOUND)
+    answered = asked.join(item_answers(item_responses), [*POLL, "contract_id"], "left")
+    return answered.withColumn("verdict", F.when(succeeded, COMPLETE).otherwise(FAILED))

@@ -11,7 +11,7 @@ from tradeloom.functions.values import usable_id
 from tradeloom.operators.joins import lookup_join
 from tradeloom.operators.merge import reduce_per_key
 from tradeloom.operators.ordered import with_row_number
-from tradeloom.schemas import IDS_PER_NAME_REQUEST, ITEM_CATEGORY, POLL
+from tradeloom.schemas import IDS_PER_NAME_REQUEST, ITEM_CATEGORY
 from tradeloom.workspace import checkpoint
 
 
@@ -53,7 +53,7 @@ def name_entries(responses: DataFrame) -> DataFrame:
 
 def with_poll_names(rows: DataFrame, name_responses: DataFrame, feed: str) -> DataFrame:
     """Add ``type_name`` as the row's own poll learned it for a feed. Other polls' names do not count."""
-    key = [*POLL, "type_id"]
+    key = ["account_ord", "type_id", "cycle"]
     entries = name_entries(name_responses.where(F.col("feed") == feed))
     return with_names(rows, reduce_per_key(entries, key, ["response_id", "pos"], last=["type_name"]), key)
 

@@ -15,7 +15,7 @@ QUARANTINE = Table(
     "reason string, field string, content string",
 )
 
-_RESPONSE_ONLY = ("status", "body", "reset_seconds", "received_at")
+_RESPONSE_ONLY = ("status", "body", "reset_seconds", "received_at", "verdict")
 
 
 def decode(responses: DataFrame, schema: RecordSchema, keep_raw: bool = False) -> DataFrame:

@@ -1,40 +1,66 @@
 """The four response tables, and which response answers which request."""
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
+from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions.bodies import settles
 from tradeloom.operators.joins import stack
 from tradeloom.operators.merge import keep_first
-from tradeloom.schemas import POLL, RESPONSE_TABLES
+from tradeloom.schemas import ACCOUNTS, POLL, RESPONSE_TABLES, Table
 
 
-@dataclass(frozen=True)
 class Responses:
-    """What the service returned over some cycles, with the accounts that are being polled."""
+    """What the service returned over some cycles, with the accounts that are being polled.
 
-    accounts: DataFrame
-    transaction_pages: DataFrame
-    contract_pages: DataFrame
-    item_responses: DataFrame
-    name_responses: DataFrame
+    ``read`` opens a table. It is called on first use, so a job never lists files it does not need.
+    """
+
+    def __init__(self, spark: SparkSession, read: Callable[[Table], DataFrame]):
+        self.spark = spark
+        self.table = cache(read)
+        self._cycles: list[int] | None = None
+
+    @property
+    def accounts(self) -> DataFrame:
+        return self.table(ACCOUNTS)
+
+    @property
+    def transaction_pages(self) -> DataFrame:
+        return self.of_feed("transactions")
+
+    @property
+    def contract_pages(self) -> DataFrame:
+        return self.of_feed("contracts")
+
+    @property
+    def item_responses(self) -> DataFrame:
+        return self.of_feed("items")
+
+    @property
+    def name_responses(self) -> DataFrame:
+        return self.of_feed("names")
 
     def of_feed(self, feed: str) -> DataFrame:
-        return getattr(self, RESPONSE_TABLES[feed].name)
+        return self.table(RESPONSE_TABLES[feed])
 
     def where(self, condition: Column) -> "Responses":
-        tables = {table.name: self.of_feed(feed).where(condition) for feed, table in RESPONSE_TABLES.items()}
-        return Responses(self.accounts, **tables)
+        return Responses(self.spark, lambda table: self.accounts if table == ACCOUNTS else self.table(table).where(condition))
 
     def of_cycles(self, cycles: Collection[int]) -> "Responses":
         return self.where(F.col("cycle").isin(list(cycles)))
 
     def cycles(self) -> list[int]:
         """The cycles in which anything was polled, ascending. A cycle is about a day, so they are few."""
-        return sorted(row.cycle for row in self.transaction_pages.select("cycle").distinct().collect())
+        if self._cycles is None:
+            self._cycles = sorted(row.cycle for row in self.transaction_pages.select("cycle").distinct().collect())
+        return self._cycles
+
+    def polls(self) -> DataFrame:
+        """The ``cycle``, ``account_ord`` and ``character_id`` of every poll of a listed account."""
+        return self.transaction_pages.select(*POLL).distinct().join(self.accounts, "account_ord")
 
     def stacked(self) -> DataFrame:
         """All tables in one, told apart by ``feed``. What names were asked for becomes ``lookup_feed``."""
@@ -54,4 +80,4 @@ def answers(responses: DataFrame, asked_for: str) -> DataFrame:
 
     A request is a poll and the ``asked_for`` column, a page number or a contract id.
     """
-    return keep_first(responses.where(settles()), [*POLL, asked_for], ["response_id"])
+    return keep_first(responses.where(settles()), ["account_ord", "cycle", asked_for], ["response_id"])

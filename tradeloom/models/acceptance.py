@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.clock import seconds_between, start_of
 from tradeloom.functions.nulls import all_set
-from tradeloom.models.training import fit_and_save, log_amounts, report_quality, with_features
+from tradeloom.models.training import fit_and_save, log_amounts, nothing_to_learn_from, report_quality, with_features
 from tradeloom.schemas import CONTRACTS
 from tradeloom.sources.dataset import read_table
 from tradeloom.workspace import new_folder
@@ -36,6 +36,8 @@ def acceptance_chances(
     )
     is_past = F.col("date_issued") < start_of(split_day)
     training = examples.where(is_past).withColumn("label", F.col("accepted").cast("double"))
+    if nothing_to_learn_from(training):
+        return examples.select("contract_id", "accepted", F.lit(0.5).alias("probability"))
     learner = LogisticRegression(family="binomial", regParam=0.003, maxIter=30, tol=1e-5, probabilityCol="chances")
     model = fit_and_save(training, learner, 1024, model_dir)
 

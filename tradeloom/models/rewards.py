@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.clock import start_of
 from tradeloom.functions.nulls import all_set
-from tradeloom.models.training import fit_and_save, log_amounts, report_quality, with_features
+from tradeloom.models.training import fit_and_save, log_amounts, nothing_to_learn_from, report_quality, with_features
 from tradeloom.schemas import CONTRACTS
 from tradeloom.sources.dataset import read_table
 from tradeloom.workspace import new_folder
@@ -24,6 +24,8 @@ def suggested_rewards(contracts: DataFrame, model_dir: str, split_day: str = "20
     """
     couriers = contracts.where((F.col("type") == "courier") & all_set("date_issued") & (F.col("reward") > 0))
     is_past = F.col("date_issued") < start_of(split_day)
+    if nothing_to_learn_from(couriers.where(is_past)):
+        return couriers.select("contract_id", "reward", F.lit(1.0).alias("predicted_reward"))
     features = log_amounts("volume", "collateral", "days_to_complete")
     for end in ("start_location_id", "end_location_id"):
         features[end] = F.when(F.col(end).isin(_busy_locations(couriers.where(is_past), end)), F.col(end).cast("string"))

@@ -61,5 +61,8 @@ def segment_traders(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def _standardised(rows: DataFrame, traits: list[Column]) -> Column:
     """The traits scaled to mean 0 and variance 1 over the rows. A constant trait becomes 0."""
-    moments = rows.agg(*(F.struct(F.avg(trait), F.stddev_pop(trait)) for trait in traits)).first()
-    return F.array(*((trait - mean) / spread if spread else F.lit(0.0) for trait, (mean, spread) in zip(traits, moments)))
+    moments = rows.agg(
+        *(F.struct(F.avg(trait), F.when(F.min(trait) < F.max(trait), F.stddev_pop(trait))) for trait in traits)
+    ).first()
+    scaled = ((trait - mean) / spread if spread else F.lit(0.0) for trait, (mean, spread) in zip(traits, moments))
+    return F.array(*scaled)

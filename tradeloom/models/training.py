@@ -24,14 +24,18 @@ def with_features(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
     return rows.withColumns({f"feature_{name}": value for name, value in features.items()})
 
 
+def nothing_to_learn_from(examples: DataFrame) -> bool:
+    if is_empty := examples.isEmpty():
+        log.warning("No contracts before the split day: no model is trained, and every prediction is the same.")
+    return is_empty
+
+
 def fit_and_save(examples: DataFrame, learner: Estimator, slots: int, folder: str) -> PipelineModel:
     """Train on the columns that ``with_features`` added, save the model, and return the saved copy.
 
     Features are hashed into a fixed number of slots. There is no vocabulary to collect, and a null
     or a category never seen before simply adds nothing.
     """
-    if examples.isEmpty():
-        raise ValueError("there are no contracts before the split day to learn from")
     inputs = [name for name in examples.columns if name.startswith("feature_")]
     hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=slots)
     Pipeline(stages=[hasher, learner]).fit(examples).write().overwrite().save(f"{folder}/model")

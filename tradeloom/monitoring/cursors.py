@@ -9,7 +9,10 @@ from tradeloom.functions.aggregates import or_zero
 from tradeloom.operators.graphs import follow_chains
 from tradeloom.schemas import FULL_PAGE_RECORDS, POLL, TRANSACTION_PAGES
 from tradeloom.sources.dataset import read_table
-from tradeloom.workspace import checkpoint
+from tradeloom.workspace import Scratch, checkpoint
+
+# The walk of a poll whose very first request has no answer.
+_UNANSWERED = {"outcome": FAILED, "requests": 1, "records": 0, "distinct_ids": 0}
 
 
 def cursor_summary(pages: DataFrame) -> DataFrame:
@@ -44,7 +47,18 @@ def cursor_walks(pages: DataFrame) -> DataFrame:
     strides, so a walk of a million pages takes twenty passes.
     """
     summaries = with_transaction_ids(pages.select(*POLL, "from_id", "response_id", "status", "body"))
-    steps = checkpoint(answers(summaries, "from_id").withColumn("verdict", cursor_verdict(F.col("from_id"))))
+    with Scratch(pages.sparkSession) as scratch:
+        steps = scratch.keep(answers(summaries, "from_id").withColumn("verdict", cursor_verdict(F.col("from_id"))))
+        walks = checkpoint(_walk(steps))
+    return pages.select(*POLL).distinct().join(walks, list(POLL), "left").fillna(_UNANSWERED)
+
+
+def walk_transaction_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk a dataset's transaction histories by cursor, to find chains that break or stall."""
+    return cursor_walks(read_table(spark, data_dir, TRANSACTION_PAGES))
+
+
+def _walk(steps: DataFrame) -> DataFrame:
     reads_on = F.col("verdict").isNull()
     links = (
         steps.where(reads_on)
@@ -56,27 +70,15 @@ def cursor_walks(pages: DataFrame) -> DataFrame:
     walked = steps.join(follow_chains(starts, links).toDF("response_id"), "response_id", "left_semi")
 
     # A walk with no verdict on it asked for one more cursor and got no answer.
-    verdict = F.max("verdict")
     walks = walked.groupBy(*POLL).agg(
-        verdict.alias("outcome"),
+        F.coalesce(F.max("verdict"), F.lit(FAILED)).alias("outcome"),
         (F.count_if(reads_on) + 1).cast("int").alias("requests"),
         F.min(F.when(reads_on, F.col("min_id"))).alias("last_from_id"),
         F.sum("records").alias("records"),
     )
-    distinct_ids = (
-        walked.select(*POLL, F.explode("ids").alias("id")).groupBy(*POLL).agg(F.count_distinct("id").alias("distinct_ids"))
-    )
+    ids = walked.select(*POLL, F.explode("ids").alias("id"))
+    distinct_ids = ids.groupBy(*POLL).agg(F.count_distinct("id").alias("distinct_ids"))
     is_complete = F.col("outcome") == COMPLETE
-    return (
-        pages.select(*POLL)
-        .distinct()
-        .join(walks, list(POLL), "left")
-        .join(distinct_ids, list(POLL), "left")
-        .fillna({"outcome": FAILED, "requests": 1})
-        .withColumns({name: or_zero(F.when(is_complete, F.col(name))) for name in ("records", "distinct_ids")})
+    return walks.join(distinct_ids, list(POLL), "left").withColumns(
+        {name: or_zero(F.when(is_complete, F.col(name))) for name in ("records", "distinct_ids")}
     )
-
-
-def walk_transaction_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Walk a dataset's transaction histories by cursor, to find chains that break or stall."""
-    return cursor_walks(read_table(spark, data_dir, TRANSACTION_PAGES))

@@ -17,7 +17,7 @@ from tradeloom.workspace import checkpoint
 def outcomes(responses: Responses) -> DataFrame:
     """Every account's outcome in every cycle, with the page where it failed or the pages and records it read."""
     transaction_pages, contract_pages = run_together(
-        responses.accounts.sparkSession,
+        responses.spark,
         lambda: checkpoint(scans.transaction_verdicts(responses.transaction_pages)),
         lambda: checkpoint(scans.contract_verdicts(responses.contract_pages)),
     )

@@ -21,7 +21,7 @@ from tradeloom.schemas import (
     Field,
     RecordSchema,
 )
-from tradeloom.sinks.folders import write_cycles
+from tradeloom.sinks.folders import keep_by_cycle
 from tradeloom.sources.dataset import read_responses, read_table
 from tradeloom.workspace import checkpoint, new_folder
 
@@ -41,7 +41,8 @@ def all_rejects(responses: Responses) -> DataFrame:
 
 def rejected_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine a dataset's invalid records with their content, and list the first fault of each."""
-    quarantine = write_cycles(all_rejects(read_responses(spark, data_dir)), out_dir or new_folder(spark, "quarantine"))
+    responses = read_responses(spark, data_dir)
+    quarantine = keep_by_cycle(all_rejects(responses), out_dir or new_folder(spark, "quarantine"), responses.cycles)
     return quarantine.select("feed", "response_id", "pos", "record_key", "reason", "field")
 
 

@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeloom.session import shuffle_partitions
+
 CHUNKS_PER_PARTITION = 4
 SAMPLES_PER_CHUNK = 8
 MAX_CHUNKS = 2**15
@@ -36,6 +38,7 @@ class Chunks:
         # Windows over the chunk summaries of one group.
         self.all_chunks = Window.partitionBy(*group)
         self.earlier_chunks = self.all_chunks.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+        self.later_chunks = self.all_chunks.orderBy(F.desc("chunk")).rowsBetween(Window.unboundedPreceding, -1)
 
     def carry(self, rows: DataFrame, summary: Mapping[str, Column], *steps: Mapping[str, Column]) -> DataFrame:
         """Add each chunk's ``summary`` aggregates, and the columns that ``steps`` derive from them.
@@ -51,8 +54,7 @@ class Chunks:
 
 
 def _label_chunks(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = min(CHUNKS_PER_PARTITION * partitions, MAX_CHUNKS)
+    chunks = min(CHUNKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_CHUNKS)
     most_cuts = 2 * chunks - 1
     labelled = rows.join(F.broadcast(_cuts(rows, group, order, chunks, most_cuts)), group, "left")
 

@@ -1,15 +1,20 @@
 """Iterative graph algorithms on edge tables with ``src`` and ``dst`` columns.
 
-None has an iteration cap, and none gathers a node's neighbours: a hub is reduced by partial
-aggregates and spread by ``lookup_join``. Every iteration ends in a reliable checkpoint.
+None stops short of its answer, and none gathers a node's neighbours: a hub is reduced by partial
+aggregates and spread over tasks in joins. Iterations are cut by Parquet copies in the shared
+folder. Those give the optimizer true sizes, whereas a checkpoint inherits an estimate that every
+self-join squares.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tradeloom.functions.aggregates import or_zero, total
 from tradeloom.operators.joins import lookup_join, stack
-from tradeloom.workspace import checkpoint
+from tradeloom.workspace import Scratch, checkpoint
+
+_EDGES_PER_SLICE = 50_000
+_RELAXATIONS_PER_COPY = 4
 
 
 def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
@@ -18,13 +23,15 @@ def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
     A node has at most one link, and the chains must not loop. Each pass doubles the stride of the
     links, so the number of passes is the logarithm of the longest chain.
     """
-    reached, links = starts, checkpoint(links)
-    while not links.isEmpty():
-        further = links.join(reached, "node", "left_semi").select(F.col("next").alias("node"))
-        reached = checkpoint(reached.union(further))
-        second_legs = links.select(F.col("node").alias("next"), F.col("next").alias("after_next"))
-        links = checkpoint(lookup_join(links, second_legs, ["next"]).select("node", F.col("after_next").alias("next")))
-    return reached.distinct()
+    with Scratch(links.sparkSession) as scratch:
+        reached, links = starts, scratch.keep(links)
+        while not links.isEmpty():
+            further = links.join(reached, "node", "left_semi").select(F.col("next").alias("node"))
+            reached = reached.union(scratch.keep(further))
+            second_legs = links.select(F.col("node").alias("next"), F.col("next").alias("after_next"))
+            doubled = lookup_join(links, second_legs, ["next"]).select("node", F.col("after_next").alias("next"))
+            links = scratch.keep(doubled)
+        return checkpoint(reached.distinct())
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -34,15 +41,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014). The edges never grow in number, and the passes grow with the
     logarithm of a component's size, not with its diameter.
     """
-    stars = checkpoint(
-        edges.where(F.col("src") != F.col("dst"))
-        .select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
-        .distinct()
-    )
-    while not _are_stars(stars):
-        stars = checkpoint(_small_star(_large_star(stars)))
-    members = stars.select(F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("component"))
-    return members.distinct()
+    with Scratch(edges.sparkSession) as scratch:
+        stars = scratch.keep(
+            edges.where(F.col("src") != F.col("dst"))
+            .select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+            .distinct()
+        )
+        while not _are_stars(stars):
+            stars = scratch.keep(_small_star(_large_star(stars)))
+        members = stars.select(F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("component"))
+        return checkpoint(members.distinct())
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -69,55 +77,84 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where((F.col("is_high") == 1) & (F.col("edges") > 1)).isEmpty()
 
 
-def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+def page_rank(edges: DataFrame, iterations: int, damping: float, slice_size: int = _EDGES_PER_SLICE) -> DataFrame:
     """Each ``node`` with its ``score``, ``weight_in`` and ``weight_out``, given edges with a ``weight``.
 
-    A node without outgoing edges gives its score to all nodes alike. That share and the teleport
-    are together whatever the edges did not carry, so one sum per iteration yields both.
+    The edges are partitioned once, by source and, for a hub, by slice. After that only scores are
+    shuffled. A node without outgoing edges gives its score to all nodes alike. That share and the
+    teleport are together whatever the edges did not carry, so one sum per iteration yields both.
     """
+    with Scratch(edges.sparkSession) as scratch:
+        nodes = scratch.keep(_degrees(edges, slice_size))
+        node_count = max(nodes.count(), 1)
+        shares = scratch.cache(
+            lookup_join(edges.withColumnRenamed("src", "node"), nodes, ["node"])
+            .withColumn("slice", F.pmod(F.hash("dst"), F.col("slices")))
+            .select("node", "slice", "dst", (damping * F.col("weight") / F.col("weight_out")).alias("share"))
+            .repartition("node", "slice")
+            .sortWithinPartitions("node", "slice")
+        )
+
+        def pass_on(state: DataFrame, even_share: float) -> DataFrame:
+            senders = state.where(F.col("slices") > 0).select(
+                "node", "received", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
+            )
+            flow = (even_share + F.col("received")) * F.col("share")
+            flows = shares.join(senders, ["node", "slice"]).select(F.col("dst").alias("node"), flow.alias("flow"))
+            sums = [total("flow").alias("received"), F.max("slices").alias("slices")]
+            return stack([flows, nodes]).groupBy("node").agg(*sums)
+
+        state, even_share = nodes.withColumn("received", F.lit(0.0)), 1 / node_count
+        for _ in range(iterations):
+            carried = Observation()
+            state = scratch.keep(pass_on(state, even_share).observe(carried, total("received").alias("sum")))
+            even_share = (1 - carried.get["sum"]) / node_count
+        scores = state.select("node", (even_share + F.col("received")).alias("score"))
+        return checkpoint(scores.join(nodes.drop("slices"), "node"))
+
+
+def _degrees(edges: DataFrame, slice_size: int) -> DataFrame:
     ends = [
         edges.select(F.col("dst").alias("node"), F.col("weight").alias("weight_in")),
         edges.select(F.col("src").alias("node"), F.col("weight").alias("weight_out")),
     ]
-    nodes = checkpoint(stack(ends).groupBy("node").agg(*(total(name).alias(name) for name in ("weight_in", "weight_out"))))
-    share = (damping * F.col("weight") / F.col("weight_out")).alias("share")
-    shares = checkpoint(lookup_join(edges.withColumnRenamed("src", "node"), nodes, ["node"]).select("node", "dst", share))
-    node_count = max(nodes.count(), 1)
-
-    def with_scores(rows: DataFrame, received: DataFrame) -> DataFrame:
-        spread_evenly = (1 - received.agg(total("received")).scalar()) / node_count
-        return lookup_join(rows, received, ["node"], "left").withColumn("score", spread_evenly + or_zero("received"))
-
-    received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
-    for _ in range(iterations):
-        flows = with_scores(shares, received).select(F.col("dst").alias("node"), (F.col("score") * F.col("share")).alias("flow"))
-        received = checkpoint(flows.groupBy("node").agg(F.sum("flow").alias("received")))
-    return with_scores(nodes, received).select("node", "score", "weight_in", "weight_out")
+    slices = F.ceil(F.count("weight_out") / slice_size).cast("int").alias("slices")
+    return stack(ends).groupBy("node").agg(*(total(name).alias(name) for name in ("weight_in", "weight_out")), slices)
 
 
 def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that the sources reach along edges with a positive ``cost``.
 
-    Gives its lowest total ``cost``, the ``previous`` node on a path of that cost, and the fewest
-    ``hops`` of any path. Only nodes that just got cheaper are expanded again.
+    Gives its lowest total ``cost``, the fewest ``hops`` of any path, and the ``previous`` node on a
+    cheapest path. Only nodes that just got cheaper are expanded again.
     """
-    legs = checkpoint(edges.groupBy(F.col("src").alias("node"), "dst").agg(F.min("cost").alias("leg_cost")))
+    # A step from every node to itself carries its known path along, so that a relaxation reads its
+    # input once and several can be chained in one plan.
+    stays = stack([sources.select("node"), edges.select(F.col("dst").alias("node"))]).withColumn("dst", F.col("node"))
     start = {"cost": F.lit(0.0), "hops": F.lit(0), "previous": F.lit(None).cast("bigint"), "improved": F.lit(True)}
-    best = checkpoint(sources.select("node").withColumns(start))
-    while not (frontier := best.where("improved")).isEmpty():
-        offers = lookup_join(legs, frontier, ["node"]).select(
-            F.col("dst").alias("node"),
-            (F.col("cost") + F.col("leg_cost")).alias("cost"),
-            (F.col("hops") + 1).alias("hops"),
-            F.col("node").alias("previous"),
-            "improved",
-        )
-        # On equal cost the known path sorts first and stays, so the search ends.
-        cheapest = F.min(F.struct("cost", "improved", "previous")).alias("cheapest")
-        best = checkpoint(
-            stack([best.withColumn("improved", F.lit(False)), offers])
-            .groupBy("node")
-            .agg(cheapest, F.min("hops").alias("hops"))
-            .select("node", "cheapest.*", "hops")
-        )
-    return best.select("node", "cost", "hops", "previous")
+    with Scratch(edges.sparkSession) as scratch:
+        steps = stack([edges.withColumnRenamed("src", "node"), stays]).groupBy("node", "dst")
+        legs = scratch.keep(steps.agg(F.min("cost").alias("leg_cost")))
+        best = scratch.keep(sources.select("node").withColumns(start))
+        while not best.where("improved").isEmpty():
+            for _ in range(_RELAXATIONS_PER_COPY):
+                best = _relax(best, legs)
+            best = scratch.keep(best)
+        return checkpoint(best.select("node", "cost", "hops", "previous"))
+
+
+def _relax(best: DataFrame, legs: DataFrame) -> DataFrame:
+    """Extend the improved paths by one leg. On equal cost the known path sorts first and stays."""
+    moves = F.col("dst") != F.col("node")
+    path = F.struct(
+        (F.col("cost") + or_zero(F.when(moves, F.col("leg_cost")))).alias("cost"),
+        moves.alias("improved"),
+        F.when(moves, F.col("node")).otherwise(F.col("previous")).alias("previous"),
+    )
+    return (
+        lookup_join(legs, best, ["node"])
+        .where(F.col("improved") | ~moves)
+        .groupBy("dst")
+        .agg(F.min(path).alias("path"), F.min(F.col("hops") + moves.cast("int")).alias("hops"))
+        .select(F.col("dst").alias("node"), "path.*", "hops")
+    )

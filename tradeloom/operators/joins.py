@@ -18,7 +18,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     spread = F.hash(*keys)
     return (
         rows.withColumn("_spread", spread)
-        .join(lookup.withColumn("_spread", spread), [*keys, "_spread"], how)
+        .join(lookup.withColumn("_spread", spread), ["_spread", *keys], how)
         .drop("_spread")
     )
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.schemas import Table
@@ -17,7 +17,7 @@ def reduce_per_key(
     """One row per key: the ``first`` columns of its first row in order, the ``last`` ones of its last.
 
     Nulls are values like any other. This is an aggregate, not a window, so every task reduces a
-    hot key to one row before the shuffle.
+    hot key to one row before the shuffle. It sorts, so name the most selective key column first.
     """
     place = F.struct(*order)
     picks = {
@@ -40,27 +40,44 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
     return reduce_per_key(rows, key, order, last=[name for name in rows.columns if name not in key])
 
 
-def changes(stored: DataFrame, incoming: DataFrame, table: Table) -> DataFrame:
+def changes(stored: Sequence[DataFrame], incoming: DataFrame, table: Table, per: Sequence[str] = ()) -> DataFrame:
     """The rows that merging ``incoming``, one row per key, would insert or really alter.
 
-    Gives the table's columns as they are after the merge, ``change_type``, and the stored row as
-    the struct ``before``. Keys that arrive again unchanged, usually most of a batch, are left out.
+    Gives the table's columns as they are after the merge, ``change_type``, and the row as it was
+    as the struct ``before``. Keys that arrive again unchanged, usually most of a batch, are left out.
+
+    ``stored`` is the table as one or more layers, of which the first with a key has its row. Each
+    is joined by itself, so a bucketed layer is not shuffled.
+
+    With ``per=["cycle"]``, ``incoming`` has one row per key and cycle, and the result is that of
+    merging the cycles one after the other. The stored table is still read only once.
     """
-    paired = incoming.select(*table.columns).join(
-        stored.select(*table.key, F.struct(*table.columns).alias("before")), list(table.key), "left"
-    )
-    is_new = F.col("before")[table.key[0]].isNull()
-    after = [
-        F.when(is_new, F.col(name)).otherwise(F.col("before")[name]).alias(name) if name in table.frozen else name
-        for name in table.columns
-    ]
+    row, key = F.struct(*table.columns), list(table.key)
+    incoming = incoming.select(*per, *table.columns)
+    no_row = F.when(F.lit(False), row).alias("before")
+    if not table.updates:
+        absent = keep_first(incoming, key, per) if per else incoming
+        for layer in stored:
+            absent = absent.join(layer, key, "left_anti")
+        return absent.select(*incoming.columns, F.lit(INSERT).alias("change_type"), no_row)
+
+    paired = incoming.select("*", no_row)
+    for layer in stored:
+        paired = paired.join(layer.select(*key, row.alias("found")), key, "left")
+        paired = paired.withColumn("before", F.coalesce("before", "found")).drop("found")
+    in_turn = Window.partitionBy(*key).orderBy(*per)
+    if table.frozen:
+        paired = paired.withColumn("first", F.coalesce("before", F.first(row).over(in_turn) if per else row))
+        paired = paired.withColumns({name: F.col("first")[name] for name in table.frozen})
+    if per:
+        paired = paired.withColumn("before", F.coalesce(F.lag(row).over(in_turn), "before"))
+
+    is_new = F.col("before").isNull()
     change_type = F.when(is_new, INSERT).otherwise(UPDATE).alias("change_type")
-    return paired.where(is_new | _is_update(table)).select(*after, change_type, "before")
+    return paired.where(is_new | _is_update(table)).select(*per, *table.columns, change_type, "before")
 
 
 def _is_update(table: Table) -> Column:
-    if not table.updates:
-        return F.lit(False)
     before = F.col("before")
     differs = ~F.struct(*table.updates).eqNullSafe(F.struct(*(before[name].alias(name) for name in table.updates)))
     if table.version_by is None:
@@ -76,4 +93,4 @@ def overlay(older: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame
 
 def merge(stored: DataFrame, incoming: DataFrame, table: Table) -> DataFrame:
     """The whole table after merging ``incoming``, one row per key, by the table's rule."""
-    return overlay(stored, changes(stored, incoming, table).select(*table.columns), table.key)
+    return overlay(stored, changes([stored], incoming, table).select(*table.columns), table.key)

@@ -18,35 +18,35 @@ def with_stock(chunks: Chunks) -> DataFrame:
     Adds ``stock_before`` and ``stock_after``, the position's ``final_stock``, and ``added_later``,
     the sum of the position's positive changes after the row.
     """
-    added = F.greatest("change", F.lit(0))
+    change, added = F.col("change"), F.greatest("change", F.lit(0))
     local = chunks.rows.withColumns(
-        {"net": F.sum("change").over(chunks.so_far), "added": F.sum(added).over(chunks.so_far)}
-    ).withColumn("low", F.min("net").over(chunks.so_far))
-
-    def stock(net: Column, lowest_net: Column) -> Column:
-        return net - F.least(lowest_net, F.lit(0))
-
+        {
+            "net": F.sum(change).over(chunks.so_far),
+            "whole_net": F.sum(change).over(chunks.whole),
+            "added_later": F.sum(added).over(chunks.whole) - F.sum(added).over(chunks.so_far),
+        }
+    )
     earlier, everywhere = chunks.earlier_chunks, chunks.all_chunks
     carried = chunks.carry(
         local,
-        {"chunk_net": F.sum("change"), "chunk_low": F.min("net"), "chunk_added": F.sum(added)},
+        {"chunk_net": F.sum(change), "chunk_low": F.min("net"), "chunk_added": F.sum(added)},
         {"net_before": or_zero(F.sum("chunk_net").over(earlier))},
         {"chunk_low": F.col("net_before") + F.col("chunk_low")},
         {
-            "opening": stock(F.col("net_before"), F.min("chunk_low").over(earlier)),
-            "final_stock": stock(F.sum("chunk_net").over(everywhere), F.min("chunk_low").over(everywhere)),
-            "added_from_here": F.sum("chunk_added").over(everywhere) - or_zero(F.sum("chunk_added").over(earlier)),
+            "opening": _stock(F.col("net_before"), F.min("chunk_low").over(earlier)),
+            "final_stock": _stock(F.sum("chunk_net").over(everywhere), F.min("chunk_low").over(everywhere)),
+            "added_in_later_chunks": F.sum("chunk_added").over(chunks.later_chunks),
         },
     )
-    opening = or_zero("opening")
-    final_if_uncut = stock(F.sum("change").over(chunks.whole), F.min("net").over(chunks.whole))
-    return (
-        carried.withColumn("stock_after", stock(opening + F.col("net"), opening + F.col("low")))
-        .select(
-            *chunks.rows.columns,
-            F.coalesce(F.lag("stock_after").over(chunks.inside), opening).alias("stock_before"),
-            "stock_after",
-            F.coalesce("final_stock", final_if_uncut).alias("final_stock"),
-            (F.coalesce("added_from_here", F.max("added").over(chunks.whole)) - F.col("added")).alias("added_later"),
-        )
-    )
+    level_before = or_zero("opening") + F.col("net") - change
+    final_if_uncut = _stock(F.col("whole_net"), F.min("net").over(chunks.whole))
+    return carried.select(
+        *chunks.rows.columns,
+        _stock(level_before, F.min(level_before).over(chunks.so_far)).alias("stock_before"),
+        F.coalesce("final_stock", final_if_uncut).alias("final_stock"),
+        (F.col("added_later") + or_zero("added_in_later_chunks")).alias("added_later"),
+    ).withColumn("stock_after", F.greatest(F.col("stock_before") + change, F.lit(0)))
+
+
+def _stock(net: Column, lowest_net: Column) -> Column:
+    return net - F.least(lowest_net, F.lit(0))

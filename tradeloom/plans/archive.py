@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tradeloom.feeds.responses import Responses, without_copies
 from tradeloom.functions.aggregates import total
 from tradeloom.functions.bodies import record_count
-from tradeloom.schemas import RESPONSE_TABLES
+from tradeloom.schemas import ACCOUNTS, RESPONSE_TABLES
 from tradeloom.sinks.folders import read_folder, replacing_partitions
 from tradeloom.sources.dataset import read_responses
 from tradeloom.workspace import new_folder
@@ -36,10 +36,10 @@ def restore_responses(accounts: DataFrame, folder: str) -> Responses:
     """The archive as the four response tables, ready for any job."""
     archive = read_archive(accounts.sparkSession, folder)
     tables = {
-        table.name: archive.where(F.col("feed") == feed).withColumn("feed", F.col("lookup_feed")).select(*table.columns)
+        table: archive.where(F.col("feed") == feed).withColumn("feed", F.col("lookup_feed")).select(*table.columns)
         for feed, table in RESPONSE_TABLES.items()
     }
-    return Responses(accounts, **tables)
+    return Responses(accounts.sparkSession, {ACCOUNTS: accounts, **tables}.get)
 
 
 def archive_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,9 +7,9 @@ from tradeloom.feeds.delivery import Delivery, transaction_rows
 from tradeloom.feeds.items import item_answers
 from tradeloom.feeds.records import decode, valid
 from tradeloom.operators.joins import stack
-from tradeloom.operators.merge import INSERT, UPDATE, reduce_per_key
+from tradeloom.operators.merge import UPDATE, changes, reduce_per_key
 from tradeloom.schemas import ARRIVAL, CONTRACTS, ITEM_RECORD, ITEM_RESPONSES, ITEMS, POLL, TRANSACTIONS, Table
-from tradeloom.sinks.folders import write_cycles
+from tradeloom.sinks.folders import keep_by_cycle
 from tradeloom.sinks.warehouse import Warehouse
 from tradeloom.sources.dataset import read_responses, read_table
 from tradeloom.workspace import new_folder
@@ -23,15 +23,17 @@ LIFECYCLE_HISTORY = Table(
 
 def normalize_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every valid delivered transaction record, typed and with its place, in a folder per cycle."""
-    records = valid(Delivery(read_responses(spark, data_dir)).transactions)
+    responses = read_responses(spark, data_dir)
     columns = [name for name in TRANSACTIONS.columns if name != "type_name"]
-    return write_cycles(records.select(*ARRIVAL, *columns), out_dir or new_folder(spark, "transaction-records"))
+    records = valid(Delivery(responses).transactions).select(*ARRIVAL, *columns)
+    return keep_by_cycle(records, out_dir or new_folder(spark, "transaction-records"), responses.cycles)
 
 
 def normalize_contracts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every valid delivered contract record, typed and with its place, in a folder per cycle."""
-    records = valid(Delivery(read_responses(spark, data_dir)).contracts)
-    return write_cycles(records.select(*ARRIVAL, *CONTRACTS.columns), out_dir or new_folder(spark, "contract-records"))
+    responses = read_responses(spark, data_dir)
+    records = valid(Delivery(responses).contracts).select(*ARRIVAL, *CONTRACTS.columns)
+    return keep_by_cycle(records, out_dir or new_folder(spark, "contract-records"), responses.cycles)
 
 
 def normalize_contract_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,27 +44,11 @@ def normalize_contract_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_feed(stored: DataFrame, rows_per_cycle: DataFrame, table: Table) -> DataFrame:
-    """The real inserts and updates among rows that replace a table's, given one per key and cycle.
-
-    Each row is compared with its key's previous one, or else the stored one. The stored table is
-    read once however many cycles there are, and a key's window holds one row per cycle.
-    """
-    key = list(table.key)
-    row = F.struct(*table.values)
-    previous = F.coalesce(F.lag(row).over(Window.partitionBy(*key).orderBy("cycle")), "stored")
-    is_new = F.col("previous").isNull()
-    changed = F.concat_ws(",", *(F.when(~F.col(name).eqNullSafe(F.col("previous")[name]), name) for name in table.values))
-    return (
-        rows_per_cycle.join(stored.select(*key, row.alias("stored")), key, "left")
-        .withColumn("previous", previous)
-        .where(~row.eqNullSafe(F.col("previous")))
-        .select(
-            "cycle",
-            F.when(is_new, INSERT).otherwise(UPDATE).alias("change_type"),
-            F.when(~is_new, changed).alias("changed_columns"),
-            *table.columns,
-        )
-    )
+    """Each cycle's real inserts and updates, an update with the names of its ``changed_columns``."""
+    differing = (F.when(~F.col(name).eqNullSafe(F.col("before")[name]), name) for name in table.updates)
+    changed_columns = F.when(F.col("change_type") == UPDATE, F.concat_ws(",", *differing)).alias("changed_columns")
+    changed = changes([stored], rows_per_cycle, table, per=["cycle"])
+    return changed.select("cycle", "change_type", changed_columns, *table.columns)
 
 
 def transaction_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -70,7 +56,7 @@ def transaction_change_feed(spark: SparkSession, data_dir: str, out_dir: str | N
     responses = read_responses(spark, data_dir)
     rows = transaction_rows(Delivery(responses).transactions, responses.name_responses, per=["cycle"])
     feed = change_feed(read_table(spark, data_dir, TRANSACTIONS), rows, TRANSACTIONS)
-    return write_cycles(feed, out_dir or new_folder(spark, "transaction-changes"))
+    return keep_by_cycle(feed, out_dir or new_folder(spark, "transaction-changes"), responses.cycles)
 
 
 def lifecycle_versions(stored: DataFrame, records: DataFrame) -> DataFrame:

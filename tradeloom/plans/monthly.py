@@ -9,7 +9,7 @@ from tradeloom.functions.clock import month_label
 from tradeloom.operators.joins import stack
 from tradeloom.operators.merge import UPDATE, changes, overlay
 from tradeloom.schemas import TRANSACTIONS
-from tradeloom.sinks.folders import no_rows, read_folder, replacing_partitions
+from tradeloom.sinks.folders import empty_partition, read_folder, replacing_partitions
 from tradeloom.sources.dataset import read_responses, read_table
 from tradeloom.workspace import Scratch, checkpoint, new_folder
 
@@ -34,7 +34,7 @@ def upsert_months(incoming: DataFrame, folder: str) -> DataFrame:
     spark = incoming.sparkSession
     stored = read_months(spark, folder)
     with Scratch(spark) as scratch:
-        changed = scratch.keep(changes(stored, incoming, TRANSACTIONS))
+        changed = scratch.keep(changes([stored], incoming, TRANSACTIONS))
         moves = checkpoint(_moves_per_month(stored, changed))
         touched = moves.where("rewritten").collect()
 
@@ -45,8 +45,7 @@ def upsert_months(incoming: DataFrame, folder: str) -> DataFrame:
             write_months(overlay(old_rows.drop("trade_month"), new_rows, TRANSACTIONS.key), folder)
         for month in touched:
             if month.rows_before + month.added == month.removed:
-                emptied = f"{folder}/trade_month={month.trade_month}"
-                no_rows(spark, TRANSACTIONS.schema).write.mode("overwrite").parquet(emptied)
+                empty_partition(stored, folder, "trade_month", month.trade_month)
 
     written = read_months(spark, folder).groupBy("trade_month").agg(F.count("*").alias("rows_after"))
     return (

@@ -14,10 +14,21 @@ from tradeloom.feeds.responses import Responses
 from tradeloom.functions.aggregates import total
 from tradeloom.functions.bodies import key_texts, record_count
 from tradeloom.functions.values import usable_id
+from tradeloom.monitoring.loads import LOAD_COUNTS
 from tradeloom.operators.joins import stack
 from tradeloom.operators.merge import reduce_per_key
-from tradeloom.schemas import ACCOUNTS, CONTRACTS, NAME_DIRECTORY, POLL, RATE_LIMITED
-from tradeloom.sinks.folders import write_cycles
+from tradeloom.plans.sync import seeded_warehouse, sync, unfinished
+from tradeloom.schemas import (
+    CONTRACTS,
+    ITEM_RESPONSES,
+    NAME_RESPONSES,
+    POLL,
+    RATE_LIMITED,
+    RESPONSE_TABLES,
+    SYNCED_TABLES,
+)
+from tradeloom.sinks.folders import keep_by_cycle
+from tradeloom.sinks.warehouse import Warehouse
 from tradeloom.sources.dataset import read_responses, read_table
 from tradeloom.sources.landing import Landing
 from tradeloom.sources.recorded import RecordedService
@@ -39,15 +50,17 @@ def poll(service: Service, polls: DataFrame, known_contracts: DataFrame, landing
         accounts = polls.select("account_ord", "character_id").distinct()
         cycles = sorted(row.cycle for row in polls.select("cycle").distinct().collect())
 
-        pages = scratch.keep(service.pages(polls), partition_by=["feed"])
+        pages = scratch.keep(service.pages(polls))
         for feed in ("transactions", "contracts"):
-            landing.land(feed, pages.where(F.col("feed") == feed))
+            landing.land(RESPONSE_TABLES[feed], pages.where(F.col("feed") == feed), cycles)
         delivery = Delivery(landing.read(accounts, cycles), keep_scans=scratch.keep)
 
-        landing.land("items", service.items(item_requests(delivery.contracts, known_contracts)))
-        with_types = {"transactions": delivery.transaction_pages, "items": item_answers(landing.read_feed("items", cycles))}
+        landing.land(ITEM_RESPONSES, service.items(item_requests(delivery.contracts, known_contracts)), cycles)
+        items = item_answers(landing.read(accounts, cycles).item_responses)
+
+        with_types = {"transactions": delivery.transaction_pages, "items": items}
         types = stack(_type_ids(responses).withColumn("feed", F.lit(feed)) for feed, responses in with_types.items())
-        landing.land("names", service.names(name_requests(types, [*POLL, "feed"])))
+        landing.land(NAME_RESPONSES, service.names(name_requests(types, [*POLL, "feed"])), cycles)
     landing.announce(cycles)
     return cycles
 
@@ -78,15 +91,10 @@ def poll_live_service(
     the dataset's recording and name directory stand in, and all its cycles are polled again.
     """
     landing = Landing(spark, out_dir or new_folder(spark, "landing"))
-    accounts, known_contracts = (read_table(spark, data_dir, table) for table in (ACCOUNTS, CONTRACTS))
-    if service is None:
-        log.warning("No live service given: polling the recorded responses instead.")
-        polls = _recorded_polls(read_responses(spark, data_dir))
-        cycles = poll(_recorded_service(spark, data_dir), polls, known_contracts, landing)
-    else:
-        cycles = poll_next_cycle(service, accounts, known_contracts, landing)
+    dataset = read_responses(spark, data_dir)
+    cycles = _poll_dataset(dataset, service, read_table(spark, data_dir, CONTRACTS), landing)
     return (
-        landing.read(accounts, cycles)
+        landing.read(dataset.accounts, cycles)
         .stacked()
         .select(*POLL, "feed", "status", record_count().alias("records"))
         .groupBy(*POLL, "feed")
@@ -99,12 +107,30 @@ def poll_live_service(
     )
 
 
+def poll_and_sync(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, service: Service | None = None
+) -> DataFrame:
+    """The daily job from end to end: poll as ``poll_live_service`` does, then sync. Returns the load counts."""
+    warehouse = seeded_warehouse(spark, data_dir, out_dir, SYNCED_TABLES)
+    landing = Landing(spark, f"{warehouse.root}/landing")
+    dataset = read_responses(spark, data_dir)
+    _poll_dataset(dataset, service, warehouse.read(CONTRACTS), landing)
+    sync(unsynced(landing, dataset.accounts, warehouse), warehouse, at_once=True)
+    return warehouse.read(LOAD_COUNTS)
+
+
+def unsynced(landing: Landing, accounts: DataFrame, warehouse: Warehouse) -> Responses:
+    """The landed cycles that a warehouse has not finished, including any that an earlier run left behind."""
+    return landing.read(accounts, unfinished(landing.announced(), warehouse.latest()))
+
+
 def poll_recorded_service(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, service: Service | None = None
 ) -> DataFrame:
     """Page through both feeds of a dataset's polls, land the responses, and list every attempt and wait."""
-    pages = (service or _recorded_service(spark, data_dir)).pages(_recorded_polls(read_responses(spark, data_dir)))
-    landed = write_cycles(pages, out_dir or new_folder(spark, "polled-pages"))
+    recording = read_responses(spark, data_dir)
+    pages = (service or RecordedService(recording)).pages(recording.polls())
+    landed = keep_by_cycle(pages, out_dir or new_folder(spark, "polled-pages"), recording.cycles)
     return landed.select("feed", "response_id", *POLL, "character_id", "page_no", "attempt", "status", "wait_seconds")
 
 
@@ -121,16 +147,15 @@ def batched_name_lookup(spark: SparkSession, data_dir: str, service: Service | N
     """Resolve every item type in a dataset's transaction and item responses, by default from its directory."""
     responses = read_responses(spark, data_dir)
     types = stack(_type_ids(responses.of_feed(feed)) for feed in ("transactions", "items"))
-    return look_up_names(service or _recorded_service(spark, data_dir), types)
+    return look_up_names(service or RecordedService(responses), types)
 
 
 def _type_ids(responses: DataFrame) -> DataFrame:
     return responses.select(*POLL, F.explode(F.transform(F.array_distinct(key_texts("type_id")), usable_id)).alias("type_id"))
 
 
-def _recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:
-    return RecordedService(read_responses(spark, data_dir), read_table(spark, data_dir, NAME_DIRECTORY))
-
-
-def _recorded_polls(responses: Responses) -> DataFrame:
-    return responses.transaction_pages.select(*POLL).distinct().join(responses.accounts, "account_ord")
+def _poll_dataset(dataset: Responses, service: Service | None, known_contracts: DataFrame, landing: Landing) -> list[int]:
+    if service is not None:
+        return poll_next_cycle(service, dataset.accounts, known_contracts, landing)
+    log.warning("No live service given: the recorded responses stand in for it.")
+    return poll(RecordedService(dataset), dataset.polls(), known_contracts, landing)

@@ -89,7 +89,7 @@ def backfill_items(warehouse: Warehouse, item_responses: DataFrame, directory: D
 
     update.merge(ITEMS, with_directory_names(items, directory))
     update.replace(CONTRACTS_WITHOUT_ITEMS, _without_items(contracts, update.read_own(ITEMS)))
-    return warehouse.read_versions(ITEMS, [update.commit().version]).select(*ITEMS.columns)
+    return warehouse.read_updates(ITEMS, [update.commit().number]).select(*ITEMS.columns)
 
 
 def backfill_missing_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

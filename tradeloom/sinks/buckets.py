@@ -1,0 +1,32 @@
+"""Parquet folders bucketed by key, which Spark joins on that key without shuffling them.
+
+Spark keeps bucketing in its catalog and not in the files, so a folder is declared there as an
+external table, under a name derived from its path, whenever it is used.
+"""
+
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tradeloom.schemas import Table
+
+
+def write_bucketed(rows: DataFrame, table: Table, folder: str, buckets: int) -> None:
+    """Write one sorted file per bucket."""
+    writer = rows.repartition(buckets, *table.key).write.bucketBy(buckets, *table.key).sortBy(*table.key)
+    writer.saveAsTable(_catalog_name(table, folder, buckets), format="parquet", mode="overwrite", path=folder)
+
+
+def read_bucketed(spark: SparkSession, table: Table, folder: str, buckets: int) -> DataFrame:
+    name, key = _catalog_name(table, folder, buckets), ", ".join(table.key)
+    location = folder.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING parquet "
+        f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION '{location}'"
+    )
+    return spark.table(name)
+
+
+def _catalog_name(table: Table, folder: str, buckets: int) -> str:
+    digest = hashlib.sha256(f"{folder} {buckets} {table.schema}".encode()).hexdigest()
+    return f"tradeloom_{table.name}_{digest[:16]}"

@@ -1,5 +1,8 @@
 """Plain partitioned folders that any engine can read."""
 
+from collections.abc import Callable, Collection
+from functools import partial
+
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,7 +31,25 @@ def read_folder(
     return (reader or spark.read.format("parquet")).schema(fields).load(folder).select(*fields.names)
 
 
-def write_cycles(rows: DataFrame, folder: str) -> DataFrame:
-    """Write one sub-folder per cycle, replacing cycles that are written again. Returns the whole folder."""
+def empty_partition(rows: DataFrame, folder: str, column: str, value: object) -> None:
+    """Replace a partition by no rows, which a partitioned write of ``rows`` cannot express."""
+    rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{folder}/{column}={value}")
+
+
+def write_cycles(rows: DataFrame, folder: str, covered: Callable[[], Collection[int]]) -> None:
+    """Write one sub-folder per cycle, in place of what an earlier run wrote for the ``covered`` cycles.
+
+    That includes a covered cycle that has no rows this time. Other cycles are left alone.
+    """
+    listing = partial(files.visible_names, rows.sparkSession)
+    earlier = {cycle: listing(f"{folder}/cycle={cycle}") for cycle in covered()} if listing(folder) else {}
     replacing_partitions(rows, "cycle").parquet(folder)
+    for cycle, names in earlier.items():
+        if names and names == listing(f"{folder}/cycle={cycle}"):
+            empty_partition(rows, folder, "cycle", cycle)
+
+
+def keep_by_cycle(rows: DataFrame, folder: str, covered: Callable[[], Collection[int]]) -> DataFrame:
+    """Write the rows as ``write_cycles`` does, and return everything the folder then holds."""
+    write_cycles(rows, folder, covered)
     return read_folder(rows.sparkSession, folder, rows.schema)

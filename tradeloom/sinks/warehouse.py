@@ -1,46 +1,62 @@
 """Keyed Parquet tables that change together or not at all.
 
-    <root>/<table>/update_no=<n>/  the rows that update n wrote to the table
-    <root>/commits/<n>.json        published last; names the versions that make up each table
+    <root>/<table>/update_no=<n>/    the rows that update n wrote to the table
+    <root>/commits/<n>.json          published last; names the updates that make up each table
 
-An update writes only the rows it inserts or alters, so its cost follows the day's changes and not
-the size of the history. Readers lay those rows over the table's last full copy. They go by the
-latest commit alone, so the files of an update that stopped halfway are invisible, and are replaced
-when the update is run again. A warehouse has one writer at a time.
+An update writes only the rows it inserts or alters, and readers lay those over the table's last
+full copy. A large full copy is bucketed by key. So a merge neither rewrites nor shuffles the
+history: it shuffles the batch and writes the changes.
+
+Readers go by the latest commit alone. The files of an update that stopped halfway are invisible,
+and are replaced when the update is run again. A warehouse has one writer at a time.
 """
 
 import json
 from collections.abc import Iterable, Mapping
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom import files
-from tradeloom.operators.merge import changes, keep_last, overlay
+from tradeloom.operators.merge import INSERT, changes, keep_last, overlay
 from tradeloom.schemas import Table
-from tradeloom.session import run_together
+from tradeloom.session import run_together, shuffle_partitions
+from tradeloom.sinks.buckets import read_bucketed, write_bucketed
 from tradeloom.sinks.folders import no_rows
 
 
 @dataclass
 class Commit:
-    """The state of a warehouse after an update."""
+    """The state of a warehouse after update ``number``.
+
+    ``finished`` lists the cycles, or stream batches, taken in so far. Per table there are the
+    ``updates`` to read, of which a keyed table's first is a full copy, the ``buckets`` of that copy
+    if it has any, and the ``columns``.
+    """
 
-    version: int = 0
+    number: int = 0
     finished: list[int] = field(default_factory=list)
-    """The cycles, or stream batches, that have been taken in."""
-    versions: dict[str, list[int]] = field(default_factory=dict)
-    """Per table, the versions to read. In a keyed table the first is a full copy."""
+    updates: dict[str, list[int]] = field(default_factory=dict)
+    buckets: dict[str, int] = field(default_factory=dict)
     columns: dict[str, list[str]] = field(default_factory=dict)
 
+    def updates_of(self, table: Table) -> list[int]:
+        return self.updates.get(table.name, [])
+
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, max_versions: int = 16):
-        """A keyed table is rewritten in full once readers would have to combine ``max_versions``."""
+    def __init__(self, spark: SparkSession, root: str, compact_at: int = 16, bucket_from_rows: int = 1_000_000):
+        """Open the warehouse at ``root``, which need not exist yet.
+
+        A keyed table gets a new full copy once it consists of ``compact_at`` updates. A copy of at
+        least ``bucket_from_rows`` rows has one bucket per shuffle partition.
+        """
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.max_versions = max_versions
+        self.root = files.qualified(spark, root)
+        self.compact_at = compact_at
+        self.bucket_from_rows = bucket_from_rows
 
     def latest(self) -> Commit:
         names = files.visible_names(self.spark, f"{self.root}/commits")
@@ -50,25 +66,37 @@ class Warehouse:
 
     def read(self, table: Table, commit: Commit | None = None) -> DataFrame:
         """A table as of a commit, by default the latest. A table that was never written is empty."""
-        versions = (commit or self.latest()).versions.get(table.name, [])
-        if not table.key or len(versions) <= 1:
-            return self.read_versions(table, versions).select(*table.columns)
-        changed = self.read_versions(table, versions[1:]).select(*table.columns, "update_no")
-        if len(versions) > 2:
+        return reduce(lambda newer, older: overlay(older, newer, table.key), self.layers(table, commit))
+
+    def layers(self, table: Table, commit: Commit | None = None) -> list[DataFrame]:
+        """The rows changed since a table's full copy, if there are any, and then that copy."""
+        commit = commit or self.latest()
+        updates, buckets = commit.updates_of(table), commit.buckets.get(table.name)
+        if not table.key:
+            return [self.read_updates(table, updates).select(*table.columns)]
+        if buckets:
+            full_copy = read_bucketed(self.spark, table, self.folder(table, updates[0]), buckets)
+        else:
+            full_copy = self.read_updates(table, updates[:1]).select(*table.columns)
+        if len(updates) <= 1:
+            return [full_copy]
+
+        changed = self.read_updates(table, updates[1:]).drop("change_type")
+        if len(updates) > 2:
             changed = keep_last(changed, table.key, ["update_no"])
-        full_copy = self.read_versions(table, versions[:1])
-        return overlay(full_copy.select(*table.columns), changed.drop("update_no"), table.key)
+        return [changed.select(*table.columns), full_copy]
 
-    def read_versions(self, table: Table, versions: Iterable[int]) -> DataFrame:
-        """The rows that some updates wrote, with their ``update_no`` and, if merged, their ``change_type``."""
+    def read_updates(self, table: Table, updates: Iterable[int]) -> DataFrame:
+        """The rows that some updates wrote, with their ``update_no`` and ``change_type``."""
         schema = f"{table.schema}, change_type string, update_no int"
-        folders = [self.folder(table, version) for version in versions]
+        folders = [self.folder(table, number) for number in updates]
         if not folders:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", f"{self.root}/{table.name}").parquet(*folders)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table.name}")
+        return reader.parquet(*folders).fillna({"change_type": INSERT})
 
-    def folder(self, table: Table, version: int) -> str:
-        return f"{self.root}/{table.name}/update_no={version}"
+    def folder(self, table: Table, update_no: int) -> str:
+        return f"{self.root}/{table.name}/update_no={update_no}"
 
     def begin(self) -> "Update":
         return Update(self, self.latest())
@@ -76,7 +104,7 @@ class Warehouse:
     def seed(self, tables: Mapping[Table, DataFrame]) -> "Warehouse":
         """Create tables from existing rows. A table that is already there is never replaced."""
         update = self.begin()
-        missing = [table for table in tables if table.name not in update.base.versions]
+        missing = [table for table in tables if not update.base.updates_of(table)]
         if missing:
             run_together(self.spark, *(partial(update.replace, table, tables[table]) for table in missing))
             update.commit()
@@ -110,34 +138,46 @@ class Update:
     """Writes, at most one per table, that become visible together when they are committed."""
 
     def __init__(self, warehouse: Warehouse, base: Commit):
+        self.spark = warehouse.spark
         self.base = base
         self._warehouse = warehouse
-        self._next = Commit(base.version + 1, base.finished, dict(base.versions), dict(base.columns))
+        self._next = deepcopy(base)
+        self._next.number += 1
         self._merged: list[Table] = []
 
     def read(self, table: Table) -> DataFrame:
         """A table as it was when the update began."""
         return self._warehouse.read(table, self.base)
 
+    def layers(self, table: Table) -> list[DataFrame]:
+        return self._warehouse.layers(table, self.base)
+
     def read_own(self, table: Table) -> DataFrame:
         """A table with this update's write, which nobody else can see yet."""
         return self._warehouse.read(table, self._next)
 
     def merge(self, table: Table, incoming: DataFrame) -> None:
-        """Merge one row per key into a keyed table, by the table's rule."""
-        self.write_changes(table, changes(self.read(table), incoming, table))
+        """Merge one row per key into a keyed table, by the table's rule. A missing table is created."""
+        self.write_changes(table, changes(self.layers(table), incoming, table))
 
     def write_changes(self, table: Table, changed: DataFrame) -> None:
         """Store what ``operators.merge.changes`` found."""
-        self._write(table, changed.select(*table.columns, "change_type"), self.base.versions.get(table.name, []))
+        if earlier := self.base.updates_of(table):
+            self._write(table, _in_few_files(changed.select(*table.columns, "change_type")), earlier)
+        else:
+            self._write(table, changed.select(*table.columns), [])
         self._merged.append(table)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table without a key."""
-        self._write(table, rows.select(*table.columns), self.base.versions.get(table.name, []))
+        self._write(table, _in_few_files(rows.select(*table.columns)), self.base.updates_of(table))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the whole table."""
+        warehouse = self._warehouse
+        self._next.buckets.pop(table.name, None)
+        if table.key and rows.count() >= warehouse.bucket_from_rows:
+            self._next.buckets[table.name] = shuffle_partitions(warehouse.spark)
         self._write(table, rows.select(*table.columns), [])
 
     def declare(self, table: Table) -> None:
@@ -151,14 +191,23 @@ class Update:
         """Publish the writes, and record the cycles or batches that they complete."""
         warehouse, commit = self._warehouse, self._next
         commit.finished = sorted({*commit.finished, *finished})
-        name = f"{commit.version:010d}.json"
+        name = f"{commit.number:010d}.json"
         files.publish_text(warehouse.spark, f"{warehouse.root}/commits", name, json.dumps(asdict(commit)))
         for table in self._merged:
-            if len(commit.versions[table.name]) >= warehouse.max_versions:
+            if len(commit.updates_of(table)) >= warehouse.compact_at:
                 warehouse.compact(table)
         return commit
 
-    def _write(self, table: Table, rows: DataFrame, on_top_of: list[int]) -> None:
+    def _write(self, table: Table, rows: DataFrame, earlier: list[int]) -> None:
         self.declare(table)
-        rows.write.mode("overwrite").parquet(self._warehouse.folder(table, self._next.version))
-        self._next.versions[table.name] = [*on_top_of, self._next.version]
+        folder, buckets = self._warehouse.folder(table, self._next.number), self._next.buckets.get(table.name)
+        if buckets and not earlier:
+            write_bucketed(rows, table, folder, buckets)
+        else:
+            rows.write.mode("overwrite").parquet(folder)
+        self._next.updates[table.name] = [*earlier, self._next.number]
+
+
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Changes and rejects are a trickle from very many tasks, which would each write a tiny file."""
+    return rows.hint("rebalance")

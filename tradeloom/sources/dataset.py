@@ -1,9 +1,11 @@
 """A dataset: a folder with one ``<table>.parquet`` file or directory per input table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.feeds.responses import Responses
-from tradeloom.schemas import ACCOUNTS, CONTRACTS, ITEMS, LEGACY_TRANSACTIONS, RESPONSE_TABLES, TRANSACTIONS, Table
+from tradeloom.schemas import CONTRACTS, ITEMS, LEGACY_TRANSACTIONS, TRANSACTIONS, Table
 
 # A dataset holds the keyed tables as they stood before its responses, under these names.
 _STORED_AS = {
@@ -23,5 +25,4 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> Responses:
-    tables = (ACCOUNTS, *RESPONSE_TABLES.values())
-    return Responses(**{table.name: read_table(spark, data_dir, table) for table in tables})
+    return Responses(spark, partial(read_table, spark, data_dir))

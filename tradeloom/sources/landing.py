@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom import files
 from tradeloom.feeds.responses import Responses
-from tradeloom.schemas import RESPONSE_TABLES
+from tradeloom.schemas import ACCOUNTS, Table
 from tradeloom.session import run_together
-from tradeloom.sinks.folders import no_rows, replacing_partitions
+from tradeloom.sinks.folders import no_rows, write_cycles
 
 
 class Landing:
@@ -26,15 +26,12 @@ class Landing:
         self.root = root.rstrip("/")
         self._announcements = f"{self.root}/ready"
 
-    def folder(self, feed: str) -> str:
-        return f"{self.root}/{RESPONSE_TABLES[feed].name}"
+    def land(self, table: Table, responses: DataFrame, cycles: Collection[int] = ()) -> None:
+        """Write responses to one of the four tables, in place of whatever their ``cycles`` held."""
+        write_cycles(responses.select(*table.columns), f"{self.root}/{table.name}", lambda: cycles)
 
-    def land(self, feed: str, responses: DataFrame) -> None:
-        """Write a feed's responses. A cycle that is landed again is replaced."""
-        replacing_partitions(responses.select(*RESPONSE_TABLES[feed].columns), "cycle").parquet(self.folder(feed))
-
-    def land_feeds(self, responses: Responses, feeds: Iterable[str] = tuple(RESPONSE_TABLES)) -> None:
-        run_together(self.spark, *(partial(self.land, feed, responses.of_feed(feed)) for feed in feeds))
+    def land_tables(self, responses: Responses, tables: Iterable[Table]) -> None:
+        run_together(self.spark, *(partial(self.land, table, responses.table(table)) for table in tables))
 
     def announce(self, cycles: Iterable[int]) -> None:
         """Declare that the cycles have landed in full."""
@@ -54,20 +51,21 @@ class Landing:
         files.make_folder(self.spark, self._announcements)
         return self.spark.readStream.schema("cycle int").json(self._announcements)
 
-    def response_stream(self, feed: str) -> DataFrame:
-        """A stream of a feed's responses as they land, whether or not their cycle is whole."""
-        files.make_folder(self.spark, self.folder(feed))
-        fields = ", ".join(f"{name} {kind}" for name, kind in RESPONSE_TABLES[feed].types.items() if name != "cycle")
-        return self.spark.readStream.schema(fields).option("recursiveFileLookup", True).parquet(self.folder(feed))
+    def response_stream(self, table: Table) -> DataFrame:
+        """A stream of a table's responses as they land, whether or not their cycle is whole."""
+        folder = f"{self.root}/{table.name}"
+        files.make_folder(self.spark, folder)
+        in_files = ", ".join(f"{name} {kind}" for name, kind in table.types.items() if name != "cycle")
+        return self.spark.readStream.schema(in_files).option("recursiveFileLookup", True).parquet(folder)
+
+    def read(self, accounts: DataFrame, cycles: Collection[int]) -> Responses:
+        """The responses of some cycles. Other cycles' folders are not even listed."""
+        return Responses(self.spark, lambda table: accounts if table == ACCOUNTS else self._read(table, cycles))
 
-    def read_feed(self, feed: str, cycles: Collection[int]) -> DataFrame:
-        """A feed's responses in some cycles. Other cycles' folders are not even listed."""
-        table, root = RESPONSE_TABLES[feed], self.folder(feed)
-        landed = set(files.visible_names(self.spark, root))
-        folders = [f"{root}/cycle={cycle}" for cycle in sorted(set(cycles)) if f"cycle={cycle}" in landed]
+    def _read(self, table: Table, cycles: Collection[int]) -> DataFrame:
+        root = f"{self.root}/{table.name}"
+        wanted = {f"cycle={cycle}" for cycle in cycles}
+        folders = [f"{root}/{name}" for name in files.visible_names(self.spark, root) if name in wanted]
         if not folders:
             return no_rows(self.spark, table.schema)
         return self.spark.read.schema(table.schema).option("basePath", root).parquet(*folders).select(*table.columns)
-
-    def read(self, accounts: DataFrame, cycles: Collection[int]) -> Responses:
-        return Responses(accounts, **{table.name: self.read_feed(feed, cycles) for feed, table in RESPONSE_TABLES.items()})

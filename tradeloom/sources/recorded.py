@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tradeloom.feeds.responses import Responses, without_copies
 from tradeloom.feeds.scans import with_transaction_ids
 from tradeloom.operators.joins import lookup_join, stack
-from tradeloom.schemas import OK, POLL
+from tradeloom.schemas import NAME_DIRECTORY, OK, POLL
 from tradeloom.sources.paging import Reply, Request, read_pages
 from tradeloom.sources.service import converse
 
@@ -39,9 +39,9 @@ class RecordedConnection:
 
 
 class RecordedService:
-    def __init__(self, responses: Responses, directory: DataFrame):
+    def __init__(self, responses: Responses):
+        """``responses`` must come from a dataset, which also has the name directory."""
         self._responses = responses
-        self._directory = directory
 
     def pages(self, polls: DataFrame) -> DataFrame:
         """Replay the polls. Tasks page through a few numbers per response; bodies are joined back by id."""
@@ -72,7 +72,7 @@ class RecordedService:
         entry = F.struct(F.col("entry_id").alias("id"), "name", "category").alias("entry")
         asked = requests.select(*request, F.explode("ids").alias("entry_id"))
         return (
-            lookup_join(asked, self._directory.select("entry_id", entry), ["entry_id"], "left")
+            lookup_join(asked, self._responses.table(NAME_DIRECTORY).select("entry_id", entry), ["entry_id"], "left")
             .groupBy(*request)
             .agg(F.to_json(F.sort_array(F.collect_list("entry")), {"ignoreNullFields": "false"}).alias("body"))
             .withColumns(

@@ -11,7 +11,7 @@ from tradeloom.functions.aggregates import or_zero
 from tradeloom.monitoring.contracts import status_changes, status_reports
 from tradeloom.operators.merge import reduce_per_key
 from tradeloom.operators.ordered import with_row_number
-from tradeloom.schemas import ARRIVAL, CONTRACTS, Table
+from tradeloom.schemas import ARRIVAL, CONTRACT_PAGES, CONTRACTS, TRANSACTION_PAGES, Table
 from tradeloom.session import run_together
 from tradeloom.sinks.warehouse import Update, Warehouse
 from tradeloom.sources.dataset import read_table
@@ -30,12 +30,12 @@ STATUS_ALERTS = Table(
     "contract_id bigint, alert_no int, cycle int, account_ord bigint, old_status string, new_status string",
 )
 
-_PAGED_FEEDS = ("transactions", "contracts")
+_PAGE_TABLES = (TRANSACTION_PAGES, CONTRACT_PAGES)
 
 
 def first_seen_step(responses: Responses, update: Update) -> None:
     """Emit an item request for each item contract not known yet, and remember those that can be stored."""
-    spark = responses.accounts.sparkSession
+    spark = responses.spark
     with Scratch(spark) as scratch:
         records = scratch.keep(Delivery(responses).contracts.select(*ARRIVAL, "character_id", "contract_id", "type", "fault"))
         run_together(
@@ -49,13 +49,13 @@ def stream_first_seen_contracts(spark: SparkSession, data_dir: str, out_dir: str
     """Stream a dataset's cycles, across a restart, and return the item requests emitted."""
     warehouse = Warehouse(spark, out_dir or new_folder(spark, "first-seen"))
     warehouse.seed({KNOWN_CONTRACTS: read_table(spark, data_dir, CONTRACTS)})
-    replay(spark, data_dir, _PAGED_FEEDS, warehouse, first_seen_step)
+    replay(spark, data_dir, _PAGE_TABLES, warehouse, first_seen_step)
     return warehouse.read(FIRST_SIGHTINGS)
 
 
 def status_alert_step(responses: Responses, update: Update) -> None:
     """Emit a numbered alert for each change of a remembered status, and remember the latest statuses."""
-    spark = responses.accounts.sparkSession
+    spark = responses.spark
     remembered = update.read(LAST_STATUSES)
     with Scratch(spark) as scratch:
         reports = scratch.keep(status_reports(Delivery(responses).contracts))
@@ -76,5 +76,5 @@ def stream_status_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
     """Stream a dataset's cycles, across a restart, and return the status alerts raised."""
     warehouse = Warehouse(spark, out_dir or new_folder(spark, "status-alerts"))
     warehouse.seed({LAST_STATUSES: read_table(spark, data_dir, CONTRACTS).withColumn("alerts", F.lit(0))})
-    replay(spark, data_dir, _PAGED_FEEDS, warehouse, status_alert_step)
+    replay(spark, data_dir, _PAGE_TABLES, warehouse, status_alert_step)
     return warehouse.read(STATUS_ALERTS)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tradeloom.feeds.responses import Responses
 from tradeloom.plans.sync import unfinished
+from tradeloom.schemas import Table
 from tradeloom.sinks.warehouse import Update, Warehouse
 from tradeloom.sources.dataset import read_responses
 from tradeloom.sources.landing import Landing
@@ -60,20 +61,20 @@ def lowest_then_rest(cycles: Sequence[int]) -> list[Sequence[int]]:
 def replay(
     spark: SparkSession,
     data_dir: str,
-    feeds: Iterable[str],
+    tables: Iterable[Table],
     warehouse: Warehouse,
     step: Step,
     schedule: Callable[[Sequence[int]], Iterable[Sequence[int]]] = lowest_then_rest,
     any_order: bool = False,
 ) -> None:
-    """Land a dataset's feeds and stream them through a step.
+    """Land some of a dataset's response tables and stream them through a step.
 
     ``schedule`` groups the cycles as they are announced. The stream is stopped after each group and
     started again, so it has only its saved progress and tables to go on.
     """
     responses = read_responses(spark, data_dir)
     landing = Landing(spark, f"{warehouse.root}/landing")
-    landing.land_feeds(responses, feeds)
+    landing.land_tables(responses, tables)
     for cycles in filter(None, schedule(responses.cycles())):
         landing.announce(cycles)
         follow_cycles(landing, responses.accounts, warehouse, step, any_order=any_order).awaitTermination()

@@ -47,7 +47,9 @@ def health_by_period(responses: DataFrame, length: str = "10 minutes", every: st
 
 def follow_health(landing: Landing, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep the health table current as responses land. Bodies are never read."""
-    responses = stack(landing.response_stream(feed).withColumn("feed", F.lit(feed)) for feed in RESPONSE_TABLES)
+    responses = stack(
+        landing.response_stream(table).withColumn("feed", F.lit(feed)) for feed, table in RESPONSE_TABLES.items()
+    )
 
     def store(periods: DataFrame, batch_id: int) -> None:
         update = warehouse.begin()
@@ -64,6 +66,6 @@ def stream_response_health(spark: SparkSession, data_dir: str, out_dir: str | No
     responses = read_responses(spark, data_dir)
     is_latest = F.col("cycle").isin(responses.cycles()[-1:])
     for part in (is_latest, ~is_latest):
-        landing.land_feeds(responses.where(part))
+        landing.land_tables(responses.where(part), RESPONSE_TABLES.values())
         follow_health(landing, warehouse).awaitTermination()
     return warehouse.read(RESPONSE_HEALTH)

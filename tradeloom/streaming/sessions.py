@@ -29,6 +29,7 @@ SESSIONS = Table(
 
 GAP_MINUTES = 30
 _GAP = timedelta(minutes=GAP_MINUTES)
+_TRADE_COLUMNS = ("character_id", "date", "unit_price", "quantity", "is_buy_order")
 _MEASURES = ("trades", "bought", "sold")
 
 
@@ -95,17 +96,17 @@ def follow_sessions(transactions: DataFrame, warehouse: Warehouse, interval: str
                 update.merge(SESSIONS, merge_sessions(current_sessions(warehouse), scratch.keep(session_pieces(trades))))
             update.commit([batch_id])
 
-    needed = transactions.select("character_id", "date", "unit_price", "quantity", "is_buy_order")
-    return start(needed.writeStream.foreachBatch(take_in), warehouse, interval)
+    return start(transactions.select(*_TRADE_COLUMNS).writeStream.foreachBatch(take_in), warehouse, interval)
 
 
 def stream_trading_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream a dataset's transactions in two shuffled halves, with a restart between, and return the sessions."""
+    """Stream a dataset's buys and, after a restart, its other trades, which so come late. Returns the sessions."""
     warehouse = Warehouse(spark, out_dir or new_folder(spark, "trading-sessions"))
     arrivals = f"{warehouse.root}/landing"
     transactions = read_table(spark, data_dir, TRANSACTIONS)
-    for half in range(2):
-        transactions.where(F.pmod(F.hash("transaction_id"), F.lit(2)) == half).write.mode("ignore").parquet(f"{arrivals}/{half}")
+    is_buy = F.col("is_buy_order").eqNullSafe(True)
+    for name, part in {"buys": is_buy, "others": ~is_buy}.items():
+        transactions.where(part).select(*_TRADE_COLUMNS).write.mode("ignore").parquet(f"{arrivals}/{name}")
         stream = spark.readStream.schema(TRANSACTIONS.schema).option("recursiveFileLookup", True).parquet(arrivals)
         follow_sessions(stream, warehouse).awaitTermination()
     return current_sessions(warehouse)

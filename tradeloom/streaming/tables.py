@@ -8,8 +8,17 @@ from pyspark.sql import functions as F
 from tradeloom.feeds.delivery import Delivery, transaction_rows
 from tradeloom.feeds.responses import Responses
 from tradeloom.plans.batch import decode_batch
-from tradeloom.plans.sync import seeded_warehouse, write_batch
-from tradeloom.schemas import CONTRACTS, ITEMS, RESPONSE_TABLES, SYNCED_TABLES, TRANSACTIONS, Table
+from tradeloom.plans.sync import batch_writes, seeded_warehouse, write
+from tradeloom.schemas import (
+    CONTRACTS,
+    ITEMS,
+    NAME_RESPONSES,
+    RESPONSE_TABLES,
+    SYNCED_TABLES,
+    TRANSACTION_PAGES,
+    TRANSACTIONS,
+    Table,
+)
 from tradeloom.sinks.warehouse import Update
 from tradeloom.streaming.cycles import replay
 from tradeloom.workspace import Scratch
@@ -22,14 +31,15 @@ VERSIONED_TRANSACTIONS = Table(
 
 def sync_step(responses: Responses, update: Update) -> None:
     """Merge a batch into the three tables, with its quarantine, errors and load counts, as the batch sync does."""
-    with Scratch(responses.accounts.sparkSession) as scratch:
-        write_batch(update, decode_batch(responses, SYNCED_TABLES, update.read(CONTRACTS), scratch), SYNCED_TABLES)
+    with Scratch(responses.spark) as scratch:
+        batch = decode_batch(responses, SYNCED_TABLES, update.read(CONTRACTS), scratch)
+        write(update, batch_writes(batch, update))
 
 
 def stream_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream a dataset's cycles into the three tables, across a restart. Returns contracts with their item counts."""
     warehouse = seeded_warehouse(spark, data_dir, out_dir, SYNCED_TABLES)
-    replay(spark, data_dir, RESPONSE_TABLES, warehouse, sync_step)
+    replay(spark, data_dir, RESPONSE_TABLES.values(), warehouse, sync_step)
     item_counts = warehouse.read(ITEMS).groupBy("contract_id").agg(F.count("*").alias("item_rows"))
     return warehouse.read(CONTRACTS).join(item_counts, "contract_id", "left").fillna({"item_rows": 0})
 
@@ -47,5 +57,6 @@ def stream_replay_transactions(spark: SparkSession, data_dir: str, out_dir: str
         return [cycles[-1:], cycles[-2::-1], cycles[:1]]
 
     warehouse = seeded_warehouse(spark, data_dir, out_dir, [TRANSACTIONS])
-    replay(spark, data_dir, ["transactions", "names"], warehouse, any_order_step, backwards_with_repeat, any_order=True)
+    inputs = [TRANSACTION_PAGES, NAME_RESPONSES]
+    replay(spark, data_dir, inputs, warehouse, any_order_step, backwards_with_repeat, any_order=True)
     return warehouse.read(VERSIONED_TRANSACTIONS)

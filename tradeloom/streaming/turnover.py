@@ -12,7 +12,7 @@ from tradeloom.functions.nulls import all_set
 from tradeloom.functions.trades import has_value, trade_value
 from tradeloom.operators.joins import lookup_join, stack
 from tradeloom.operators.merge import changes, keep_last
-from tradeloom.schemas import ARRIVAL, Table
+from tradeloom.schemas import ARRIVAL, TRANSACTION_PAGES, Table
 from tradeloom.sinks.warehouse import Update, Warehouse
 from tradeloom.streaming.cycles import replay
 from tradeloom.workspace import Scratch, new_folder
@@ -41,7 +41,7 @@ def turnover_step(responses: Responses, update: Update) -> None:
     records = valid(Delivery(responses).transactions).withColumn("trade_hour", hour_of("date"))
     latest = keep_last(records.select(*ARRIVAL, *LATEST_TRADES.columns), LATEST_TRADES.key, ARRIVAL)
     with Scratch(records.sparkSession) as scratch:
-        changed = scratch.keep(changes(update.read(LATEST_TRADES), latest, LATEST_TRADES))
+        changed = scratch.keep(changes(update.layers(LATEST_TRADES), latest, LATEST_TRADES))
         update.write_changes(LATEST_TRADES, changed)
 
         touched = stack([changed, changed.select("before.*")]).select(*cell).where(all_set(*cell)).distinct()
@@ -67,5 +67,5 @@ def hourly_turnover(warehouse: Warehouse) -> DataFrame:
 def stream_hourly_turnover(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream a dataset's cycles, across a restart, and return the totals per hour and location."""
     warehouse = Warehouse(spark, out_dir or new_folder(spark, "hourly-turnover"))
-    replay(spark, data_dir, ["transactions"], warehouse, turnover_step)
+    replay(spark, data_dir, [TRANSACTION_PAGES], warehouse, turnover_step)
     return hourly_turnover(warehouse)

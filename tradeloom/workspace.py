@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradeloom import files
 
@@ -49,15 +49,32 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
+        self._cached: list[DataFrame] = []
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *error) -> None:
+        for rows in self._cached:
+            rows.unpersist()
         system, own_folder = files.locate(self._spark, self._folder)
         system.delete(own_folder, True)
 
-    def keep(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def cache(self, rows: DataFrame) -> DataFrame:
+        """Hold rows on the executors, with their partitioning. A lost part is computed again."""
+        self._cached.append(rows.persist())
+        return rows
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Write the rows, and return the copy."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(path)
+        rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
+
+    def keep_parts(self, rows: DataFrame, column: str) -> dict[int, DataFrame]:
+        """Write the rows in one pass, and return a copy for each value of an integer column that has few."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.withColumn("part", F.col(column)).hint("rebalance", "part").write.partitionBy("part").parquet(path)
+        reader = self._spark.read.schema(rows.schema)
+        names = files.visible_names(self._spark, path)
+        return {int(name.removeprefix("part=")): reader.parquet(f"{path}/{name}") for name in names}
