@@ -27,7 +27,7 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows. Sums may differ by what the order of adding explains."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
     for got, wanted in zip(rows_of(actual), rows_of(expected)):
         assert got == wanted or _is_close(got, wanted), f"{got} != {wanted}"

@@ -30,6 +30,7 @@ JOBS = (
 @pytest.fixture(scope="module")
 def odd_tables(spark, tmp_path_factory):
     dice = random.Random(7)
+    days = [datetime(2024, 3, 10) + timedelta(offset) for offset in (-70, -30, -10, 0, 1)]
     # Midnights, the last instant of a day, and a time that daylight saving skips on 10 March.
     clock_times = [timedelta(0), timedelta(hours=2.5), timedelta(hours=3.25), timedelta(days=1, microseconds=-1)]
     choices = {
@@ -38,7 +39,7 @@ def odd_tables(spark, tmp_path_factory):
         "double": [-1.0, 0.0, 0.25, 0.5, 2.5, 2.5, 25.0, 4096.0],
         "boolean": [True, True, False],
         "string": ["x"],
-        "timestamp_ntz": [datetime(2024, 3, 10) + timedelta(day) + time for day in (-70, -30, -10, 0, 1) for time in clock_times],
+        "timestamp_ntz": [day + time for day in days for time in clock_times],
         "type": ["courier", "courier", "auction", "item_exchange", "Auction", "unknown"],
         "status": ["finished", "finished", "failed", "deleted", "outstanding", "Finished"],
         "contract_id": range(-3, 90),

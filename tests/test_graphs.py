@@ -13,7 +13,8 @@ from tradeloom.schemas import CONTRACTS
 
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(4).sample(range(-200, 200), 400)
-    edges = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(1000, 1300)), (3001, 3000), (3000, 3001), (9999, 9999)]
+    hub = [(2000, leaf) for leaf in range(1000, 1300)]
+    edges = [*zip(chain, chain[1:]), *hub, (3001, 3000), (3000, 3001), (9999, 9999)]
     expected = {**dict.fromkeys(chain, -200), **dict.fromkeys([2000, *range(1000, 1300)], 1000), 3000: 3000, 3001: 3000}
     assert rows_of(connected_components(frame(spark, "src bigint, dst bigint", edges))) == sorted(expected.items())
 
@@ -39,9 +40,10 @@ def test_page_rank_with_a_sliced_hub_and_nodes_that_give_nothing(spark):
 def test_routes_match_dijkstra(spark):
     dice = random.Random(6)
     legs = [(dice.randrange(25), dice.randrange(25), float(dice.randint(1, 9))) for _ in range(60)]
-    legs += [(0, end, 30.0) for end in range(1, 12)] + [(stop, stop + 1, 1.0) for stop in range(24, 30)] + [(90, 0, 1.0)]
+    legs += [(0, end, 30.0) for end in range(1, 12)] + [(90, 0, 1.0)]
+    legs += [(stop, stop + 1, 1.0) for stop in range(24, 30)]
     delivered = {"type": "courier", "status": "finished"}
-    rows = [{**delivered, "start_location_id": start, "end_location_id": end, "reward": cost} for start, end, cost in legs]
+    rows = [dict(zip(("start_location_id", "end_location_id", "reward"), leg), **delivered) for leg in legs]
     from_hub = {**delivered, "start_location_id": 0, "end_location_id": 91, "reward": 1.0}
     rows += [{**from_hub, **odd} for odd in ({"status": "Finished"}, {"reward": 0.0}, {"end_location_id": None})]
 

@@ -17,7 +17,10 @@ def files_in(folder):
 
 def test_only_changed_months_are_rewritten_and_an_emptied_one_keeps_no_rows(spark, tmp_path):
     def dated(*rows):
-        dicts = [{"transaction_id": key, "date": month and datetime(2024, month, 1), "quantity": n} for key, month, n in rows]
+        dicts = [
+            {"transaction_id": key, "date": month and datetime(2024, month, 1), "quantity": quantity}
+            for key, month, quantity in rows
+        ]
         return frame(spark, TRANSACTIONS.schema, dicts)
 
     write_months(dated((1, 1, 1), (2, 2, 1), (3, 3, 1)), str(tmp_path))
@@ -64,7 +67,8 @@ def test_the_archive_gives_back_every_value(dataset, tmp_path):
 
 
 def test_only_true_placeholders_are_repaired(spark, dataset, warehouse):
-    names = [(7, "Unknown (7)"), (7, "Unknown (8)"), (7, None), (8, "Unknown (8)"), (9, "Unknown (9)"), (None, "Unknown (None)")]
+    names = [(7, "Unknown (7)"), (7, "Unknown (8)"), (7, None)]
+    names += [(8, "Unknown (8)"), (9, "Unknown (9)"), (None, "Unknown (None)")]
     dataset.rows[ITEMS] = [{"record_id": key, "type_id": row[0], "type_name": row[1]} for key, row in enumerate(names)]
     dataset.rows[NAME_DIRECTORY] = [(7, "Ore", "inventory_type"), (8, None, "inventory_type"), (9, "Depot", "station")]
     data_dir = dataset.write()

@@ -20,15 +20,18 @@ def random_case(spark):
         return {"id": key, "terms": dice.choice([None, "", "a"]), "state": dice.choice([None, "x", "X"])}
 
     stored = [row(key) for key in range(20)]
-    arrivals = [{**row(dice.choice([15, dice.randrange(10, 40)])), "cycle": turn // 40, "turn": turn} for turn in range(160)]
-    return stored, arrivals, frame(spark, SCHEMA, stored), frame(spark, f"{SCHEMA}, cycle int, turn int", arrivals[::-1])
+    keys = [dice.choice([15, dice.randrange(10, 40)]) for _ in range(160)]
+    arrivals = [{**row(key), "cycle": turn // 40, "turn": turn} for turn, key in enumerate(keys)]
+    arrival_rows = frame(spark, f"{SCHEMA}, cycle int, turn int", arrivals[::-1])
+    return stored, arrivals, frame(spark, SCHEMA, stored), arrival_rows
 
 
 def apply(table, rows, updates):
     table = dict(table)
     for row in rows:
         kept = table.get(row["id"], (row["id"], row["terms"], row["state"]))
-        table[row["id"]] = tuple(row[name] if name in updates else old for name, old in zip(("id", "terms", "state"), kept))
+        columns = zip(("id", "terms", "state"), kept)
+        table[row["id"]] = tuple(row[name] if name in updates else old for name, old in columns)
     return table
 
 

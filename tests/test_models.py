@@ -36,7 +36,8 @@ def test_acceptance_is_ranked_well_without_seeing_the_outcomes(spark, data_dir,
     assert auc >= 0.68
     assert written_quality(tmp_path)["auc"] == pytest.approx(auc, abs=0.002)
 
-    hidden = contracts.withColumn("date_accepted", F.when(F.col("date_issued") < start_of("2024-02-01"), F.col("date_accepted")))
+    is_past = F.col("date_issued") < start_of("2024-02-01")
+    hidden = contracts.withColumn("date_accepted", F.when(is_past, F.col("date_accepted")))
     assert_same_rows(acceptance_chances(hidden, str(tmp_path)).drop("accepted"), scored.drop("accepted"))
 
 
@@ -69,7 +70,8 @@ def test_forecasts_beat_the_median_without_seeing_the_week(spark, data_dir):
     transactions = read_table(spark, data_dir, TRANSACTIONS)
     forecasts = price_forecasts(transactions)
     known = forecasts.dropna().toPandas()
-    assert log_error(known.forecast_price, known.actual_price) <= 0.9 * log_error(known.baseline_price, known.actual_price)
+    baseline_error = log_error(known.baseline_price, known.actual_price)
+    assert log_error(known.forecast_price, known.actual_price) <= 0.9 * baseline_error
 
     blind = price_forecasts(transactions.where(F.col("date") < start_of("2024-03-13")))
     assert_same_rows(blind.drop("actual_price"), forecasts.drop("actual_price"))
@@ -78,8 +80,9 @@ def test_forecasts_beat_the_median_without_seeing_the_week(spark, data_dir):
 def test_a_forecast_ignores_a_typing_mistake_and_survives_an_old_history(spark):
     trades = [(1, datetime(2024, 3, 12) - timedelta(day), 10.0 if day else 1000.0) for day in range(30)]
     trades += [(2, datetime(1970, 1, 1), 3.0)] * 30 + [(3, datetime(2024, 3, 1), 3.0)] * 29
-    rows = [{"transaction_id": key, **dict(zip(("type_id", "date", "unit_price"), row))} for key, row in enumerate(trades)]
-    forecasts = price_forecasts(frame(spark, TRANSACTIONS.schema, rows)).select("type_id", "forecast_price")
+    rows = [(key, *trade) for key, trade in enumerate(trades)]
+    transactions = frame(spark, "transaction_id bigint, type_id bigint, date timestamp_ntz, unit_price double", rows)
+    forecasts = price_forecasts(transactions).select("type_id", "forecast_price")
     assert dict(rows_of(forecasts)) == pytest.approx({1: 10, 2: 3})
 
 

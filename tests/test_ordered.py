@@ -65,8 +65,8 @@ def test_as_of_join(spark, events):
     probes = [(key, time, row_id) for row_id, (key, time) in enumerate(times)]
 
     def quoted(key, time):
-        known = [row[3] for row in events if row[0] == key and row[3] is not None and time is not None and row[1] <= time]
-        return known[-1] if known else None
+        known = [row[3] for row in events if row[0] == key and time is not None and row[1] <= time]
+        return next((value for value in reversed(known) if value is not None), None)
 
     probe_rows = frame(spark, "key int, time int, id int", probes)
     joined = as_of_join(probe_rows, frame(spark, SCHEMA, events), ["key"], "time", "id", "value")
@@ -88,7 +88,10 @@ def test_positions_match_a_ledger_kept_trade_by_trade(spark, buy_share):
         }
         for turn in range(2000)
     ]
-    unusable = [{**trades[0], "transaction_id": -1, "is_buy_order": None}, {**trades[0], "transaction_id": -2, "quantity": 0}]
+    unusable = [
+        {**trades[0], "transaction_id": -1, "is_buy_order": None},
+        {**trades[0], "transaction_id": -2, "quantity": 0},
+    ]
     transactions = frame(spark, TRANSACTIONS.schema, trades + unusable)
     profits = {row[0]: row[2:7] for row in rows_of(realized_profit(transactions))}
     averages = dict(rows_of(holdings(transactions).select("character_id", "avg_cost")))

@@ -74,7 +74,8 @@ def test_the_recording_stands_in_when_no_service_is_given(spark, dataset):
 def test_a_failed_name_request_costs_only_its_own_ids(spark):
     types = frame(spark, "type_id bigint", [(key,) for key in [*range(2001), *range(50), None]])
     names = look_up_names(made_up_service(refused_id=1500), types)
-    per_request = names.groupBy("request_no").agg(F.count("*"), F.count_if("resolved"), F.min_by("type_name", "type_id"))
+    first_name = F.min_by("type_name", "type_id")
+    per_request = names.groupBy("request_no").agg(F.count("*"), F.count_if("resolved"), first_name)
     assert rows_of(per_request) == [(1, 1000, 1000, "Type 0"), (2, 1000, 0, "Unknown (1000)"), (3, 1, 1, "Type 2000")]
 
 

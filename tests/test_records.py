@@ -25,8 +25,9 @@ def test_only_a_whole_json_array_of_objects_is_good(spark):
         "[]": 0,
         ' [{"a": "},{"}, {}]\n': 2,
         '[{"a": {"nested": [1]}}]': 1,
-        **dict.fromkeys([None, "", "null", "[", '[{"a": 1}', '{"a": 1}', "<html>", "[null]", "[1]", "[[]]", '[{}, ""]']),
-        **dict.fromkeys(["[{}] x", "[{}]]", "[{}][{}]", "[{}],[]", "[{},]", "[{'a': 1}]", '[{"a": NaN}]', '[{"a": 01}]']),
+        **dict.fromkeys([None, "", "null", "[", '[{"a": 1}', '{"a": 1}', "<html>"]),
+        **dict.fromkeys(["[null]", "[1]", "[[]]", '[{}, ""]', "[{}] x", "[{}]]", "[{}][{}]", "[{}],[]"]),
+        **dict.fromkeys(["[{},]", "[{'a': 1}]", '[{"a": NaN}]', '[{"a": 01}]']),
     }
     responses = frame(spark, "status int, body string", [(200, body) for body in bodies] + [(500, "[{}]")])
     counted = rows_of(responses.select("body", record_count(), F.array_size(raw_records(["a"]))))
@@ -45,7 +46,8 @@ def test_only_a_whole_json_array_of_objects_is_good(spark):
         ("boolean", {"true": True, "false": False, "True": None, "1": None, "t": None}),
         ("timestamp_ntz", dict.fromkeys(["2024-1-5T3:4:5Z", "2024-01-05t03:04:05z"], datetime(2024, 1, 5, 3, 4, 5))),
         ("timestamp_ntz", {"2024-03-10T02:30:00Z": datetime(2024, 3, 10, 2, 30), "0001-1-1T0:0:0Z": datetime.min}),
-        ("timestamp_ntz", dict.fromkeys(["2023-02-29T0:0:0Z", "2024-1-1T24:0:0Z", "2024-1-1T0:0:60Z", "0000-1-1T0:0:0Z"])),
+        ("timestamp_ntz", dict.fromkeys(["2023-02-29T0:0:0Z", "0000-1-1T0:0:0Z"])),
+        ("timestamp_ntz", dict.fromkeys(["2024-1-1T24:0:0Z", "2024-1-1T0:0:60Z"])),
         ("timestamp_ntz", dict.fromkeys(["2024-1-1T0:0:0.5Z", "2024-1-1T0:0:0+00:00", "2024-1-1T0:0:0Z ", "2024-1-1"])),
     ],
 )
@@ -55,7 +57,8 @@ def test_values_are_parsed_strictly(spark, type_name, expected):
 
 
 def test_defaults_fill_absent_keys_but_not_nulls(spark):
-    records = [contract(1), contract(2, price=None, title=None, for_corporation=None), contract(3, price="5", title=" x")]
+    nulls = contract(2, price=None, title=None, for_corporation=None)
+    records = [contract(1), nulls, contract(3, price="5", title=" x")]
     assert decoded(spark, CONTRACT_RECORD, records, "price", "title", "for_corporation") == [
         (0, "", False),
         (None, None, None),

@@ -66,7 +66,8 @@ def test_quantiles_are_real_prices_near_their_rank(spark):
 @pytest.mark.parametrize("place", ["id", "399999 - id"], ids=["first", "last"])
 def test_frequent_clients_are_found_wherever_their_rows_lie(spark, place):
     trades = spark.range(400_000, numPartitions=3).selectExpr(
-        f"CASE WHEN {place} < 2000 THEN -1 WHEN {place} < 3590 THEN -2 WHEN {place} < 130000 THEN -3 ELSE id END AS client_id"
+        f"CASE WHEN {place} < 2000 THEN -1 WHEN {place} < 3590 THEN -2 WHEN {place} < 130000 THEN -3 "
+        "ELSE id END AS client_id"
     )
     found = rows_of(frequent_clients(trades.union(spark.range(9000).select(F.lit(None)))))
     assert {client: count for client, count, _ in found} == pytest.approx({-1: 2000, -3: 126_410}, abs=200)

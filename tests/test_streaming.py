@@ -90,7 +90,8 @@ def test_contract_events_do_not_depend_on_the_batching(spark, dataset, warehouse
 
 def test_a_correction_leaves_no_trace_in_the_hour_it_left(spark, dataset, warehouse):
     early, late = "2024-03-10T02:30:00Z", "2024-03-10T05:59:59Z"
-    dataset.poll(1, transactions=[transaction(1, date=early), transaction(2, date=early, unit_price=1e20), transaction(3)])
+    mistyped = transaction(2, date=early, unit_price=1e20)
+    dataset.poll(1, transactions=[transaction(1, date=early), mistyped, transaction(3)])
     dataset.poll(2, transactions=[transaction(2, date=late, is_buy=False), transaction(3, location_id=None)])
     replay(spark, dataset.write(), PAGES, warehouse, turnover_step)
     assert rows_of(hourly_turnover(warehouse)) == [

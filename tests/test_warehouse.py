@@ -47,11 +47,14 @@ def test_seeding_never_replaces_a_table(spark, warehouse):
     assert rows_of(warehouse.read(STATES)) == [(1, "a")]
 
 
-def test_a_second_writer_cannot_commit_over_the_first(warehouse):
-    first, second = warehouse.begin(), warehouse.begin()
-    first.commit()
+def test_a_writer_that_was_overtaken_can_neither_write_nor_commit(spark, warehouse):
+    overtaken = warehouse.begin()
+    merge_rows(Warehouse(spark, warehouse.root), [(1, "first")])
     with pytest.raises(FileExistsError):
-        second.commit()
+        overtaken.merge(STATES, frame(spark, STATES.schema, [(1, "second")]))
+    with pytest.raises(FileExistsError):
+        overtaken.commit()
+    assert rows_of(warehouse.read(STATES)) == [(1, "first")]
 
 
 def test_a_table_is_compacted_when_it_has_many_updates(spark, tmp_path):

@@ -22,9 +22,8 @@ def frequent_bundles(items: DataFrame, max_types: int = 4, min_baskets: int = 5,
 
     ``lift`` tells how much more often the types meet than they would by chance.
     """
-    offered = checkpoint(
-        items.where(F.col("is_included") & all_set("contract_id", "type_id")).select("contract_id", "type_id").distinct()
-    )
+    is_offered = F.col("is_included") & all_set("contract_id", "type_id")
+    offered = checkpoint(items.where(is_offered).select("contract_id", "type_id").distinct())
     basket_count = offered.select("contract_id").distinct().count()
     threshold = max(min_baskets, math.ceil(basket_count / one_in))
     frequent_types = offered.groupBy("type_id").count().where(F.col("count") >= threshold)

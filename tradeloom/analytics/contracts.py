@@ -74,9 +74,8 @@ def route_stats(contracts: DataFrame) -> DataFrame:
         F.count_if((allowed_seconds > 0) & (F.col("haul_seconds") > allowed_seconds)).alias("overdue"),
         total("collateral", where=failed).alias("lost_collateral"),
     )
-    return _with_median(stats, couriers, route, "haul_seconds").select(
-        *route, "contracts", "finished", "failed", "reward_per_volume", "median_haul_seconds", "overdue", "lost_collateral"
-    )
+    measures = ("contracts", "finished", "failed", "reward_per_volume", "median_haul_seconds", "overdue")
+    return _with_median(stats, couriers, route, "haul_seconds").select(*route, *measures, "lost_collateral")
 
 
 def courier_route_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +121,8 @@ def open_contracts(contracts: DataFrame) -> DataFrame:
         .withColumn("last_day", F.least(F.unix_date(first_midnight_from("end")) - 1, last_reported_day))
         .where(F.col("first_day") <= F.col("last_day"))
     )
-    block_starts = F.sequence(F.col("first_day") - F.pmod("first_day", F.lit(_BLOCK_DAYS)), "last_day", F.lit(_BLOCK_DAYS))
+    block = F.lit(_BLOCK_DAYS)
+    block_starts = F.sequence(F.col("first_day") - F.pmod("first_day", block), "last_day", block)
     pieces = (
         spans.withColumn("block_start", F.explode(block_starts))
         .groupBy(
@@ -145,5 +145,5 @@ def open_contracts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_median(stats: DataFrame, contracts: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    medians = lower_median(contracts, group, value, "contract_id").select(*group, F.col("median").alias(f"median_{value}"))
-    return stats.join(medians, list(group), "left")
+    medians = lower_median(contracts, group, value, "contract_id").withColumnRenamed("median", f"median_{value}")
+    return stats.join(medians.drop("count"), list(group), "left")

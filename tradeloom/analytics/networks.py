@@ -12,7 +12,7 @@ from tradeloom.sources.dataset import read_table
 
 def partner_groups(contracts: DataFrame) -> DataFrame:
     """Each character that dealt with another, with its direct partners and the group all deals connect."""
-    deals = contracts.where(has_two_parties()).select(F.col("issuer_id").alias("src"), F.col("acceptor_id").alias("dst"))
+    deals = contracts.where(has_two_parties()).select("issuer_id", "acceptor_id").toDF("src", "dst")
     partners = (
         deals.select(F.sort_array(F.array("src", "dst")).alias("pair"))
         .distinct()
@@ -49,12 +49,9 @@ def issuer_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def routes_from_hub(contracts: DataFrame) -> DataFrame:
     """The cheapest chain of delivered courier legs from the busiest start location to each place it reaches."""
-    legs = contracts.where(
-        (F.col("type") == "courier")
-        & (F.col("status") == "finished")
-        & (F.col("reward") > 0)
-        & (F.col("start_location_id") != F.col("end_location_id"))
-    ).select(F.col("start_location_id").alias("src"), F.col("end_location_id").alias("dst"), F.col("reward").alias("cost"))
+    is_delivered = (F.col("type") == "courier") & (F.col("status") == "finished")
+    is_leg = is_delivered & (F.col("reward") > 0) & (F.col("start_location_id") != F.col("end_location_id"))
+    legs = contracts.where(is_leg).select("start_location_id", "end_location_id", "reward").toDF("src", "dst", "cost")
     hub = legs.groupBy(F.col("src").alias("node")).count().orderBy(F.desc("count"), "node").limit(1)
     return shortest_paths(legs, hub).toDF("location_id", "total_reward", "fewest_legs", "previous_location_id")
 

@@ -93,5 +93,9 @@ def _fold_averages(steps: DataFrame, group: Sequence[str], order: Sequence[str])
     return (
         steps.withColumn("avg_cost", F.col("avg_cost") * F.exp(or_zero(F.sum("log_scale").over(later))))
         .groupBy(*group)
-        .agg(*(F.sum(name).alias(name) for name in ("avg_cost", "log_scale")), F.max("final_stock").alias("final_stock"))
+        .agg(
+            F.sum("avg_cost").alias("avg_cost"),
+            F.sum("log_scale").alias("log_scale"),
+            F.max("final_stock").alias("final_stock"),
+        )
     )

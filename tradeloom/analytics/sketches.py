@@ -19,11 +19,12 @@ CLIENT_SKETCHES = Table("client_sketches", "location_id bigint, period string, t
 _REGISTER_BITS = 14
 
 # A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 2000
+_QUANTILE_ACCURACY = 1000
 
 # With this many counters, a client's count is off by less than this share of all trades.
 _TRACKED_CLIENTS = 10_000
 _COUNT_ERROR = 0.0005
+_MERGING_TASKS = 512
 
 
 def client_sketches(transactions: DataFrame) -> DataFrame:
@@ -47,7 +48,8 @@ def distinct_clients(sketches: DataFrame) -> DataFrame:
 def approx_distinct_clients(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a dataset's monthly client sketches, and estimate each location's clients from the written copy."""
     warehouse = Warehouse(spark, out_dir or new_folder(spark, "sketches"))
-    return distinct_clients(warehouse.publish(CLIENT_SKETCHES, client_sketches(read_table(spark, data_dir, TRANSACTIONS))))
+    sketches = client_sketches(read_table(spark, data_dir, TRANSACTIONS))
+    return distinct_clients(warehouse.publish(CLIENT_SKETCHES, sketches))
 
 
 def price_bands(transactions: DataFrame) -> DataFrame:
@@ -81,14 +83,20 @@ def frequent_clients(transactions: DataFrame, share: float = 0.005) -> DataFrame
     cut = share - _COUNT_ERROR
     if cut <= _COUNT_ERROR:
         raise ValueError(f"a share of {share} is too small to tell from the sketch's error")
-    candidates = math.ceil(1 / (cut - _COUNT_ERROR))
-    leaders = F.call_function("approx_top_k", F.col("client_id"), F.lit(candidates), F.lit(_TRACKED_CLIENTS))
-    return (
+    counters = F.lit(_TRACKED_CLIENTS)
+    candidates = F.lit(math.ceil(1 / (cut - _COUNT_ERROR)))
+
+    # The tasks' sketches are merged in two steps, so that no task has to read them all.
+    sketches = (
         transactions.where(all_set("client_id"))
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_trades"))
-        .select(F.inline("leaders").alias("client_id", "trades"), "total_trades")
-        .where(F.col("trades") >= cut * F.col("total_trades"))
+        .groupBy(F.spark_partition_id() % _MERGING_TASKS)
+        .agg(F.call_function("approx_top_k_accumulate", "client_id", counters).alias("sketch"), F.count("*").alias("n"))
+    )
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"), F.sum("n").alias("total_trades")
     )
+    leaders = F.inline(F.call_function("approx_top_k_estimate", "sketch", candidates)).alias("client_id", "trades")
+    return merged.select(leaders, "total_trades").where(F.col("trades") >= cut * F.col("total_trades"))
 
 
 def approx_frequent_clients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,14 +34,17 @@ def cash_flow(accounts: DataFrame, transactions: DataFrame, contracts: DataFrame
         .where(F.col("amount") > 0)
     )
     of_trades = transactions.where(has_value() & all_set("date", "is_buy_order")).select(
-        day_of("date").alias("flow_day"), "character_id", trade_value().alias("amount"), F.col("is_buy_order").alias("pays")
+        day_of("date").alias("flow_day"),
+        "character_id",
+        trade_value().alias("amount"),
+        F.col("is_buy_order").alias("pays"),
     )
     # The window sees one row per day, however much a character trades.
     to_date = Window.partitionBy("character_id").orderBy("flow_day")
     return (
         of_trades.unionByName(of_contracts)
         .groupBy("character_id", "flow_day")
-        .agg(total("amount", where=~F.col("pays")).alias("received"), total("amount", where=F.col("pays")).alias("paid"))
+        .agg(total("amount", ~F.col("pays")).alias("received"), total("amount", F.col("pays")).alias("paid"))
         .join(accounts.select("character_id").distinct(), "character_id")
         .withColumns({f"{name}_to_date": F.sum(name).over(to_date) for name in ("received", "paid")})
         .withColumn("net_to_date", F.col("received_to_date") - F.col("paid_to_date"))

@@ -8,7 +8,12 @@ from tradeloom.feeds.responses import answers
 from tradeloom.feeds.scans import COMPLETE, FAILED
 from tradeloom.functions.bodies import record_count
 from tradeloom.functions.trades import carries_items
-from tradeloom.schemas import NOT_FOUND, POLL
+from tradeloom.schemas import ARRIVAL, NOT_FOUND, POLL
+
+
+def listings(contracts: DataFrame) -> DataFrame:
+    """The few columns of contract records that decide what is new, for a job that keeps a copy of them."""
+    return contracts.select(*ARRIVAL, "character_id", "contract_id", "type", "fault")
 
 
 def contract_sightings(contracts: DataFrame, stored: DataFrame) -> DataFrame:
@@ -30,10 +35,9 @@ def contract_sightings(contracts: DataFrame, stored: DataFrame) -> DataFrame:
     )
     # The window holds one row per cycle at most.
     first_valid_cycle = F.min(F.when(F.col("has_valid"), F.col("cycle"))).over(Window.partitionBy("contract_id"))
-    return (
-        sightings.join(stored.select("contract_id", F.lit(True).alias("known")), "contract_id", "left")
-        .withColumn("known", F.coalesce("known", first_valid_cycle < F.col("cycle"), F.lit(False)))
-    )
+    known = F.coalesce("known", first_valid_cycle < F.col("cycle"), F.lit(False))
+    stored_ids = stored.select("contract_id", F.lit(True).alias("known"))
+    return sightings.join(stored_ids, "contract_id", "left").withColumn("known", known)
 
 
 def item_requests(contracts: DataFrame, stored: DataFrame) -> DataFrame:

@@ -59,13 +59,15 @@ def _checked_records(schema: RecordSchema, keep_raw: bool) -> Column:
     rows: a filter on validity is not rewritten into a second copy of every check, and the checks do
     not end up in one generated method too large for the JVM to compile.
     """
+    kept = ("values", "raw") if keep_raw else ("values",)
 
     def typed(raw: Column) -> Column:
         values = F.struct(*(_value(raw, field).alias(field.key) for field in schema.fields))
         return F.struct(raw.alias("raw"), values.alias("values"))
 
     def checked(record: Column) -> Column:
-        return record.withField("fault", _fault(record["raw"], record["values"], schema))
+        fault = _fault(record["raw"], record["values"], schema).alias("fault")
+        return F.struct(*(record[name].alias(name) for name in kept), fault)
 
     text_keys = schema.keys_of("string", "timestamp_ntz") if keep_raw else schema.keys_of("string")
     return F.transform(F.transform(raw_records(text_keys), typed), checked)

@@ -47,7 +47,10 @@ class Responses:
         return self.table(RESPONSE_TABLES[feed])
 
     def where(self, condition: Column) -> "Responses":
-        return Responses(self.spark, lambda table: self.accounts if table == ACCOUNTS else self.table(table).where(condition))
+        def read(table: Table) -> DataFrame:
+            return self.accounts if table == ACCOUNTS else self.table(table).where(condition)
+
+        return Responses(self.spark, read)
 
     def of_cycles(self, cycles: Collection[int]) -> "Responses":
         return self.where(F.col("cycle").isin(list(cycles)))

@@ -43,11 +43,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a new small file that readers see either whole or not at all."""
-    system, target = locate(spark, f"{folder}/{name}")
+    folder, _, name = path.rpartition("/")
+    system, target = locate(spark, path)
     if system.exists(target):
-        raise FileExistsError(f"{folder}/{name} was already published by another writer")
+        raise FileExistsError(f"{path} was already published by another writer")
     _, draft = locate(spark, f"{folder}/_{name}")
     stream = system.create(draft, True)
     try:
@@ -55,4 +56,4 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
     finally:
         stream.close()
     if not system.rename(draft, target):
-        raise OSError(f"could not publish {folder}/{name}")
+        raise OSError(f"could not publish {path}")

@@ -56,9 +56,10 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
         F.sum((F.col("probability") - accepted.cast("int")) ** 2).alias("squared_error"),
     )
     outranked = F.sum(unaccepted).over(Window.orderBy("bin")) - unaccepted / 2
+    pairs = F.sum(accepted).cast("double") * F.sum(unaccepted)
     return bins.withColumn("outranked", outranked).agg(
         F.sum(accepted + unaccepted).alias("contracts"),
-        F.try_divide(F.sum(accepted * F.col("outranked")), F.sum(accepted).cast("double") * F.sum(unaccepted)).alias("auc"),
+        F.try_divide(F.sum(accepted * F.col("outranked")), pairs).alias("auc"),
         (F.sum("squared_error") / F.sum(accepted + unaccepted)).alias("brier_score"),
     )
 

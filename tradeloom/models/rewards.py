@@ -28,7 +28,8 @@ def suggested_rewards(contracts: DataFrame, model_dir: str, split_day: str = "20
         return couriers.select("contract_id", "reward", F.lit(1.0).alias("predicted_reward"))
     features = log_amounts("volume", "collateral", "days_to_complete")
     for end in ("start_location_id", "end_location_id"):
-        features[end] = F.when(F.col(end).isin(_busy_locations(couriers.where(is_past), end)), F.col(end).cast("string"))
+        is_busy = F.col(end).isin(_busy_locations(couriers.where(is_past), end))
+        features[end] = F.when(is_busy, F.col(end).cast("string"))
     examples = with_features(couriers, features).withColumn("label", F.log("reward"))
 
     model = fit_and_save(examples.where(is_past), LinearRegression(solver="normal", regParam=0.001), 512, model_dir)

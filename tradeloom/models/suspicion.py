@@ -49,7 +49,8 @@ def suspicion_scores(contracts: DataFrame, items: DataFrame, transactions: DataF
     Signs count as independent evidence: each takes its weight's share of the remaining doubt. So
     one strong sign flags a contract, and the weak ones do so only together with another.
     """
-    paired = contracts.withColumn("partners", F.when(has_two_parties(), F.sort_array(F.array("issuer_id", "acceptor_id"))))
+    partners = F.when(has_two_parties(), F.sort_array(F.array("issuer_id", "acceptor_id")))
+    paired = contracts.withColumn("partners", partners)
     deals = paired.where(has_two_parties()).groupBy("partners").agg(F.count("*").alias("deals_between"))
     appraisals = appraise(contracts, items, transactions).drop("price")
 

@@ -26,13 +26,16 @@ def shared_records(responses: Responses, stored_contracts: DataFrame) -> DataFra
         F.max_by("character_id", arrival).alias("owner_id"),
         both_sides.alias("both_sides"),
     )
-    stored_owners = stored_contracts.select(F.col("contract_id").alias("record_key"), F.struct("character_id").alias("stored"))
+    # Wrapped in a struct, a stored owner that is null still counts as found.
+    owner = F.struct("character_id")
+    stored_owners = stored_contracts.select(F.col("contract_id").alias("record_key"), owner.alias("stored"))
     contracts = (
-        _listed_by_several(delivery.contracts, CONTRACT_RECORD, F.min_by(F.struct("character_id"), arrival).alias("first"))
+        _listed_by_several(delivery.contracts, CONTRACT_RECORD, F.min_by(owner, arrival).alias("first"))
         .join(stored_owners, "record_key", "left")
         .withColumn("owner_id", F.coalesce("stored", "first")["character_id"])
     )
-    return stack([transactions, contracts]).select("feed", "record_key", "characters", "listings", "owner_id", "both_sides")
+    shared = stack([transactions, contracts])
+    return shared.select("feed", "record_key", "characters", "listings", "owner_id", "both_sides")
 
 
 def cross_account_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,7 +110,8 @@ def vanished_contracts(responses: Responses, stored: DataFrame) -> DataFrame:
     The sync never deletes, so they would look open for ever. A failed poll proves nothing.
     """
     delivery = Delivery(responses, keep_scans=checkpoint, keep_records=checkpoint)
-    checked = delivery.contract_scans.where(is_complete()).groupBy("character_id").agg(F.max("cycle").alias("checked_cycle"))
+    complete_polls = delivery.contract_scans.where(is_complete())
+    checked = complete_polls.groupBy("character_id").agg(F.max("cycle").alias("checked_cycle"))
     seen = delivery.contracts.groupBy("contract_id").agg(F.max("cycle").alias("last_seen_cycle"))
     still_open = merge(stored, contract_rows(delivery.contracts), CONTRACTS).where(F.col("status").isin(*OPEN_STATUSES))
     return (

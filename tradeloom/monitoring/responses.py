@@ -47,7 +47,7 @@ def field_profile(responses: Responses) -> DataFrame:
     # One entry without a key stands for the record itself, so that one pass counts records and keys.
     whole_record = F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("value"))
     counts = checkpoint(
-        without_copies(responses.stacked().select("feed", "response_id", "cycle", "status", "body"), ["feed", "response_id"])
+        without_copies(responses.stacked(), ["response_id", "feed"])
         .select("feed", "cycle", F.explode(raw_records()).alias("raw"))
         .select("feed", "cycle", F.inline(F.concat(F.map_entries("raw"), F.array(whole_record))))
         .groupBy("feed", "cycle", F.col("key").alias("field"))

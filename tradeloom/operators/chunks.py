@@ -62,7 +62,8 @@ def _label_chunks(rows: DataFrame, group: list[str], order: list[str]) -> DataFr
     labelled = labelled.withColumns({"_place": F.struct(*order), "chunk": F.lit(0)})
     for bit in reversed(range(most_cuts.bit_length())):
         step = 1 << bit
-        labelled = labelled.withColumn("chunk", F.expr(f"chunk + if(get(_cuts, chunk + {step - 1}) <= _place, {step}, 0)"))
+        advance = F.expr(f"if(get(_cuts, chunk + {step - 1}) <= _place, {step}, 0)")
+        labelled = labelled.withColumn("chunk", F.col("chunk") + advance)
     return labelled.withColumn("is_cut", F.col("_cuts").isNotNull()).drop("_cuts", "_place")
 
 

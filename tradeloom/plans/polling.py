@@ -151,10 +151,13 @@ def batched_name_lookup(spark: SparkSession, data_dir: str, service: Service | N
 
 
 def _type_ids(responses: DataFrame) -> DataFrame:
-    return responses.select(*POLL, F.explode(F.transform(F.array_distinct(key_texts("type_id")), usable_id)).alias("type_id"))
+    ids = F.transform(F.array_distinct(key_texts("type_id")), usable_id)
+    return responses.select(*POLL, F.explode(ids).alias("type_id"))
 
 
-def _poll_dataset(dataset: Responses, service: Service | None, known_contracts: DataFrame, landing: Landing) -> list[int]:
+def _poll_dataset(
+    dataset: Responses, service: Service | None, known_contracts: DataFrame, landing: Landing
+) -> list[int]:
     if service is not None:
         return poll_next_cycle(service, dataset.accounts, known_contracts, landing)
     log.warning("No live service given: the recorded responses stand in for it.")

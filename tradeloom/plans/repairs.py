@@ -18,7 +18,9 @@ from tradeloom.session import run_together
 from tradeloom.sinks.warehouse import Warehouse
 from tradeloom.sources.dataset import read_table
 
-NAME_REPAIRS = Table("name_repairs", "table_name string, row_id bigint, type_id bigint, repaired boolean, type_name string")
+NAME_REPAIRS = Table(
+    "name_repairs", "table_name string, row_id bigint, type_id bigint, repaired boolean, type_name string"
+)
 CONTRACTS_WITHOUT_ITEMS = Table("contracts_without_items", "contract_id bigint, character_id bigint, type string")
 
 
@@ -34,7 +36,8 @@ def integrity_problems(contracts: DataFrame, items: DataFrame) -> DataFrame:
     return (
         contracts.withColumn("is_stored", F.lit(True))
         .join(item_counts, "contract_id", "full")
-        .select("contract_id", problem.alias("problem"), "character_id", "type", or_zero("item_rows").alias("item_rows"))
+        .select("contract_id", problem.alias("problem"), "character_id", "type", "item_rows")
+        .fillna({"item_rows": 0})
         .dropna(subset="problem")
     )
 
@@ -84,7 +87,8 @@ def backfill_items(warehouse: Warehouse, item_responses: DataFrame, directory: D
     empty = _without_items(contracts, update.read(ITEMS)).select("contract_id")
     offered = lookup_join(item_responses.select("contract_id", "response_id", "status", "body"), empty, ["contract_id"])
     # Ranking the empty responses last, instead of filtering them out, keeps the parse behind the join.
-    earliest = keep_first(offered.withColumn("is_empty", or_zero(record_count()) == 0), ["contract_id"], ["is_empty", "response_id"])
+    ranked = offered.withColumn("is_empty", or_zero(record_count()) == 0)
+    earliest = keep_first(ranked, ["contract_id"], ["is_empty", "response_id"])
     items = keep_first(valid(decode(earliest, ITEM_RECORD)), ITEMS.key, ["response_id", "pos"])
 
     update.merge(ITEMS, with_directory_names(items, directory))

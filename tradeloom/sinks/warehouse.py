@@ -57,12 +57,14 @@ class Warehouse:
         self.root = files.qualified(spark, root)
         self.compact_at = compact_at
         self.bucket_from_rows = bucket_from_rows
+        self._commits_seen = 0
 
     def latest(self) -> Commit:
-        names = files.visible_names(self.spark, f"{self.root}/commits")
-        if not names:
-            return Commit()
-        return Commit(**json.loads(files.read_text(self.spark, f"{self.root}/commits/{names[-1]}")))
+        number = self._commits_seen or len(files.visible_names(self.spark, f"{self.root}/commits"))
+        while files.exists(self.spark, self.commit_path(number + 1)):
+            number += 1
+        self._commits_seen = number
+        return Commit(**json.loads(files.read_text(self.spark, self.commit_path(number)))) if number else Commit()
 
     def read(self, table: Table, commit: Commit | None = None) -> DataFrame:
         """A table as of a commit, by default the latest. A table that was never written is empty."""
@@ -98,6 +100,9 @@ class Warehouse:
     def folder(self, table: Table, update_no: int) -> str:
         return f"{self.root}/{table.name}/update_no={update_no}"
 
+    def commit_path(self, update_no: int) -> str:
+        return f"{self.root}/commits/{update_no:010d}.json"
+
     def begin(self) -> "Update":
         return Update(self, self.latest())
 
@@ -191,14 +196,15 @@ class Update:
         """Publish the writes, and record the cycles or batches that they complete."""
         warehouse, commit = self._warehouse, self._next
         commit.finished = sorted({*commit.finished, *finished})
-        name = f"{commit.number:010d}.json"
-        files.publish_text(warehouse.spark, f"{warehouse.root}/commits", name, json.dumps(asdict(commit)))
+        files.publish_text(self.spark, warehouse.commit_path(commit.number), json.dumps(asdict(commit)))
         for table in self._merged:
             if len(commit.updates_of(table)) >= warehouse.compact_at:
                 warehouse.compact(table)
         return commit
 
     def _write(self, table: Table, rows: DataFrame, earlier: list[int]) -> None:
+        if files.exists(self.spark, self._warehouse.commit_path(self._next.number)):
+            raise FileExistsError(f"update {self._next.number} was already committed by another writer")
         self.declare(table)
         folder, buckets = self._warehouse.folder(table, self._next.number), self._next.buckets.get(table.name)
         if buckets and not earlier:

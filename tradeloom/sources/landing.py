@@ -38,7 +38,7 @@ class Landing:
         name = f"{len(files.visible_names(self.spark, self._announcements)):010d}.json"
         lines = "".join(json.dumps({"cycle": cycle}) + "\n" for cycle in cycles)
         if lines:
-            files.publish_text(self.spark, self._announcements, name, lines)
+            files.publish_text(self.spark, f"{self._announcements}/{name}", lines)
 
     def announced(self) -> list[int]:
         """The cycles that have landed in full, ascending."""

@@ -51,7 +51,9 @@ class LiveService:
 
         return self._send(requests.repartition(self._workers), exchanges, _REPLY)
 
-    def _send(self, requests: DataFrame, exchanges: Callable[[Connection, dict], Iterable[Exchange]], added: str) -> DataFrame:
+    def _send(
+        self, requests: DataFrame, exchanges: Callable[[Connection, dict], Iterable[Exchange]], added: str
+    ) -> DataFrame:
         connect, pause = self._connect, self._pause
 
         def talk(rows: Iterator[dict]) -> Iterator[dict]:

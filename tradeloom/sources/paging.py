@@ -42,7 +42,8 @@ class Exchange(NamedTuple):
     wait_seconds: int
 
     def columns(self) -> dict:
-        return {**self.request._asdict(), **self.reply._asdict(), "attempt": self.attempt, "wait_seconds": self.wait_seconds}
+        own = {"attempt": self.attempt, "wait_seconds": self.wait_seconds}
+        return {**self.request._asdict(), **self.reply._asdict(), **own}
 
 
 class Connection(Protocol):

@@ -59,7 +59,7 @@ class RecordedService:
             .sortWithinPartitions(*order)
         )
         asked = converse(recordings, _replay_polls, StructType.fromDDL(_ASKED))
-        response = ["feed", "response_id"]
+        response = ["response_id", "feed"]
         return without_copies(recorded.drop("from_id", "feed_no"), response).join(asked, response)
 
     def items(self, requests: DataFrame) -> DataFrame:

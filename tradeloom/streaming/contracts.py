@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.feeds.delivery import Delivery
-from tradeloom.feeds.items import item_requests
+from tradeloom.feeds.items import item_requests, listings
 from tradeloom.feeds.records import valid
 from tradeloom.feeds.responses import Responses
 from tradeloom.functions.aggregates import or_zero
@@ -37,7 +37,7 @@ def first_seen_step(responses: Responses, update: Update) -> None:
     """Emit an item request for each item contract not known yet, and remember those that can be stored."""
     spark = responses.spark
     with Scratch(spark) as scratch:
-        records = scratch.keep(Delivery(responses).contracts.select(*ARRIVAL, "character_id", "contract_id", "type", "fault"))
+        records = scratch.keep(listings(Delivery(responses).contracts))
         run_together(
             spark,
             lambda: update.append(FIRST_SIGHTINGS, item_requests(records, update.read(KNOWN_CONTRACTS))),

@@ -30,7 +30,8 @@ def health_by_period(responses: DataFrame, length: str = "10 minutes", every: st
     """
     status = F.col("status")
     return (
-        without_copies(responses.select("feed", "response_id", "received_at", "status", "reset_seconds"), ["feed", "response_id"])
+        responses.select("feed", "response_id", "received_at", "status", "reset_seconds")
+        .transform(without_copies, ["response_id", "feed"])
         .groupBy("feed", F.window("received_at", length, every))
         .agg(
             F.count("*").alias("responses"),

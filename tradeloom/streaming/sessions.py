@@ -59,7 +59,9 @@ def merge_sessions(stored: DataFrame, pieces: DataFrame) -> DataFrame:
 
     A stored session that is absorbed into an earlier one comes back with no trades, which retires it.
     """
-    reach = pieces.groupBy("character_id").agg(F.min("session_start").alias("earliest"), F.max("session_end").alias("latest"))
+    reach = pieces.groupBy("character_id").agg(
+        F.min("session_start").alias("earliest"), F.max("session_end").alias("latest")
+    )
     nearby = (
         stored.join(reach, "character_id")
         .where((F.col("earliest") - F.col("session_end") < _GAP) & (F.col("session_start") - F.col("latest") < _GAP))
@@ -93,7 +95,8 @@ def follow_sessions(transactions: DataFrame, warehouse: Warehouse, interval: str
         update = warehouse.begin()
         if batch_id not in update.base.finished:
             with Scratch(warehouse.spark) as scratch:
-                update.merge(SESSIONS, merge_sessions(current_sessions(warehouse), scratch.keep(session_pieces(trades))))
+                pieces = scratch.keep(session_pieces(trades))
+                update.merge(SESSIONS, merge_sessions(current_sessions(warehouse), pieces))
             update.commit([batch_id])
 
     return start(transactions.select(*_TRADE_COLUMNS).writeStream.foreachBatch(take_in), warehouse, interval)

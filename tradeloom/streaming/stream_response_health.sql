@@ -1,6 +1,7 @@
 WITH {{_delivery}},
 periods AS (
-    SELECT *, time_bucket(INTERVAL 5 MINUTE, received_at) - unnest([INTERVAL 0 MINUTE, INTERVAL 5 MINUTE]) AS period_start
+    SELECT *,
+        time_bucket(INTERVAL 5 MINUTE, received_at) - unnest([INTERVAL 0 MINUTE, INTERVAL 5 MINUTE]) AS period_start
     FROM distinct_responses
 )
 SELECT feed, period_start, count(*) AS responses,
