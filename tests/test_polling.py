@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from tests.builders import contract, frame, item, transaction
 from tests.compare import rows_of
 from tradeloom.monitoring.errors import ERRORS
-from tradeloom.plans.polling import look_up_names, poll_and_sync, poll_live_service, repeat_every
-from tradeloom.schemas import ACCOUNTS, ITEMS, NAME_DIRECTORY, TRANSACTIONS
+from tradeloom.plans.polling import look_up_names, next_polls, poll_and_sync, poll_live_service, repeat_every
+from tradeloom.schemas import ACCOUNTS, ITEMS, NAME_DIRECTORY, SYNCED_TABLES, TRANSACTIONS
 from tradeloom.sources.landing import Landing
 from tradeloom.sources.live import LiveService
 from tradeloom.sources.paging import Reply
@@ -79,9 +79,20 @@ def test_a_failed_name_request_costs_only_its_own_ids(spark):
     assert rows_of(per_request) == [(1, 1000, 1000, "Type 0"), (2, 1000, 0, "Unknown (1000)"), (3, 1, 1, "Type 2000")]
 
 
-def test_a_job_is_repeated_until_it_is_stopped(spark):
+def test_a_new_landing_zone_goes_on_after_the_synced_cycles(spark, dataset, warehouse, tmp_path):
+    warehouse.begin().commit([5], SYNCED_TABLES)
+    polls = next_polls(dataset.responses().accounts, Landing(spark, str(tmp_path / "landing")), warehouse)
+    assert rows_of(polls.select("cycle").distinct()) == [(6,)]
+
+
+def test_a_job_is_repeated_even_after_it_fails(spark):
     runs = threading.Semaphore(0)
-    query = repeat_every(spark, runs.release, "100 milliseconds")
+
+    def failing_job():
+        runs.release()
+        raise ConnectionError
+
+    query = repeat_every(spark, failing_job, "100 milliseconds")
     try:
         assert runs.acquire(timeout=60) and runs.acquire(timeout=60)
     finally:

@@ -9,12 +9,12 @@ from tests.compare import rows_of
 from tradeloom.schemas import CONTRACT_PAGES, TRANSACTION_PAGES, TRANSACTIONS, Table
 from tradeloom.sinks.warehouse import Update
 from tradeloom.sources.landing import Landing
-from tradeloom.streaming.contracts import FIRST_SIGHTINGS, STATUS_ALERTS, first_seen_step, status_alert_step
-from tradeloom.streaming.cycles import follow_cycles, replay
+from tradeloom.streaming.contracts import ALERTS, FIRST_SEEN, FIRST_SIGHTINGS, STATUS_ALERTS
+from tradeloom.streaming.cycles import CycleStream, follow_cycles, replay
 from tradeloom.streaming.health import RESPONSE_HEALTH, follow_health
 from tradeloom.streaming.sessions import current_sessions, follow_sessions
-from tradeloom.streaming.tables import VERSIONED_TRANSACTIONS, any_order_step
-from tradeloom.streaming.turnover import hourly_turnover, turnover_step
+from tradeloom.streaming.tables import ANY_ORDER_SYNC, VERSIONED_TRANSACTIONS
+from tradeloom.streaming.turnover import TURNOVER, hourly_turnover
 
 PAGES = (TRANSACTION_PAGES, CONTRACT_PAGES)
 SEEN = Table("seen", "cycle int")
@@ -29,8 +29,8 @@ def crash_after_commit(monkeypatch):
     """Run a stream that dies after its tables are committed and before its progress is saved."""
     commit = Update.commit
 
-    def commit_and_crash(update, finished=()):
-        commit(update, finished)
+    def commit_and_crash(update, *progress):
+        commit(update, *progress)
         raise OSError("lost power")
 
     def run(start_stream):
@@ -48,7 +48,7 @@ def test_a_cycle_is_taken_in_once_and_only_when_announced(spark, dataset, wareho
     landing.land_tables(responses, PAGES)
 
     def start():
-        return follow_cycles(landing, responses.accounts, warehouse, note_cycles)
+        return follow_cycles(CycleStream(note_cycles, PAGES, [SEEN]), landing, responses.accounts, warehouse)
 
     landing.announce([1])
     crash_after_commit(start)
@@ -62,7 +62,7 @@ def test_the_highest_cycle_wins_in_any_order(spark, dataset, warehouse):
     dataset.poll(1, transactions=[transaction(1, quantity=1), transaction(2, quantity=1)])
     dataset.poll(2, transactions=[transaction(1, quantity=2)])
     dataset.poll(3, transactions=[transaction(1, quantity=1)])
-    replay(spark, dataset.write(), PAGES, warehouse, any_order_step, lambda _: [[1], [3], [2, 1]], any_order=True)
+    replay(spark, dataset.write(), ANY_ORDER_SYNC, warehouse, lambda _: [[1], [3], [2, 1]])
     table = warehouse.read(VERSIONED_TRANSACTIONS).select("transaction_id", "quantity", "last_cycle")
     assert rows_of(table) == [(1, 1, 3), (2, 1, 1)]
 
@@ -75,10 +75,10 @@ def test_contract_events_do_not_depend_on_the_batching(spark, dataset, warehouse
     dataset.poll(2, account=2, contracts=[contract(1)])
 
     def both_steps(responses, update):
-        first_seen_step(responses, update)
-        status_alert_step(responses, update)
+        FIRST_SEEN.step(responses, update)
+        ALERTS.step(responses, update)
 
-    replay(spark, dataset.write(), PAGES, warehouse, both_steps, lambda _: batches)
+    replay(spark, dataset.write(), CycleStream(both_steps, PAGES, ALERTS.writes), warehouse, lambda _: batches)
     sightings = warehouse.read(FIRST_SIGHTINGS).select("cycle", "contract_id", "is_valid")
     assert rows_of(sightings) == [(1, 1, True), (1, 2, False), (2, 2, False)]
     assert rows_of(warehouse.read(STATUS_ALERTS)) == [
@@ -93,7 +93,7 @@ def test_a_correction_leaves_no_trace_in_the_hour_it_left(spark, dataset, wareho
     mistyped = transaction(2, date=early, unit_price=1e20)
     dataset.poll(1, transactions=[transaction(1, date=early), mistyped, transaction(3)])
     dataset.poll(2, transactions=[transaction(2, date=late, is_buy=False), transaction(3, location_id=None)])
-    replay(spark, dataset.write(), PAGES, warehouse, turnover_step)
+    replay(spark, dataset.write(), TURNOVER, warehouse)
     assert rows_of(hourly_turnover(warehouse)) == [
         (datetime(2024, 3, 10, 2), 60, 1, 4, 10.0, 0.0),
         (datetime(2024, 3, 10, 5), 60, 1, 4, 0.0, 10.0),

@@ -28,10 +28,10 @@ def test_an_update_is_invisible_until_committed_and_can_be_redone(spark, warehou
         update.append(NOTES, frame(spark, NOTES.schema, [(state,)]))
         assert rows_of(warehouse.read(STATES)) == [(1, "a")]
         assert rows_of(warehouse.read(NOTES)) == []
-    update.commit([7])
+    update.commit([7], [STATES])
     assert rows_of(warehouse.read(STATES)) == [(1, "b")]
     assert rows_of(warehouse.read(NOTES)) == [("b",)]
-    assert warehouse.latest().finished == [7]
+    assert warehouse.latest().finished_for([STATES]) == [7]
 
 
 def test_only_real_changes_are_written_and_old_commits_stay_readable(warehouse):
@@ -63,6 +63,14 @@ def test_a_table_is_compacted_when_it_has_many_updates(spark, tmp_path):
         merge_rows(warehouse, [(0, f"turn {turn}"), (turn + 1, "new")])
     assert len(warehouse.latest().updates_of(STATES)) == 1
     assert rows_of(warehouse.read(STATES)) == [(0, "turn 2"), (1, "new"), (2, "new"), (3, "new")]
+    assert warehouse.superseded_folders(STATES) == [warehouse.folder(STATES, number) for number in (1, 2, 3)]
+
+
+def test_a_large_table_created_by_a_merge_is_bucketed(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), bucket_from_rows=2)
+    merge_rows(warehouse, [(1, "a"), (2, "b")])
+    assert warehouse.latest().buckets == {"states": 8}
+    assert rows_of(warehouse.read(STATES)) == [(1, "a"), (2, "b")]
 
 
 @pytest.mark.parametrize("bucket_from_rows", [1, 100], ids=["bucketed", "plain"])

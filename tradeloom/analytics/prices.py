@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tradeloom.functions.clock import day_of, month_of
 from tradeloom.functions.nulls import all_set
 from tradeloom.functions.trades import has_price, has_value, trade_value
-from tradeloom.operators.joins import lookup_join
+from tradeloom.operators.joins import broadcast_if_small, lookup_join
 from tradeloom.operators.ordered import lower_median
 from tradeloom.schemas import TRANSACTIONS
 from tradeloom.sources.dataset import read_table
@@ -80,7 +80,7 @@ def outlying_trades(transactions: DataFrame, factor: float = 10, min_trades: int
     medians = lower_median(trades, market, "unit_price", "transaction_id").where(F.col("count") >= min_trades)
     ratio = F.col("unit_price") / F.col("median")
     return (
-        lookup_join(trades, medians, market)
+        lookup_join(trades, broadcast_if_small(medians), market)
         .where((ratio > factor) | (ratio < 1 / factor))
         .select(
             "transaction_id",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.jobs import all_jobs
 from tradeloom.plans.database_sync import sync_database
-from tradeloom.plans.polling import poll_next_cycle, repeat_every, unsynced
+from tradeloom.plans.polling import next_polls, poll, repeat_every, unsynced
 from tradeloom.plans.sync import sync
 from tradeloom.schemas import ACCOUNTS, CONTRACTS, SYNCED_TABLES
 from tradeloom.session import build_session
@@ -22,7 +22,7 @@ from tradeloom.sources.http import Endpoints, HttpConnection
 from tradeloom.sources.landing import Landing
 from tradeloom.sources.live import LiveService
 from tradeloom.streaming.cycles import follow_cycles
-from tradeloom.streaming.tables import sync_step
+from tradeloom.streaming.tables import SYNC
 
 _LOCATIONS = {
     "data": "a dataset: a folder with one <table>.parquet per table",
@@ -60,7 +60,7 @@ def poll_service(options: argparse.Namespace) -> None:
 
     def one_cycle() -> None:
         accounts = _accounts(spark, options.accounts)
-        poll_next_cycle(service, accounts, (database or warehouse).read(CONTRACTS), landing)
+        poll(service, next_polls(accounts, landing, warehouse), (database or warehouse).read(CONTRACTS), landing)
         if database:
             sync_database(unsynced(landing, accounts, warehouse), database, warehouse)
         elif not options.land_only:
@@ -76,7 +76,7 @@ def follow_landing(options: argparse.Namespace) -> None:
     """Sync cycles as a stream, as a poller lands them."""
     spark = build_session()
     landing, warehouse = Landing(spark, options.landing), Warehouse(spark, options.warehouse)
-    follow_cycles(landing, _accounts(spark, options.accounts), warehouse, sync_step, options.every).awaitTermination()
+    follow_cycles(SYNC, landing, _accounts(spark, options.accounts), warehouse, options.every).awaitTermination()
 
 
 def export_tables(options: argparse.Namespace) -> None:
@@ -112,13 +112,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--out", help="where a job that writes tables keeps them")
     run.add_argument("--result", help="write the job's rows here as Parquet instead of showing the first few")
 
-    poll = command("poll", poll_service, "accounts", "landing", "warehouse")
-    poll.add_argument("--service-url", required=True)
-    poll.add_argument("--token-url", required=True)
-    poll.add_argument("--workers", type=int, default=8, help="how many tasks talk to the service at once")
-    poll.add_argument("--requests-per-second", type=float, default=10, help="the limit for all tasks together")
-    poll.add_argument("--every", help="keep polling at this interval, such as '24 hours'")
-    target = poll.add_mutually_exclusive_group()
+    poller = command("poll", poll_service, "accounts", "landing", "warehouse")
+    poller.add_argument("--service-url", required=True)
+    poller.add_argument("--token-url", required=True)
+    poller.add_argument("--workers", type=int, default=8, help="how many tasks talk to the service at once")
+    poller.add_argument("--requests-per-second", type=float, default=10, help="the limit for all tasks together")
+    poller.add_argument("--every", help="keep polling at this interval, such as '24 hours'")
+    target = poller.add_mutually_exclusive_group()
     target.add_argument("--jdbc-url", help="sync into this database; the warehouse then keeps only the reports")
     target.add_argument("--land-only", action="store_true", help="leave the sync to the follow command")
 

@@ -102,7 +102,7 @@ def _page_slots(summaries: DataFrame, *aggregates: Column) -> DataFrame:
 
 def _first_verdict(verdicts: DataFrame) -> DataFrame:
     deciding_page = F.when(F.col("verdict").isNotNull(), F.col("page_no"))
-    return verdicts.groupBy(*POLL).agg(
+    return verdicts.groupBy("account_ord", "cycle").agg(
         F.min_by("verdict", deciding_page).alias("verdict"),
         F.min(deciding_page).cast("int").alias("last_page"),
         F.min_by("status", deciding_page).alias("status"),

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from tradeloom.functions.clock import day_of
 from tradeloom.functions.nulls import all_set
 from tradeloom.functions.trades import has_price
-from tradeloom.operators.joins import lookup_join
+from tradeloom.operators.joins import broadcast_if_small, lookup_join
 from tradeloom.operators.ordered import lower_median
 from tradeloom.schemas import TRANSACTIONS
 from tradeloom.sources.dataset import read_table
-from tradeloom.workspace import checkpoint
 
 HORIZON_DAYS = 7
 MIN_HISTORY = 30
@@ -39,7 +38,7 @@ def price_forecasts(transactions: DataFrame, start_day: str = "2024-03-13") -> D
         .withColumn("is_history", F.col("day") < 0)
     )
     is_history = F.col("is_history")
-    medians = checkpoint(
+    medians = broadcast_if_small(
         lower_median(trades, ["type_id", "is_history"], "unit_price", "transaction_id")
         .groupBy("type_id")
         .agg(

@@ -6,6 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.workspace import checkpoint
+
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, in which one key may be very frequent, to a lookup that holds each key once.
@@ -23,6 +27,16 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     )
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Compute a lookup of a few fixed-width columns, count it, and mark it for broadcast if it is small.
+
+    Adaptive execution learns an aggregate's size only after it has begun to shuffle the other side
+    of the join. When that side is a whole table, knowing beforehand is worth a checkpoint.
+    """
+    computed = checkpoint(lookup)
+    return F.broadcast(computed) if computed.count() <= MAX_BROADCAST_ROWS else computed
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -1,2 +1,3 @@
--- Polling a recording again delivers exactly what the recording delivers.
-{{load_counts}}
+-- Polling a recording again delivers what it delivers. A poll with no recorded first page lands nothing.
+FROM ({{load_counts}})
+SEMI JOIN (FROM transaction_pages WHERE page_no = 1) USING (cycle, account_ord)

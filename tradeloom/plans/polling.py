@@ -17,7 +17,7 @@ from tradeloom.functions.values import usable_id
 from tradeloom.monitoring.loads import LOAD_COUNTS
 from tradeloom.operators.joins import stack
 from tradeloom.operators.merge import reduce_per_key
-from tradeloom.plans.sync import seeded_warehouse, sync, unfinished
+from tradeloom.plans.sync import seeded_warehouse, sync
 from tradeloom.schemas import (
     CONTRACTS,
     ITEM_RESPONSES,
@@ -65,21 +65,27 @@ def poll(service: Service, polls: DataFrame, known_contracts: DataFrame, landing
     return cycles
 
 
-def poll_next_cycle(service: Service, accounts: DataFrame, known_contracts: DataFrame, landing: Landing) -> list[int]:
-    """Poll every account once, as the cycle after the last announced one. An unfinished cycle is redone."""
-    cycle = max(landing.announced(), default=0) + 1
-    return poll(service, accounts.withColumn("cycle", F.lit(cycle)), known_contracts, landing)
+def next_polls(accounts: DataFrame, landing: Landing, warehouse: Warehouse | None = None) -> DataFrame:
+    """A poll for every account, in the cycle after all that have landed or been synced.
+
+    A cycle that was never announced is thereby redone.
+    """
+    synced = warehouse.latest().finished_for(SYNCED_TABLES) if warehouse else []
+    return accounts.withColumn("cycle", F.lit(max([*landing.announced(), *synced], default=0) + 1))
 
 
 def repeat_every(spark: SparkSession, job: Callable[[], object], interval: str = "24 hours") -> StreamingQuery:
-    """Run a job now and then once per interval, until the returned query is stopped."""
+    """Run a job now and then once per interval, until the returned query is stopped. A failed run is logged."""
+
+    def run(tick: DataFrame, batch_id: int) -> None:
+        try:
+            job()
+        except Exception:
+            log.exception("Run %d failed; the next one is due within %s.", batch_id, interval)
+
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return (
-        ticks.writeStream.foreachBatch(lambda tick, batch_id: job())
-        .option("checkpointLocation", new_folder(spark, "ticks"))
-        .trigger(processingTime=interval)
-        .start()
-    )
+    writer = ticks.writeStream.foreachBatch(run).option("checkpointLocation", new_folder(spark, "ticks"))
+    return writer.trigger(processingTime=interval).start()
 
 
 def poll_live_service(
@@ -92,7 +98,7 @@ def poll_live_service(
     """
     landing = Landing(spark, out_dir or new_folder(spark, "landing"))
     dataset = read_responses(spark, data_dir)
-    cycles = _poll_dataset(dataset, service, read_table(spark, data_dir, CONTRACTS), landing)
+    cycles = poll(*_service_and_polls(service, dataset, landing), read_table(spark, data_dir, CONTRACTS), landing)
     return (
         landing.read(dataset.accounts, cycles)
         .stacked()
@@ -114,14 +120,14 @@ def poll_and_sync(
     warehouse = seeded_warehouse(spark, data_dir, out_dir, SYNCED_TABLES)
     landing = Landing(spark, f"{warehouse.root}/landing")
     dataset = read_responses(spark, data_dir)
-    _poll_dataset(dataset, service, warehouse.read(CONTRACTS), landing)
+    poll(*_service_and_polls(service, dataset, landing, warehouse), warehouse.read(CONTRACTS), landing)
     sync(unsynced(landing, dataset.accounts, warehouse), warehouse, at_once=True)
     return warehouse.read(LOAD_COUNTS)
 
 
 def unsynced(landing: Landing, accounts: DataFrame, warehouse: Warehouse) -> Responses:
     """The landed cycles that a warehouse has not finished, including any that an earlier run left behind."""
-    return landing.read(accounts, unfinished(landing.announced(), warehouse.latest()))
+    return landing.read(accounts, warehouse.latest().unfinished(landing.announced(), SYNCED_TABLES))
 
 
 def poll_recorded_service(
@@ -155,10 +161,10 @@ def _type_ids(responses: DataFrame) -> DataFrame:
     return responses.select(*POLL, F.explode(ids).alias("type_id"))
 
 
-def _poll_dataset(
-    dataset: Responses, service: Service | None, known_contracts: DataFrame, landing: Landing
-) -> list[int]:
+def _service_and_polls(
+    service: Service | None, dataset: Responses, landing: Landing, warehouse: Warehouse | None = None
+) -> tuple[Service, DataFrame]:
     if service is not None:
-        return poll_next_cycle(service, dataset.accounts, known_contracts, landing)
+        return service, next_polls(dataset.accounts, landing, warehouse)
     log.warning("No live service given: the recorded responses stand in for it.")
-    return poll(RecordedService(dataset), dataset.polls(), known_contracts, landing)
+    return RecordedService(dataset), dataset.polls()

@@ -12,7 +12,7 @@ and are replaced when the update is run again. A warehouse has one writer at a t
 """
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
@@ -31,13 +31,12 @@ from tradeloom.sinks.folders import no_rows
 class Commit:
     """The state of a warehouse after update ``number``.
 
-    ``finished`` lists the cycles, or stream batches, taken in so far. Per table there are the
-    ``updates`` to read, of which a keyed table's first is a full copy, the ``buckets`` of that copy
-    if it has any, and the ``columns``.
+    Per table it has the cycles, or stream batches, that are ``finished``; the ``updates`` to read,
+    of which a keyed table's first is a full copy; that copy's ``buckets``, if any; and the ``columns``.
     """
 
     number: int = 0
-    finished: list[int] = field(default_factory=list)
+    finished: dict[str, list[int]] = field(default_factory=dict)
     updates: dict[str, list[int]] = field(default_factory=dict)
     buckets: dict[str, int] = field(default_factory=dict)
     columns: dict[str, list[str]] = field(default_factory=dict)
@@ -45,6 +44,21 @@ class Commit:
     def updates_of(self, table: Table) -> list[int]:
         return self.updates.get(table.name, [])
 
+    def finished_for(self, tables: Collection[Table]) -> list[int]:
+        """The cycles that tables which are written together have taken in."""
+        first, *others = (self.finished.get(table.name, []) for table in tables)
+        if any(other != first for other in others):
+            raise ValueError(f"{', '.join(table.name for table in tables)} have not taken in the same cycles")
+        return first
+
+    def unfinished(self, cycles: Iterable[int], tables: Collection[Table]) -> list[int]:
+        """Those of the cycles that the tables still lack. One older than a finished cycle would undo newer data."""
+        finished = self.finished_for(tables)
+        pending = sorted(set(cycles) - set(finished))
+        if pending and finished and pending[0] < finished[-1]:
+            raise ValueError(f"cycle {pending[0]} came after cycle {finished[-1]} was merged")
+        return pending
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, compact_at: int = 16, bucket_from_rows: int = 1_000_000):
@@ -138,6 +152,19 @@ class Warehouse:
         """Write a new full copy of a keyed table, which spares readers from combining its changes."""
         self.publish(table, self.read(table))
 
+    def needs_compacting(self, table: Table, commit: Commit) -> bool:
+        """Whether a table has too many updates, or was just created by a merge and is worth bucketing."""
+        updates = commit.updates_of(table)
+        if len(updates) == 1 and table.name not in commit.buckets:
+            return self.read(table, commit).count() >= self.bucket_from_rows
+        return len(updates) >= self.compact_at
+
+    def superseded_folders(self, table: Table) -> list[str]:
+        """The folders that only older commits read. When to give those up is the operator's decision."""
+        oldest_in_use = min(self.latest().updates_of(table), default=0)
+        folders = (self.folder(table, number) for number in range(1, oldest_in_use))
+        return [folder for folder in folders if files.exists(self.spark, folder)]
+
 
 class Update:
     """Writes, at most one per table, that become visible together when they are committed."""
@@ -192,13 +219,14 @@ class Update:
             raise ValueError(f"{table.name} has columns that this job does not know: {sorted(dropped)}")
         self._next.columns[table.name] = list(table.columns)
 
-    def commit(self, finished: Iterable[int] = ()) -> Commit:
-        """Publish the writes, and record the cycles or batches that they complete."""
+    def commit(self, finished: Collection[int] = (), tables: Collection[Table] = ()) -> Commit:
+        """Publish the writes, and record the cycles or batches that are now finished for some tables."""
         warehouse, commit = self._warehouse, self._next
-        commit.finished = sorted({*commit.finished, *finished})
+        for table in tables:
+            commit.finished[table.name] = sorted({*commit.finished.get(table.name, ()), *finished})
         files.publish_text(self.spark, warehouse.commit_path(commit.number), json.dumps(asdict(commit)))
         for table in self._merged:
-            if len(commit.updates_of(table)) >= warehouse.compact_at:
+            if warehouse.needs_compacting(table, commit):
                 warehouse.compact(table)
         return commit
 

@@ -15,7 +15,7 @@ from tradeloom.schemas import ARRIVAL, CONTRACT_PAGES, CONTRACTS, TRANSACTION_PA
 from tradeloom.session import run_together
 from tradeloom.sinks.warehouse import Update, Warehouse
 from tradeloom.sources.dataset import read_table
-from tradeloom.streaming.cycles import replay
+from tradeloom.streaming.cycles import CycleStream, replay
 from tradeloom.workspace import Scratch, new_folder
 
 KNOWN_CONTRACTS = Table("known_contracts", "contract_id bigint", key=("contract_id",))
@@ -45,11 +45,14 @@ def first_seen_step(responses: Responses, update: Update) -> None:
         )
 
 
+FIRST_SEEN = CycleStream(first_seen_step, reads=_PAGE_TABLES, writes=(FIRST_SIGHTINGS, KNOWN_CONTRACTS))
+
+
 def stream_first_seen_contracts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream a dataset's cycles, across a restart, and return the item requests emitted."""
     warehouse = Warehouse(spark, out_dir or new_folder(spark, "first-seen"))
     warehouse.seed({KNOWN_CONTRACTS: read_table(spark, data_dir, CONTRACTS)})
-    replay(spark, data_dir, _PAGE_TABLES, warehouse, first_seen_step)
+    replay(spark, data_dir, FIRST_SEEN, warehouse)
     return warehouse.read(FIRST_SIGHTINGS)
 
 
@@ -72,9 +75,12 @@ def status_alert_step(responses: Responses, update: Update) -> None:
         run_together(spark, lambda: update.append(STATUS_ALERTS, alerts), lambda: update.merge(LAST_STATUSES, latest))
 
 
+ALERTS = CycleStream(status_alert_step, reads=_PAGE_TABLES, writes=(STATUS_ALERTS, LAST_STATUSES))
+
+
 def stream_status_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream a dataset's cycles, across a restart, and return the status alerts raised."""
     warehouse = Warehouse(spark, out_dir or new_folder(spark, "status-alerts"))
     warehouse.seed({LAST_STATUSES: read_table(spark, data_dir, CONTRACTS).withColumn("alerts", F.lit(0))})
-    replay(spark, data_dir, _PAGE_TABLES, warehouse, status_alert_step)
+    replay(spark, data_dir, ALERTS, warehouse)
     return warehouse.read(STATUS_ALERTS)

@@ -5,20 +5,30 @@ and grows with the history, so it belongs in files that a batch joins with, not
 A commit names the cycles it finishes, which makes a batch that is delivered twice harmless.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tradeloom.feeds.responses import Responses
-from tradeloom.plans.sync import unfinished
 from tradeloom.schemas import Table
 from tradeloom.sinks.warehouse import Update, Warehouse
 from tradeloom.sources.dataset import read_responses
 from tradeloom.sources.landing import Landing
 
-Step = Callable[[Responses, Update], None]
-"""Writes what a batch of whole cycles changes. The stream commits it."""
+
+@dataclass(frozen=True)
+class CycleStream:
+    """A ``step`` that writes what a batch of whole cycles changes, with the tables it reads and writes.
+
+    Cycles must ascend and are taken in once, unless the step can cope with ``any_order`` and repeats.
+    """
+
+    step: Callable[[Responses, Update], None]
+    reads: Collection[Table]
+    writes: Collection[Table]
+    any_order: bool = False
 
 
 def start(writer: DataStreamWriter, warehouse: Warehouse, interval: str | None) -> StreamingQuery:
@@ -31,25 +41,17 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, interval: str | None)
 
 
 def follow_cycles(
-    landing: Landing,
-    accounts: DataFrame,
-    warehouse: Warehouse,
-    step: Step,
-    interval: str | None = None,
-    any_order: bool = False,
+    stream: CycleStream, landing: Landing, accounts: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Apply a step to each batch of newly announced cycles.
-
-    Cycles must ascend and are taken in once, unless the step can cope with ``any_order`` and repeats.
-    """
+    """Apply a stream's step to each batch of newly announced cycles, and commit it."""
 
     def take_in(announcements: DataFrame, batch_id: int) -> None:
         update = warehouse.begin()
-        cycles = [row.cycle for row in announcements.collect()]
-        cycles = cycles if any_order else unfinished(cycles, update.base)
+        announced = [row.cycle for row in announcements.collect()]
+        cycles = announced if stream.any_order else update.base.unfinished(announced, stream.writes)
         if cycles and not accounts.isEmpty():
-            step(landing.read(accounts, cycles), update)
-            update.commit(cycles)
+            stream.step(landing.read(accounts, cycles), update)
+            update.commit(cycles, stream.writes)
 
     return start(landing.announcement_stream().writeStream.foreachBatch(take_in), warehouse, interval)
 
@@ -61,20 +63,18 @@ def lowest_then_rest(cycles: Sequence[int]) -> list[Sequence[int]]:
 def replay(
     spark: SparkSession,
     data_dir: str,
-    tables: Iterable[Table],
+    stream: CycleStream,
     warehouse: Warehouse,
-    step: Step,
     schedule: Callable[[Sequence[int]], Iterable[Sequence[int]]] = lowest_then_rest,
-    any_order: bool = False,
 ) -> None:
-    """Land some of a dataset's response tables and stream them through a step.
+    """Land a dataset's responses, unchanged, and run a stream over them.
 
     ``schedule`` groups the cycles as they are announced. The stream is stopped after each group and
     started again, so it has only its saved progress and tables to go on.
     """
     responses = read_responses(spark, data_dir)
     landing = Landing(spark, f"{warehouse.root}/landing")
-    landing.land_tables(responses, tables)
+    landing.land_tables(responses, stream.reads)
     for cycles in filter(None, schedule(responses.cycles())):
         landing.announce(cycles)
-        follow_cycles(landing, responses.accounts, warehouse, step, any_order=any_order).awaitTermination()
+        follow_cycles(stream, landing, responses.accounts, warehouse).awaitTermination()

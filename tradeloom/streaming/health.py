@@ -21,6 +21,9 @@ RESPONSE_HEALTH = Table(
     key=("feed", "period_start"),
 ).updating_all()
 
+# A stream drops copies only after its shuffle. A salted first pass keeps a flood of them off one task.
+_SALTS = 64
+
 
 def health_by_period(responses: DataFrame, length: str = "10 minutes", every: str = "5 minutes") -> DataFrame:
     """Count each feed's responses by kind over sliding periods, in a table or a stream.
@@ -31,6 +34,8 @@ def health_by_period(responses: DataFrame, length: str = "10 minutes", every: st
     status = F.col("status")
     return (
         responses.select("feed", "response_id", "received_at", "status", "reset_seconds")
+        .withColumn("salt", F.spark_partition_id() % _SALTS)
+        .transform(without_copies, ["response_id", "feed", "salt"])
         .transform(without_copies, ["response_id", "feed"])
         .groupBy("feed", F.window("received_at", length, every))
         .agg(

@@ -93,11 +93,11 @@ def follow_sessions(transactions: DataFrame, warehouse: Warehouse, interval: str
 
     def take_in(trades: DataFrame, batch_id: int) -> None:
         update = warehouse.begin()
-        if batch_id not in update.base.finished:
+        if batch_id not in update.base.finished_for([SESSIONS]):
             with Scratch(warehouse.spark) as scratch:
                 pieces = scratch.keep(session_pieces(trades))
                 update.merge(SESSIONS, merge_sessions(current_sessions(warehouse), pieces))
-            update.commit([batch_id])
+            update.commit([batch_id], [SESSIONS])
 
     return start(transactions.select(*_TRADE_COLUMNS).writeStream.foreachBatch(take_in), warehouse, interval)
 

@@ -20,7 +20,7 @@ from tradeloom.schemas import (
     Table,
 )
 from tradeloom.sinks.warehouse import Update
-from tradeloom.streaming.cycles import replay
+from tradeloom.streaming.cycles import CycleStream, replay
 from tradeloom.workspace import Scratch
 
 # Remembering which cycle a row came from is what lets an older cycle arrive later without harm.
@@ -36,10 +36,13 @@ def sync_step(responses: Responses, update: Update) -> None:
         write(update, batch_writes(batch, update))
 
 
+SYNC = CycleStream(sync_step, reads=tuple(RESPONSE_TABLES.values()), writes=SYNCED_TABLES)
+
+
 def stream_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream a dataset's cycles into the three tables, across a restart. Returns contracts with their item counts."""
     warehouse = seeded_warehouse(spark, data_dir, out_dir, SYNCED_TABLES)
-    replay(spark, data_dir, RESPONSE_TABLES.values(), warehouse, sync_step)
+    replay(spark, data_dir, SYNC, warehouse)
     item_counts = warehouse.read(ITEMS).groupBy("contract_id").agg(F.count("*").alias("item_rows"))
     return warehouse.read(CONTRACTS).join(item_counts, "contract_id", "left").fillna({"item_rows": 0})
 
@@ -50,6 +53,11 @@ def any_order_step(responses: Responses, update: Update) -> None:
     update.merge(VERSIONED_TRANSACTIONS, rows.withColumnRenamed("cycle", "last_cycle"))
 
 
+ANY_ORDER_SYNC = CycleStream(
+    any_order_step, reads=(TRANSACTION_PAGES, NAME_RESPONSES), writes=(VERSIONED_TRANSACTIONS,), any_order=True
+)
+
+
 def stream_replay_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream a dataset's cycles newest first, then the oldest again, and return the transaction table."""
 
@@ -57,6 +65,5 @@ def stream_replay_transactions(spark: SparkSession, data_dir: str, out_dir: str
         return [cycles[-1:], cycles[-2::-1], cycles[:1]]
 
     warehouse = seeded_warehouse(spark, data_dir, out_dir, [TRANSACTIONS])
-    inputs = [TRANSACTION_PAGES, NAME_RESPONSES]
-    replay(spark, data_dir, inputs, warehouse, any_order_step, backwards_with_repeat, any_order=True)
+    replay(spark, data_dir, ANY_ORDER_SYNC, warehouse, backwards_with_repeat)
     return warehouse.read(VERSIONED_TRANSACTIONS)

@@ -10,11 +10,11 @@ from tradeloom.functions.aggregates import total
 from tradeloom.functions.clock import hour_of
 from tradeloom.functions.nulls import all_set
 from tradeloom.functions.trades import has_value, trade_value
-from tradeloom.operators.joins import lookup_join, stack
+from tradeloom.operators.joins import broadcast_if_small, lookup_join, stack
 from tradeloom.operators.merge import changes, keep_last
 from tradeloom.schemas import ARRIVAL, TRANSACTION_PAGES, Table
 from tradeloom.sinks.warehouse import Update, Warehouse
-from tradeloom.streaming.cycles import replay
+from tradeloom.streaming.cycles import CycleStream, replay
 from tradeloom.workspace import Scratch, new_folder
 
 LATEST_TRADES = Table(
@@ -44,7 +44,8 @@ def turnover_step(responses: Responses, update: Update) -> None:
         changed = scratch.keep(changes(update.layers(LATEST_TRADES), latest, LATEST_TRADES))
         update.write_changes(LATEST_TRADES, changed)
 
-        touched = stack([changed, changed.select("before.*")]).select(*cell).where(all_set(*cell)).distinct()
+        entered_or_left = stack([changed, changed.select("before.*")]).select(*cell)
+        touched = broadcast_if_small(entered_or_left.where(all_set(*cell)).distinct())
         trades = lookup_join(update.read_own(LATEST_TRADES).where(has_value() & all_set("is_buy_order")), touched, cell)
         totals = (
             stack([trades, touched])
@@ -59,6 +60,9 @@ def turnover_step(responses: Responses, update: Update) -> None:
         update.merge(HOURLY_TOTALS, totals)
 
 
+TURNOVER = CycleStream(turnover_step, reads=(TRANSACTION_PAGES,), writes=(LATEST_TRADES, HOURLY_TOTALS))
+
+
 def hourly_turnover(warehouse: Warehouse) -> DataFrame:
     """The current totals, without the hours that corrections have emptied."""
     return warehouse.read(HOURLY_TOTALS).where(F.col("trades") > 0)
@@ -67,5 +71,5 @@ def hourly_turnover(warehouse: Warehouse) -> DataFrame:
 def stream_hourly_turnover(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream a dataset's cycles, across a restart, and return the totals per hour and location."""
     warehouse = Warehouse(spark, out_dir or new_folder(spark, "hourly-turnover"))
-    replay(spark, data_dir, [TRANSACTION_PAGES], warehouse, turnover_step)
+    replay(spark, data_dir, TURNOVER, warehouse)
     return hourly_turnover(warehouse)
