@@ -52,7 +52,7 @@ def frequent_bundles(items: DataFrame, max_types: int = 4, min_baskets: int = 5,
 
 
 def frequent_item_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sets of two to four item types that a dataset's contracts often offer together."""
+    """The usual packages, of up to four item types, in a dataset's contracts."""
     return frequent_bundles(read_table(spark, data_dir, ITEMS))
 
 

@@ -28,7 +28,7 @@ def partner_groups(contracts: DataFrame) -> DataFrame:
 
 
 def trading_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the groups of characters that a dataset's accepted contracts connect."""
+    """The separate trading circles in a dataset. A small closed one may be a single player's characters."""
     return partner_groups(read_table(spark, data_dir, CONTRACTS))
 
 
@@ -43,7 +43,7 @@ def influence(contracts: DataFrame, iterations: int = 20, damping: float = 0.85)
 
 
 def issuer_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank a dataset's issuers by the business they draw from characters who draw business themselves."""
+    """How central each character of a dataset is as a seller, counting well-connected customers for more."""
     return influence(read_table(spark, data_dir, CONTRACTS))
 
 
@@ -57,5 +57,5 @@ def routes_from_hub(contracts: DataFrame) -> DataFrame:
 
 
 def cheapest_courier_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the cheapest proven courier routes from a dataset's main hub."""
+    """What shipping from a dataset's busiest location to any other would cost, at rewards that were accepted."""
     return routes_from_hub(read_table(spark, data_dir, CONTRACTS))

@@ -69,7 +69,7 @@ def price_spreads(transactions: DataFrame) -> DataFrame:
 
 
 def location_price_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where each item type in a dataset was cheapest to buy and where it sold best."""
+    """Price gaps between a dataset's locations, which show what would have paid to haul."""
     return price_spreads(read_table(spark, data_dir, TRANSACTIONS))
 
 
@@ -95,5 +95,5 @@ def outlying_trades(transactions: DataFrame, factor: float = 10, min_trades: int
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag a dataset's trades that are priced far from the usual, such as typing mistakes."""
+    """Trades in a dataset that are over ten times off the going price, and would distort any average."""
     return outlying_trades(read_table(spark, data_dir, TRANSACTIONS))

@@ -70,7 +70,7 @@ def price_bands(transactions: DataFrame) -> DataFrame:
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the usual price band of every item type in a dataset."""
+    """The range in which nine in ten of a dataset's trades of each type were priced."""
     return price_bands(read_table(spark, data_dir, TRANSACTIONS))
 
 

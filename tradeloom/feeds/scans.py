@@ -26,11 +26,11 @@ def is_complete() -> Column:
     return F.col("verdict") == COMPLETE
 
 
-def with_transaction_ids(pages: DataFrame) -> DataFrame:
-    """Replace a transaction page's body by its usable ``ids``, their ``min_id`` and its ``records`` count."""
-    ids = F.transform(key_texts("transaction_id"), usable_id)
-    summary = {"records": F.array_size("ids"), "min_id": F.array_min("ids")}
-    return pages.withColumn("ids", ids).drop("body").withColumns(summary)
+def summarise_transaction_pages(pages: DataFrame) -> DataFrame:
+    """Replace a page's body by its ``records`` count, its usable ``ids`` and, if it is full, its ``next_from_id``."""
+    ids, records = F.transform("id_texts", usable_id), F.array_size("id_texts")
+    summary = {"records": records, "ids": ids, "next_from_id": F.when(records >= FULL_PAGE_RECORDS, F.array_min(ids))}
+    return pages.withColumn("id_texts", key_texts("transaction_id")).withColumns(summary).drop("body", "id_texts")
 
 
 def cursor_verdict(cursor: Column) -> Column:
@@ -38,15 +38,15 @@ def cursor_verdict(cursor: Column) -> Column:
     return (
         F.when(F.col("records").isNull(), FAILED)
         .when(F.col("records") < FULL_PAGE_RECORDS, COMPLETE)
-        .when(F.col("min_id").isNull() | (F.col("min_id") >= cursor), STALLED)
+        .when(F.col("next_from_id").isNull() | (F.col("next_from_id") >= cursor), STALLED)
     )
 
 
 def transaction_verdicts(pages: DataFrame) -> DataFrame:
     """Every transaction page that a scan could ask for, with its ``records`` count and ``verdict``."""
-    previous_min_id = F.min_by("min_id", _answer_rank(pages_back=1)).alias("previous_min_id")
-    slots = _page_slots(with_transaction_ids(pages), _of_answer("min_id"), previous_min_id)
-    return slots.withColumn("verdict", cursor_verdict(F.when(F.col("page_no") > 1, F.col("previous_min_id"))))
+    cursor = F.min_by("next_from_id", _answer_rank(pages_back=1)).alias("cursor")
+    slots = _page_slots(summarise_transaction_pages(pages), _of_answer("next_from_id"), cursor)
+    return slots.withColumn("verdict", cursor_verdict(F.when(F.col("page_no") > 1, F.col("cursor"))))
 
 
 def contract_verdicts(pages: DataFrame) -> DataFrame:

@@ -55,6 +55,7 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
         F.count_if(~accepted).alias("unaccepted"),
         F.sum((F.col("probability") - accepted.cast("int")) ** 2).alias("squared_error"),
     )
+    # The window is over the bins, whose number is fixed.
     outranked = F.sum(unaccepted).over(Window.orderBy("bin")) - unaccepted / 2
     pairs = F.sum(accepted).cast("double") * F.sum(unaccepted)
     return bins.withColumn("outranked", outranked).agg(

@@ -39,7 +39,7 @@ def shared_records(responses: Responses, stored_contracts: DataFrame) -> DataFra
 
 
 def cross_account_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find a dataset's transactions and contracts that several characters list."""
+    """Shared records in a dataset, which per-character totals leave out for all but one character."""
     return shared_records(read_responses(spark, data_dir), read_table(spark, data_dir, CONTRACTS))
 
 

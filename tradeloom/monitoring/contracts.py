@@ -22,7 +22,7 @@ TERMS = tuple(name for name in CONTRACTS.frozen if name != "character_id")
 
 
 def contract_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each cycle's contracts into known and new, and name the account that fetches a new one's items."""
+    """Preview the item requests of a sync: per cycle, whether each listed contract is known, and who would ask."""
     records = Delivery(read_responses(spark, data_dir)).contracts
     fetcher = F.when(~F.col("known"), F.col("offer.account_ord")).alias("fetch_account_ord")
     sightings = contract_sightings(records, read_table(spark, data_dir, CONTRACTS))
@@ -99,7 +99,7 @@ def ignored_changes(records: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def ignored_contract_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where a dataset's contract records differ from the frozen terms."""
+    """Audit a dataset for changes of terms, which the contracts table never takes over."""
     records = Delivery(read_responses(spark, data_dir)).contracts
     return ignored_changes(records, read_table(spark, data_dir, CONTRACTS))
 
@@ -122,5 +122,5 @@ def vanished_contracts(responses: Responses, stored: DataFrame) -> DataFrame:
 
 
 def vanished_open_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List a dataset's open contracts that the service stopped listing."""
+    """Contracts of a dataset whose open status can no longer be trusted, since no poll returns them."""
     return vanished_contracts(read_responses(spark, data_dir), read_table(spark, data_dir, CONTRACTS))

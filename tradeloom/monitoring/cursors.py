@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.feeds.responses import answers
-from tradeloom.feeds.scans import COMPLETE, FAILED, cursor_verdict, with_transaction_ids
+from tradeloom.feeds.scans import COMPLETE, FAILED, cursor_verdict, summarise_transaction_pages
 from tradeloom.functions.aggregates import or_zero
 from tradeloom.operators.graphs import follow_chains
-from tradeloom.schemas import FULL_PAGE_RECORDS, POLL, TRANSACTION_PAGES
+from tradeloom.schemas import POLL, TRANSACTION_PAGES
 from tradeloom.sources.dataset import read_table
 from tradeloom.workspace import Scratch, checkpoint
 
@@ -18,7 +18,8 @@ _UNANSWERED = {"outcome": FAILED, "requests": 1, "records": 0, "distinct_ids": 0
 def cursor_summary(pages: DataFrame) -> DataFrame:
     """Each good page's id range, the cursor it leads to, and how many records repeat the page before."""
     overlap = F.array_size(F.filter("ids", lambda transaction_id: transaction_id >= F.col("from_id")))
-    summaries = with_transaction_ids(pages).withColumns({"max_id": F.array_max("ids"), "overlap": overlap}).drop("ids")
+    ranges = {"min_id": F.array_min("ids"), "max_id": F.array_max("ids"), "overlap": overlap}
+    summaries = summarise_transaction_pages(pages).withColumns(ranges).drop("ids")
     return (
         answers(summaries, "page_no")
         .dropna(subset="records")
@@ -29,14 +30,14 @@ def cursor_summary(pages: DataFrame) -> DataFrame:
             F.col("records").cast("bigint"),
             "min_id",
             "max_id",
-            F.when(F.col("records") >= FULL_PAGE_RECORDS, F.col("min_id")).alias("next_from_id"),
+            "next_from_id",
             F.col("overlap").cast("bigint"),
         )
     )
 
 
 def page_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the cursors of a dataset's transaction pages."""
+    """Summarise a dataset's transaction pages, to debug paging and see whether the cursor is inclusive."""
     return cursor_summary(read_table(spark, data_dir, TRANSACTION_PAGES))
 
 
@@ -46,7 +47,7 @@ def cursor_walks(pages: DataFrame) -> DataFrame:
     A full page links to the answer for its smallest id. The links are followed in doubling
     strides, so a walk of a million pages takes twenty passes.
     """
-    summaries = with_transaction_ids(pages.select(*POLL, "from_id", "response_id", "status", "body"))
+    summaries = summarise_transaction_pages(pages.select(*POLL, "from_id", "response_id", "status", "body"))
     with Scratch(pages.sparkSession) as scratch:
         steps = scratch.keep(answers(summaries, "from_id").withColumn("verdict", cursor_verdict(F.col("from_id"))))
         walks = checkpoint(_walk(steps))
@@ -54,7 +55,7 @@ def cursor_walks(pages: DataFrame) -> DataFrame:
 
 
 def walk_transaction_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Walk a dataset's transaction histories by cursor, to find chains that break or stall."""
+    """Check by cursors alone, as a second opinion on the page numbers, that a dataset's histories are whole."""
     return cursor_walks(read_table(spark, data_dir, TRANSACTION_PAGES))
 
 
@@ -62,7 +63,7 @@ def _walk(steps: DataFrame) -> DataFrame:
     reads_on = F.col("verdict").isNull()
     links = (
         steps.where(reads_on)
-        .select(*POLL, F.col("min_id").alias("from_id"), F.col("response_id").alias("node"))
+        .select(*POLL, F.col("next_from_id").alias("from_id"), F.col("response_id").alias("node"))
         .join(steps.select(*POLL, "from_id", F.col("response_id").alias("next")), [*POLL, "from_id"])
         .select("node", "next")
     )
@@ -73,7 +74,7 @@ def _walk(steps: DataFrame) -> DataFrame:
     walks = walked.groupBy(*POLL).agg(
         F.coalesce(F.max("verdict"), F.lit(FAILED)).alias("outcome"),
         (F.count_if(reads_on) + 1).cast("int").alias("requests"),
-        F.min(F.when(reads_on, F.col("min_id"))).alias("last_from_id"),
+        F.min(F.when(reads_on, F.col("next_from_id"))).alias("last_from_id"),
         F.sum("records").alias("records"),
     )
     ids = walked.select(*POLL, F.explode("ids").alias("id"))

@@ -49,7 +49,7 @@ def outcomes(responses: Responses) -> DataFrame:
 
 
 def poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report for each of a dataset's accounts and cycles whether its feeds were read completely."""
+    """The accounts-by-cycles grid of a dataset, to see whose data is missing and at which page it was lost."""
     return outcomes(read_responses(spark, data_dir))
 
 
@@ -74,7 +74,7 @@ def failure_streaks(responses: Responses) -> DataFrame:
 
 
 def account_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find a dataset's accounts whose sync keeps failing, such as those with a revoked sign-in."""
+    """Runs of failed cycles in a dataset. A long one that is still going calls for a new sign-in."""
     return failure_streaks(read_responses(spark, data_dir))
 
 

@@ -70,7 +70,7 @@ def unreadable_dates(pages: DataFrame, schema: RecordSchema) -> DataFrame:
 
 
 def unparsed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the dates in a dataset's delivered records that are silently stored as null."""
+    """The original text behind each date that a sync of a dataset would turn into null."""
     delivery = Delivery(read_responses(spark, data_dir), keep_scans=checkpoint)
     return unreadable_dates(delivery.transaction_pages, TRANSACTION_RECORD).unionByName(
         unreadable_dates(delivery.contract_pages, CONTRACT_RECORD)

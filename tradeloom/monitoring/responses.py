@@ -38,7 +38,7 @@ def response_actions(responses: Responses) -> DataFrame:
 
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route each of a dataset's responses to data, empty, retry, skip or failure."""
+    """Label each response in a dataset with the action it calls for, to audit the service and the poller."""
     return response_actions(read_responses(spark, data_dir))
 
 
@@ -77,5 +77,5 @@ def field_profile(responses: Responses) -> DataFrame:
 
 
 def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the keys of a dataset's feeds, to catch schema drift."""
+    """Count how a dataset's records use each key, to notice when the service adds, drops or renames one."""
     return field_profile(read_responses(spark, data_dir))

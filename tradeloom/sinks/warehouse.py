@@ -78,6 +78,13 @@ class Warehouse:
         while files.exists(self.spark, self.commit_path(number + 1)):
             number += 1
         self._commits_seen = number
+        return self._commit(number)
+
+    def history(self) -> list[Commit]:
+        """Every state the warehouse has been in, from empty to the latest."""
+        return [self._commit(number) for number in range(self.latest().number + 1)]
+
+    def _commit(self, number: int) -> Commit:
         return Commit(**json.loads(files.read_text(self.spark, self.commit_path(number)))) if number else Commit()
 
     def read(self, table: Table, commit: Commit | None = None) -> DataFrame:

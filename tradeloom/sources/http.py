@@ -41,6 +41,8 @@ class Endpoints(NamedTuple):
 
 def environment_credentials(character_id: int) -> Mapping[str, str]:
     """A character's sign-in from the executor's environment, so that it never passes through Spark."""
+    if not {"TRADELOOM_CLIENT_ID", "TRADELOOM_CLIENT_SECRET"} <= os.environ.keys():
+        raise RuntimeError("set TRADELOOM_CLIENT_ID and TRADELOOM_CLIENT_SECRET in the executors' environment")
     return {
         "client_id": os.environ["TRADELOOM_CLIENT_ID"],
         "client_secret": os.environ["TRADELOOM_CLIENT_SECRET"],

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradeloom.feeds.responses import Responses, without_copies
-from tradeloom.feeds.scans import with_transaction_ids
+from tradeloom.feeds.scans import summarise_transaction_pages
 from tradeloom.operators.joins import lookup_join, stack
 from tradeloom.schemas import NAME_DIRECTORY, OK, POLL
 from tradeloom.sources.paging import Reply, Request, read_pages
@@ -51,8 +51,8 @@ class RecordedService:
         )
         order = [*POLL, "feed_no", "page_no", "response_id"]
         recordings = (
-            with_transaction_ids(recorded)
-            .select(*order, "status", "reset_seconds", "total_pages", "records", "min_id")
+            summarise_transaction_pages(recorded)
+            .select(*order, "status", "reset_seconds", "total_pages", "records", F.col("next_from_id").alias("min_id"))
             .distinct()
             .transform(lookup_join, polls, POLL)
             .repartition(*POLL)
