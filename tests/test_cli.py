@@ -1,10 +1,11 @@
 import pytest
 
-from tests.builders import transaction
+from tests.builders import frame, transaction
 from tests.compare import rows_of
 from tradeloom.cli import main
 from tradeloom.jobs import all_jobs
-from tradeloom.schemas import RESPONSE_TABLES
+from tradeloom.schemas import ITEMS, RESPONSE_TABLES, SYNCED_TABLES
+from tradeloom.sinks.database import Database
 from tradeloom.sources.landing import Landing
 
 
@@ -29,6 +30,15 @@ def test_landed_cycles_can_be_followed_exported_and_analysed(spark, dataset, tmp
     assert rows_of(spark.read.parquet(result).select("type_id", "trades", "turnover")) == [(7, 2, 20.0)]
 
 
+def test_a_warehouse_can_start_from_a_database(spark, warehouse):
+    database = Database.in_memory(spark)
+    for table in SYNCED_TABLES:
+        database.prepare(table)
+    database.merge(ITEMS, frame(spark, ITEMS.schema, [{"record_id": 1, "type_name": "Ore"}]))
+    main(["import", "--jdbc-url", database.url, "--warehouse", warehouse.root])
+    assert rows_of(warehouse.read(ITEMS).select("record_id", "type_name")) == [(1, "Ore")]
+
+
 def test_a_job_that_writes_no_tables_takes_no_output_folder():
     with pytest.raises(SystemExit, match="writes no tables"):
         main(["run", "trade_rollup", "--data", "anywhere", "--out", "elsewhere"])

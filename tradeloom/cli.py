@@ -60,6 +60,8 @@ def poll_service(options: argparse.Namespace) -> None:
 
     def one_cycle() -> None:
         accounts = _accounts(spark, options.accounts)
+        if database:
+            database.prepare(CONTRACTS)
         poll(service, next_polls(accounts, landing, warehouse), (database or warehouse).read(CONTRACTS), landing)
         if database:
             sync_database(unsynced(landing, accounts, warehouse), database, warehouse)
@@ -87,6 +89,13 @@ def export_tables(options: argparse.Namespace) -> None:
         warehouse.read(table, commit).write.parquet(table_path(options.data, table))
 
 
+def import_tables(options: argparse.Namespace) -> None:
+    """Start a warehouse from the three tables of an existing database, which is only read."""
+    spark = build_session()
+    database = _database(spark, options.jdbc_url)
+    Warehouse(spark, options.warehouse).seed({table: database.read(table) for table in SYNCED_TABLES})
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -126,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--every", help="keep looking for cycles at this interval, such as '5 minutes'")
 
     command("export", export_tables, "warehouse", "data")
+    command("import", import_tables, "warehouse").add_argument("--jdbc-url", required=True)
     return parser
 
 
@@ -136,6 +146,4 @@ def _accounts(spark: SparkSession, path: str) -> DataFrame:
 
 def _database(spark: SparkSession, url: str) -> Database:
     sign_in = {name: os.environ.get(f"TRADELOOM_DB_{name.upper()}") for name in ("user", "password")}
-    database = Database(spark, url, {name: value for name, value in sign_in.items() if value})
-    database.prepare(CONTRACTS)
-    return database
+    return Database(spark, url, {name: value for name, value in sign_in.items() if value})

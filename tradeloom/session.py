@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Every cycle runs the same plans, with more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a method above this size, so Spark should not generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
