@@ -53,6 +53,29 @@ def test_rewards_beat_the_geometric_mean_without_seeing_them(spark, data_dir, tm
     assert_same_rows(altered.drop("reward"), scored.drop("reward"))
 
 
+def test_planted_rules_are_learned_despite_odd_rows(spark, tmp_path):
+    rows = [
+        {
+            "contract_id": key,
+            "type": "courier",
+            "date_issued": datetime(2024, 1, 1) + timedelta(key % 41),
+            "date_expired": datetime(2024, 3, 1),
+            "availability": "personal" if key % 2 else "public",
+            "date_accepted": datetime(2024, 2, 20) if key % 2 else None,
+            "volume": float(key + 1),
+            "reward": 100 * (key + 1) ** 0.5,
+            "collateral": [None, 0.0, -1.0][key % 3],
+            "start_location_id": key,
+        }
+        for key in range(200)
+    ]
+    contracts = frame(spark, CONTRACTS.schema, [*rows, {"contract_id": -1}])
+    chances = rows_of(acceptance_chances(contracts, str(tmp_path)))
+    assert len(chances) == 45 and all((probability > 0.5) == accepted for _, accepted, probability in chances)
+    rewards = rows_of(suggested_rewards(contracts, str(tmp_path)))
+    assert [row[2] for row in rewards] == pytest.approx([row[1] for row in rewards], rel=0.02)
+
+
 @pytest.mark.parametrize("history", [0, 1], ids=["no history", "one example"])
 def test_bare_contracts_are_scored_too(spark, tmp_path, history):
     bare = {"type": "courier", "reward": 5.0, "date_expired": datetime(2024, 2, 1)}
@@ -99,6 +122,19 @@ def test_segments_are_tight_and_their_profiles_written(spark, data_dir, warehous
     assert written[profile.columns].to_numpy() == pytest.approx(segments.mean().to_numpy())
 
 
+def test_five_planted_kinds_of_trader_are_told_apart(spark):
+    kinds = [(1, 1.0, True), (1, 1e9, True), (1, 1.0, None), (40, 1.0, False), (40, 1e9, True)]
+    rows = [
+        {"character_id": 10 * kind + n, "type_id": trade, "unit_price": price, "quantity": n, "is_buy_order": buys}
+        for kind, (trades, price, buys) in enumerate(kinds)
+        for n in range(5)
+        for trade in range(trades)
+    ]
+    traders = trader_segments(frame(spark, TRANSACTIONS.schema, [*rows, {"unit_price": 1.0, "quantity": 1}]))
+    found = rows_of(traders.groupBy("segment", F.floor(F.col("character_id") / 10)).count())
+    assert [(segment, members) for segment, _, members in found] == [(segment, 4) for segment in range(5)]
+
+
 def test_traders_who_are_all_alike_share_a_segment(spark):
     rows = [{"transaction_id": key, "character_id": key, "unit_price": 0.1, "quantity": 3} for key in range(7)]
     segments = trader_segments(frame(spark, TRANSACTIONS.schema, rows), restarts=1)

@@ -13,6 +13,7 @@ from tradeloom.analytics.sketches import (
     frequent_clients,
     price_bands,
 )
+from tradeloom.operators.joins import stack
 
 
 def test_distinct_clients_of_every_location(spark, data_dir):
@@ -36,7 +37,8 @@ def test_a_client_of_several_months_counts_once_and_sketches_stay_small(spark):
         "if(id < 200000, id, id - 100000) AS client_id",
         "if(id < 200000, timestamp_ntz'2024-01-31 23:59:59', timestamp_ntz'2024-02-01 00:00:00') AS date",
     )
-    sketches = client_sketches(trades)
+    incomplete = (trades.withColumn(name, F.lit(None)) for name in trades.columns)
+    sketches = client_sketches(stack([trades, *incomplete]))
     clients = dict(rows_of(distinct_clients(sketches).select("period", "clients")))
     assert clients == pytest.approx({"2024-01": 200_000, "2024-02": 200_000, "all": 300_000}, rel=0.03)
     one_byte_per_register, header = 2**14, 40
