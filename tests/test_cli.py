@@ -1,10 +1,12 @@
+from datetime import datetime
+
 import pytest
 
 from tests.builders import frame, transaction
 from tests.compare import rows_of
 from tradeloom.cli import main
 from tradeloom.jobs import all_jobs
-from tradeloom.schemas import ITEMS, RESPONSE_TABLES, SYNCED_TABLES
+from tradeloom.schemas import ITEMS, RESPONSE_TABLES, SYNCED_TABLES, TRANSACTIONS
 from tradeloom.sinks.database import Database
 from tradeloom.sources.landing import Landing
 
@@ -39,6 +41,14 @@ def test_a_warehouse_can_start_from_a_database(spark, warehouse):
     assert rows_of(warehouse.read(ITEMS).select("record_id", "type_name")) == [(1, "Ore")]
 
 
+def test_a_jobs_parameters_can_be_set(spark, dataset, tmp_path):
+    trade = {"type_id": 7, "date": datetime(2025, 1, 1), "unit_price": 2.0}
+    dataset.rows[TRANSACTIONS] = [{**trade, "transaction_id": key} for key in range(30)]
+    locations = ["--data", dataset.write(), "--result", str(tmp_path / "result")]
+    main(["run", "forecast_type_prices", *locations, "--set", "start_day", "2025-01-02"])
+    assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [(7, 30, 2.0, None, 2.0)]
+
+
 def test_a_job_that_writes_no_tables_takes_no_output_folder():
-    with pytest.raises(SystemExit, match="writes no tables"):
+    with pytest.raises(SystemExit, match="takes no out_dir"):
         main(["run", "trade_rollup", "--data", "anywhere", "--out", "elsewhere"])

@@ -10,6 +10,7 @@ from tradeloom.operators.joins import broadcast_if_small, lookup_join
 from tradeloom.operators.ordered import lower_median
 from tradeloom.schemas import TRANSACTIONS
 from tradeloom.sources.dataset import read_table
+from tradeloom.workspace import checkpoint
 
 AVERAGE_DAYS = 30
 
@@ -80,7 +81,7 @@ def outlying_trades(transactions: DataFrame, factor: float = 10, min_trades: int
     medians = lower_median(trades, market, "unit_price", "transaction_id").where(F.col("count") >= min_trades)
     ratio = F.col("unit_price") / F.col("median")
     return (
-        lookup_join(trades, broadcast_if_small(medians), market)
+        lookup_join(trades, broadcast_if_small(checkpoint(medians)), market)
         .where((ratio > factor) | (ratio < 1 / factor))
         .select(
             "transaction_id",

@@ -41,9 +41,11 @@ def list_jobs(options: argparse.Namespace) -> None:
 def run_job(options: argparse.Namespace) -> None:
     """Run one job on a dataset."""
     job = all_jobs()[options.job]
-    if options.out and "out_dir" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{options.job} writes no tables; use --result to keep its rows")
-    result = job(build_session(), options.data, **({"out_dir": options.out} if options.out else {}))
+    parameters = dict(options.set, **({"out_dir": options.out} if options.out else {}))
+    accepted = list(inspect.signature(job).parameters)[2:]
+    if unknown := sorted(parameters.keys() - accepted):
+        raise SystemExit(f"{options.job} takes no {', '.join(unknown)}; it takes {', '.join(accepted) or 'only data'}")
+    result = job(build_session(), options.data, **parameters)
     if options.result:
         result.write.parquet(options.result)
     else:
@@ -119,6 +121,9 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", run_job, "data")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--out", help="where a job that writes tables keeps them")
+    run.add_argument(
+        "--set", nargs=2, action="append", default=[], metavar=("NAME", "TEXT"), help="such as: split_day 2025-01-01"
+    )
     run.add_argument("--result", help="write the job's rows here as Parquet instead of showing the first few")
 
     poller = command("poll", poll_service, "accounts", "landing", "warehouse")

@@ -7,16 +7,25 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.clock import seconds_between, start_of
 from tradeloom.functions.nulls import all_set
-from tradeloom.models.training import fit_and_save, log_amounts, nothing_to_learn_from, report_quality, with_features
+from tradeloom.models.training import (
+    SPLIT_DAY,
+    fit_and_save,
+    log_amounts,
+    nothing_to_learn_from,
+    report_quality,
+    with_features,
+)
 from tradeloom.schemas import CONTRACTS
 from tradeloom.sources.dataset import read_table
 from tradeloom.workspace import new_folder
 
+SETTLED_BY = "2024-03-20"
+
 _SCORE_BINS = 10_000
 
 
 def acceptance_chances(
-    contracts: DataFrame, model_dir: str, split_day: str = "2024-02-01", settled_by: str = "2024-03-20"
+    contracts: DataFrame, model_dir: str, split_day: str = SPLIT_DAY, settled_by: str = SETTLED_BY
 ) -> DataFrame:
     """Learn from contracts issued before ``split_day``, and score the later ones beside their real outcome.
 
@@ -65,6 +74,13 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
     )
 
 
-def predict_contract_acceptance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def predict_contract_acceptance(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    split_day: str = SPLIT_DAY,
+    settled_by: str = SETTLED_BY,
+) -> DataFrame:
     """Train, save and evaluate the acceptance model on a dataset's stored contracts."""
-    return acceptance_chances(read_table(spark, data_dir, CONTRACTS), out_dir or new_folder(spark, "acceptance-model"))
+    model_dir = out_dir or new_folder(spark, "acceptance-model")
+    return acceptance_chances(read_table(spark, data_dir, CONTRACTS), model_dir, split_day, settled_by)

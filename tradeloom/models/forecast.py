@@ -12,7 +12,9 @@ from tradeloom.operators.joins import broadcast_if_small, lookup_join
 from tradeloom.operators.ordered import lower_median
 from tradeloom.schemas import TRANSACTIONS
 from tradeloom.sources.dataset import read_table
+from tradeloom.workspace import checkpoint
 
+START_DAY = "2024-03-13"
 HORIZON_DAYS = 7
 MIN_HISTORY = 30
 
@@ -26,7 +28,7 @@ _TREND_PENALTY = 150
 _TREND_REACH_DAYS = 28
 
 
-def price_forecasts(transactions: DataFrame, start_day: str = "2024-03-13") -> DataFrame:
+def price_forecasts(transactions: DataFrame, start_day: str = START_DAY) -> DataFrame:
     """Forecast each type's median price in the week from ``start_day``, from its earlier trades alone.
 
     The history's median is given as a baseline, and the week's real median where it is known.
@@ -38,7 +40,7 @@ def price_forecasts(transactions: DataFrame, start_day: str = "2024-03-13") -> D
         .withColumn("is_history", F.col("day") < 0)
     )
     is_history = F.col("is_history")
-    medians = broadcast_if_small(
+    medians = checkpoint(
         lower_median(trades, ["type_id", "is_history"], "unit_price", "transaction_id")
         .groupBy("type_id")
         .agg(
@@ -50,7 +52,7 @@ def price_forecasts(transactions: DataFrame, start_day: str = "2024-03-13") -> D
     )
     deviation = F.log("unit_price") - F.log("baseline_price")
     days = (
-        lookup_join(trades.where(is_history), medians, ["type_id"])
+        lookup_join(trades.where(is_history), broadcast_if_small(medians), ["type_id"])
         .where(F.abs(deviation) < math.log(_MISTAKE_FACTOR))
         .groupBy("type_id", "day")
         .agg(F.avg(deviation).alias("deviation"), F.count("*").alias("trades"))
@@ -59,9 +61,9 @@ def price_forecasts(transactions: DataFrame, start_day: str = "2024-03-13") -> D
     return medians.join(_extrapolate(days), "type_id").select(*medians.columns, forecast.alias("forecast_price"))
 
 
-def forecast_type_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the last week of a dataset's prices from the weeks before it."""
-    return price_forecasts(read_table(spark, data_dir, TRANSACTIONS))
+def forecast_type_prices(spark: SparkSession, data_dir: str, start_day: str = START_DAY) -> DataFrame:
+    """Forecast one week of a dataset's prices from the weeks before it."""
+    return price_forecasts(read_table(spark, data_dir, TRANSACTIONS), start_day)
 
 
 def _extrapolate(days: DataFrame) -> DataFrame:

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.clock import start_of
 from tradeloom.functions.nulls import all_set
-from tradeloom.models.training import fit_and_save, log_amounts, nothing_to_learn_from, report_quality, with_features
+from tradeloom.models.training import (
+    SPLIT_DAY,
+    fit_and_save,
+    log_amounts,
+    nothing_to_learn_from,
+    report_quality,
+    with_features,
+)
 from tradeloom.schemas import CONTRACTS
 from tradeloom.sources.dataset import read_table
 from tradeloom.workspace import new_folder
@@ -16,7 +23,7 @@ _BUSY_LOCATIONS = 64
 _MIN_CONTRACTS = 30
 
 
-def suggested_rewards(contracts: DataFrame, model_dir: str, split_day: str = "2024-02-01") -> DataFrame:
+def suggested_rewards(contracts: DataFrame, model_dir: str, split_day: str = SPLIT_DAY) -> DataFrame:
     """Learn from courier contracts issued before ``split_day``, and suggest a reward for each later one.
 
     Rewards grow by factors, so the model is a ridge regression between logarithms. A suggestion
@@ -46,9 +53,12 @@ def suggested_rewards(contracts: DataFrame, model_dir: str, split_day: str = "20
     return scored.select("contract_id", "reward", F.exp("prediction").alias("predicted_reward"))
 
 
-def predict_courier_reward(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def predict_courier_reward(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, split_day: str = SPLIT_DAY
+) -> DataFrame:
     """Train, save and evaluate the reward model on a dataset's stored contracts."""
-    return suggested_rewards(read_table(spark, data_dir, CONTRACTS), out_dir or new_folder(spark, "reward-model"))
+    model_dir = out_dir or new_folder(spark, "reward-model")
+    return suggested_rewards(read_table(spark, data_dir, CONTRACTS), model_dir, split_day)
 
 
 def _busy_locations(couriers: DataFrame, end: str) -> list[int]:

@@ -8,6 +8,9 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# By default, contracts issued before this day are learned from and the others are scored.
+SPLIT_DAY = "2024-02-01"
+
 log = logging.getLogger(__name__)
 
 

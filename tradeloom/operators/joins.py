@@ -6,8 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.workspace import checkpoint
-
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -29,13 +27,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Compute a lookup of a few fixed-width columns, count it, and mark it for broadcast if it is small.
+    """Count a materialised lookup of a few fixed-width columns, and mark it for broadcast if it is small.
 
     Adaptive execution learns an aggregate's size only after it has begun to shuffle the other side
-    of the join. When that side is a whole table, knowing beforehand is worth a checkpoint.
+    of the join. When that side is a whole table, it pays to know beforehand.
     """
-    computed = checkpoint(lookup)
-    return F.broadcast(computed) if computed.count() <= MAX_BROADCAST_ROWS else computed
+    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

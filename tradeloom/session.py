@@ -13,8 +13,9 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A body can be half a megabyte, and the default of 4,096 rows per batch would not fit a task.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
-    # Every cycle runs the same plans, with more generated classes than the default cache holds.
+    # Every cycle runs the same plans, so their generated classes are kept and shared between streams.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # The JVM never compiles a method above this size, so Spark should not generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.streaming.stateStore.providerClass": (

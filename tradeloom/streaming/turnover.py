@@ -45,8 +45,9 @@ def turnover_step(responses: Responses, update: Update) -> None:
         update.write_changes(LATEST_TRADES, changed)
 
         entered_or_left = stack([changed, changed.select("before.*")]).select(*cell)
-        touched = broadcast_if_small(entered_or_left.where(all_set(*cell)).distinct())
-        trades = lookup_join(update.read_own(LATEST_TRADES).where(has_value() & all_set("is_buy_order")), touched, cell)
+        touched = scratch.keep(entered_or_left.where(all_set(*cell)).distinct())
+        countable = update.read_own(LATEST_TRADES).where(has_value() & all_set("is_buy_order"))
+        trades = lookup_join(countable, broadcast_if_small(touched), cell)
         totals = (
             stack([trades, touched])
             .groupBy(*cell)
