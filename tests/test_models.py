@@ -89,6 +89,14 @@ def test_bare_contracts_are_scored_too(spark, tmp_path, history):
     assert [0 < row[2] < 10 for row in rows_of(suggested_rewards(contracts, str(tmp_path)))] == [True, True]
 
 
+def test_a_model_is_saved_even_with_nothing_to_score(spark, tmp_path):
+    old = {"type": "courier", "reward": 5.0, "date_issued": datetime(2024, 1, 1), "date_expired": datetime(2024, 1, 9)}
+    contracts = frame(spark, CONTRACTS.schema, [{**old, "contract_id": 1}])
+    for predict in (acceptance_chances, suggested_rewards):
+        assert predict(contracts, str(tmp_path)).isEmpty()
+        assert written_quality(tmp_path)["contracts"] == 0
+
+
 def test_forecasts_beat_the_median_without_seeing_the_week(spark, data_dir):
     transactions = read_table(spark, data_dir, TRANSACTIONS)
     forecasts = price_forecasts(transactions)

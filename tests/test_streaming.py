@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import ABSENT, arrow_table, contract, transaction
 from tests.compare import rows_of
 from tradeloom.schemas import CONTRACT_PAGES, TRANSACTION_PAGES, TRANSACTIONS, Table
+from tradeloom.session import shuffle_partitions, stateful_session
 from tradeloom.sinks.warehouse import Update
 from tradeloom.sources.landing import Landing
 from tradeloom.streaming.contracts import ALERTS, FIRST_SEEN, FIRST_SIGHTINGS, STATUS_ALERTS
@@ -111,6 +112,13 @@ def test_a_copy_that_lands_after_a_restart_counts_once(spark, dataset, warehouse
     ]
 
 
+def test_a_stateful_stream_inherits_the_callers_settings_and_changes_none(spark, configure):
+    configure({"spark.sql.session.timeZone": "Asia/Tokyo", "spark.sql.shuffle.partitions": "999"})
+    session = stateful_session(spark)
+    assert session.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert (shuffle_partitions(session), shuffle_partitions(spark)) == (spark.sparkContext.defaultParallelism, 999)
+
+
 def test_late_trades_extend_and_bridge_sessions(spark, warehouse, tmp_path, crash_after_commit):
     arrivals = tmp_path / "arrivals"
     arrivals.mkdir()

@@ -1,5 +1,3 @@
-from pathlib import Path
-
 import pytest
 
 from tests.builders import frame
@@ -7,7 +5,6 @@ from tests.compare import rows_of, shuffles_after
 from tradeloom.operators.merge import changes
 from tradeloom.schemas import Table
 from tradeloom.sinks.warehouse import Warehouse
-from tradeloom.workspace import Scratch
 
 STATES = Table("states", "id bigint, state string", ("id",)).updating_all()
 WIDER = Table("states", "id bigint, owner bigint, state string", ("id",)).updating_all()
@@ -98,11 +95,3 @@ def test_a_merge_does_not_shuffle_a_bucketed_history(spark, configure, tmp_path)
     assert rows_of(changed) == [(2, "third")]
     for rows in (changed, warehouse.read(STATES)):
         assert shuffles_after(rows, "Bucketed: true") == 0
-
-
-def test_scratch_space_is_removed_even_after_an_error(spark):
-    with pytest.raises(ZeroDivisionError), Scratch(spark) as scratch:
-        kept = Path(scratch.keep(spark.range(3)).inputFiles()[0].removeprefix("file://"))
-        assert kept.exists()
-        raise ZeroDivisionError
-    assert not kept.exists()

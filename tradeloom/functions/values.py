@@ -26,7 +26,7 @@ def parse_value(text: Column, type_name: str, max_length: int | None = None) ->
 
     well_formed = text.rlike(rf"\A{_PATTERNS[type_name]}\z")
     if type_name == "timestamp_ntz":
-        return F.when(well_formed, F.rtrim(F.upper(text), F.lit("Z")).try_cast(type_name))
+        return F.when(well_formed, F.substring_index(F.upper(text), "Z", 1).try_cast(type_name))
     value = text.try_cast(type_name)
     if type_name == "double":
         well_formed &= F.abs(value) <= sys.float_info.max

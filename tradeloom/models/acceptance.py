@@ -1,8 +1,9 @@
 """How likely a newly issued contract is to be accepted."""
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions.clock import seconds_between, start_of
@@ -21,8 +22,6 @@ from tradeloom.workspace import new_folder
 
 SETTLED_BY = "2024-03-20"
 
-_SCORE_BINS = 10_000
-
 
 def acceptance_chances(
     contracts: DataFrame, model_dir: str, split_day: str = SPLIT_DAY, settled_by: str = SETTLED_BY
@@ -57,20 +56,12 @@ def acceptance_chances(
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
-    """The area under the ROC curve, from a histogram of the probabilities, and the Brier score."""
-    accepted, unaccepted = F.col("accepted"), F.col("unaccepted")
-    bins = scored.groupBy(F.floor(F.col("probability") * _SCORE_BINS).alias("bin")).agg(
-        F.count_if(accepted).alias("accepted"),
-        F.count_if(~accepted).alias("unaccepted"),
-        F.sum((F.col("probability") - accepted.cast("int")) ** 2).alias("squared_error"),
-    )
-    # The window is over the bins, whose number is fixed.
-    outranked = F.sum(unaccepted).over(Window.orderBy("bin")) - unaccepted / 2
-    pairs = F.sum(accepted).cast("double") * F.sum(unaccepted)
-    return bins.withColumn("outranked", outranked).agg(
-        F.sum(accepted + unaccepted).alias("contracts"),
-        F.try_divide(F.sum(accepted * F.col("outranked")), pairs).alias("auc"),
-        (F.sum("squared_error") / F.sum(accepted + unaccepted)).alias("brier_score"),
+    """The area under the ROC curve, which judges the order of the probabilities, and the Brier score."""
+    labelled = scored.withColumn("label", F.col("accepted").cast("double"))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled)
+    squared_error = (F.col("probability") - F.col("label")) ** 2
+    return labelled.agg(
+        F.count("*").alias("contracts"), F.lit(auc).alias("auc"), F.avg(squared_error).alias("brier_score")
     )
 
 

@@ -14,6 +14,7 @@ from tradeloom.operators.joins import lookup_join, stack
 from tradeloom.workspace import Scratch, checkpoint
 
 _EDGES_PER_SLICE = 50_000
+_EDGES_PER_PARTITION = 2_000_000
 _RELAXATIONS_PER_COPY = 4
 
 
@@ -86,12 +87,13 @@ def page_rank(edges: DataFrame, iterations: int, damping: float, slice_size: int
     """
     with Scratch(edges.sparkSession) as scratch:
         nodes = scratch.keep(_degrees(edges, slice_size))
-        node_count = max(nodes.count(), 1)
+        node_count, edge_count = nodes.agg(F.greatest(F.count("*"), F.lit(1)), total("edges")).first()
+        partitions = max(edges.sparkSession.sparkContext.defaultParallelism, edge_count // _EDGES_PER_PARTITION)
         shares = scratch.cache(
             lookup_join(edges.withColumnRenamed("src", "node"), nodes, ["node"])
             .withColumn("slice", F.pmod(F.hash("dst"), F.col("slices")))
             .select("node", "slice", "dst", (damping * F.col("weight") / F.col("weight_out")).alias("share"))
-            .repartition("node", "slice")
+            .repartition(partitions, "node", "slice")
             .sortWithinPartitions("node", "slice")
         )
 
@@ -110,7 +112,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float, slice_size: int
             state = scratch.keep(pass_on(state, even_share).observe(carried, total("received").alias("sum")))
             even_share = (1 - carried.get["sum"]) / node_count
         scores = state.select("node", (even_share + F.col("received")).alias("score"))
-        return checkpoint(scores.join(nodes.drop("slices"), "node"))
+        return checkpoint(scores.join(nodes.drop("edges", "slices"), "node"))
 
 
 def _degrees(edges: DataFrame, slice_size: int) -> DataFrame:
@@ -118,8 +120,12 @@ def _degrees(edges: DataFrame, slice_size: int) -> DataFrame:
         edges.select(F.col("dst").alias("node"), F.col("weight").alias("weight_in")),
         edges.select(F.col("src").alias("node"), F.col("weight").alias("weight_out")),
     ]
-    slices = F.ceil(F.count("weight_out") / slice_size).cast("int").alias("slices")
-    return stack(ends).groupBy("node").agg(*(total(name).alias(name) for name in ("weight_in", "weight_out")), slices)
+    return (
+        stack(ends)
+        .groupBy("node")
+        .agg(*(total(name).alias(name) for name in ("weight_in", "weight_out")), F.count("weight_out").alias("edges"))
+        .withColumn("slices", F.ceil(F.col("edges") / slice_size).cast("int"))
+    )
 
 
 def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:

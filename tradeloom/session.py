@@ -18,20 +18,33 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # The JVM never compiles a method above this size, so Spark should not generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(name: str = "tradeloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for. Results do not depend on any of them."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """A sibling session for a stream with large state, which leaves the caller's settings alone.
+
+    The state is kept on disk by RocksDB, in one store per core: every store is saved in every batch.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
+    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return session
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -8,6 +8,7 @@ from tradeloom.feeds.responses import without_copies
 from tradeloom.functions.bodies import wait_seconds
 from tradeloom.operators.joins import stack
 from tradeloom.schemas import OK, RATE_LIMITED, RESPONSE_TABLES, Table
+from tradeloom.session import stateful_session
 from tradeloom.sinks.warehouse import Warehouse
 from tradeloom.sources.dataset import read_responses
 from tradeloom.sources.landing import Landing
@@ -29,7 +30,7 @@ def health_by_period(responses: DataFrame, length: str = "10 minutes", every: st
     """Count each feed's responses by kind over sliding periods, in a table or a stream.
 
     There is no watermark, because a response counts once however late it or its copy comes. The
-    state therefore holds every response id, which at scale calls for the RocksDB state store.
+    state of a stream therefore holds every response id.
     """
     status = F.col("status")
     return (
@@ -53,6 +54,7 @@ def health_by_period(responses: DataFrame, length: str = "10 minutes", every: st
 
 def follow_health(landing: Landing, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep the health table current as responses land. Bodies are never read."""
+    landing = Landing(stateful_session(landing.spark), landing.root)
     responses = stack(
         landing.response_stream(table).withColumn("feed", F.lit(feed)) for feed, table in RESPONSE_TABLES.items()
     )
