@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # JSON shrinks tenfold in a shuffle and is costly to parse, so even a small partition is worth a task.
+    # JSON compresses well in a shuffle and is costly to parse, so even a small partition is worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A body can be half a megabyte, and the default of 4,096 rows per batch would not fit a task.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
