@@ -44,9 +44,10 @@ def _is_close(got: tuple, wanted: tuple) -> bool:
 
 
 def final_plan(rows: DataFrame) -> str:
-    """The physical plan that adaptive execution ended with."""
+    """The physical plan that ran: with adaptive execution, the one it ended with."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().executedPlan().toString()
+    plan = rows._jdf.queryExecution().executedPlan()
+    return (plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()
 
 
 def shuffles_after(rows: DataFrame, marker: str) -> int:

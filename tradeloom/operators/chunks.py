@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.session import shuffle_partitions
+from tradeloom.workspace import checkpoint
 
 CHUNKS_PER_PARTITION = 4
 SAMPLES_PER_CHUNK = 8
@@ -56,7 +57,8 @@ class Chunks:
 def _label_chunks(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
     chunks = min(CHUNKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_CHUNKS)
     most_cuts = 2 * chunks - 1
-    labelled = rows.join(F.broadcast(_cuts(rows, group, order, chunks, most_cuts)), group, "left")
+    # The labelled rows are read several times, and the cuts should not be sampled anew for each.
+    labelled = rows.join(F.broadcast(checkpoint(_cuts(rows, group, order, chunks, most_cuts))), group, "left")
 
     # A binary search for the number of cuts at or before the row, unrolled to stay in generated code.
     labelled = labelled.withColumns({"_place": F.struct(*order), "chunk": F.lit(0)})

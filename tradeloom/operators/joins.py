@@ -18,7 +18,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     or lends its own to an aggregate after it. Joining on one more, derived, key rules both out.
     """
     # Equal numbers of different widths hash differently, so both sides hash the keys as the rows type them.
-    spread = F.hash(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    spread = F.hash(*(F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys))
     return (
         rows.withColumn("_spread", spread)
         .join(lookup.withColumn("_spread", spread), ["_spread", *keys], how)
