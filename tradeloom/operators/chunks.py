@@ -23,7 +23,8 @@ class Chunks:
     """Rows labelled with their ``chunk`` within their group, and the windows that go with that.
 
     ``order`` should be unique within a group, because equal rows always share a chunk. The rows
-    are read more than once, so checkpoint them first if they are costly.
+    are read more than once, so checkpoint them first if they are costly. Without ``group`` columns,
+    all rows are one group.
     """
 
     def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[str]):
@@ -58,7 +59,8 @@ def _label_chunks(rows: DataFrame, group: list[str], order: list[str]) -> DataFr
     chunks = min(CHUNKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_CHUNKS)
     most_cuts = 2 * chunks - 1
     # The labelled rows are read several times, and the cuts should not be sampled anew for each.
-    labelled = rows.join(F.broadcast(checkpoint(_cuts(rows, group, order, chunks, most_cuts))), group, "left")
+    cuts = checkpoint(_cuts(rows, group, order, chunks, most_cuts))
+    labelled = rows.join(F.broadcast(cuts), group, "left") if group else rows.withColumn("_cuts", cuts.scalar())
 
     # A binary search for the number of cuts at or before the row, unrolled to stay in generated code.
     labelled = labelled.withColumns({"_place": F.struct(*order), "chunk": F.lit(0)})
