@@ -83,7 +83,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> Mix:
 
 
 def _with_weights(totals: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
-    numbered = with_row_number(totals.withColumn("all", F.lit(0)), ["all"], ["source"], "source_no").drop("all")
+    numbered = with_row_number(totals, [], ["source"], "source_no")
     if isinstance(weights, Mapping):
         named = (F.when(F.col("source.name").eqNullSafe(name), float(weight)) for name, weight in weights.items())
         return numbered.withColumn("weight", F.coalesce(*named, F.lit(0.0)))

@@ -127,11 +127,11 @@ def edit_sensitivity(docs: DataFrame, gram: int = 5, window: int = 6) -> DataFra
 
 def _ring_chunks(docs: DataFrame) -> DataFrame:
     """Cut the documents into ranges of ids, and lend the last of each ``chunk`` to the following one as well."""
-    chunks = Chunks(docs.withColumn("ring", F.lit(0)), ["ring"], ["doc_id"])
+    chunks = Chunks(docs, [], ["doc_id"])
     by_chunk = chunks.all_chunks.orderBy("chunk")
     following = F.coalesce(F.lead("chunk").over(by_chunk), F.first("chunk").over(by_chunk))
     # One row per chunk, and the number of chunks has a fixed bound.
-    ends = chunks.rows.groupBy("ring", "chunk").agg(F.max("doc_id").alias("last_id")).withColumn("following", following)
+    ends = chunks.rows.groupBy("chunk").agg(F.max("doc_id").alias("last_id")).withColumn("following", following)
     is_last = F.col("doc_id").eqNullSafe(F.col("last_id"))
     homes = F.when(is_last, F.array("chunk", "following")).otherwise(F.array("chunk"))
     return (
