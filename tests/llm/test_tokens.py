@@ -81,7 +81,7 @@ def test_round_trip_of_a_corpus_with_odd_rows(spark, data_dir, tmp_path, library
     expected = [(doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(text)) for doc_id, text, ids in encoded]
     assert Counter(map(tuple, result.collect())) == Counter(expected)
     plan = final_plan(result)
-    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 2
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
 
 
 def test_missing_ids_decode_to_nothing(spark, vocabulary):

@@ -7,6 +7,7 @@ merges that happen. Nothing is shuffled.
 """
 
 import base64
+import hashlib
 import heapq
 from collections.abc import Iterator, Sequence
 from pathlib import Path
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.llm.corpus import read_corpus
+from tradeloom.llm.corpus import read_corpus, with_fields
 from tradeloom.llm.pretokens import Splitter, tokenizer_file
 from tradeloom.llm.tasks import bytes_of, cut_bytes, per_text, share
 
@@ -178,13 +179,23 @@ def with_decoded(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``, with SHA-256 digests of the ids and of the bytes they decode to."""
+    """Add ``token_ids`` as ``with_token_ids`` does, ``n_tokens``, and digests of the ids and of what they decode to.
+
+    Both directions run in one call, so that a task needs one Python worker and not two.
+    """
+    shared = share(docs.sparkSession, vocabulary)
+
+    def round_trip(texts: pa.LargeStringArray) -> pa.Array:
+        ids = shared.value.encode(texts)
+        decoded = [hashlib.sha256(content).hexdigest() for content in shared.value.decode(ids).to_pylist()]
+        return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded_sha256"])
+
+    encoded = per_text(round_trip, "token_ids array<int>, decoded_sha256 string", REPLAY_BYTES)
     digests = {
         "n_tokens": F.array_size("token_ids").cast("bigint"),
         "ids_sha256": F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256),
-        "decoded_sha256": F.sha2("decoded", 256),
     }
-    return with_decoded(with_token_ids(docs, vocabulary), vocabulary).withColumns(digests).drop("decoded")
+    return with_fields(docs, encoded, "token_ids", "decoded_sha256").withColumns(digests)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
