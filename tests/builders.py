@@ -12,7 +12,15 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.feeds.responses import Responses
-from tradeloom.schemas import ACCOUNTS, LEGACY_TRANSACTIONS, NAME_DIRECTORY, RESPONSE_TABLES, SYNCED_TABLES, Table
+from tradeloom.schemas import (
+    ACCOUNTS,
+    LEGACY_TRANSACTIONS,
+    NAME_DIRECTORY,
+    RESPONSE_TABLES,
+    SIGN_IN_RESPONSES,
+    SYNCED_TABLES,
+    Table,
+)
 from tradeloom.sources.dataset import read_responses, table_path
 
 _ARROW_TYPES = {
@@ -117,7 +125,8 @@ class DatasetBuilder:
 
     def write(self) -> str:
         data_dir = tempfile.mkdtemp(dir=self._folder)
-        for table in (ACCOUNTS, NAME_DIRECTORY, LEGACY_TRANSACTIONS, *SYNCED_TABLES, *RESPONSE_TABLES.values()):
+        responses = (SIGN_IN_RESPONSES, *RESPONSE_TABLES.values())
+        for table in (ACCOUNTS, NAME_DIRECTORY, LEGACY_TRANSACTIONS, *SYNCED_TABLES, *responses):
             pq.write_table(arrow_table(table.schema, self.rows[table]), table_path(data_dir, table))
         return data_dir
 

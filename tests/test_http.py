@@ -9,8 +9,8 @@ from urllib.response import addinfourl
 import pytest
 
 from tests.builders import contract, full_page, transaction
-from tradeloom.sources.http import MAX_ATTEMPTS, Endpoints, HttpConnection
-from tradeloom.sources.paging import Request, ask, read_pages
+from tradeloom.sources.http import MAX_ATTEMPTS, Endpoints, HttpConnection, SharedWait
+from tradeloom.sources.paging import Request, ask, ask_once, read_pages
 
 # The addresses and all credentials are made up for the test.
 ENDPOINTS = Endpoints("https://service.example/v1/", "https://sign-in.example/token")
@@ -25,10 +25,10 @@ class ScriptedService:
         self.replies, self.sign_in = list(replies), sign_in
         self.calls, self.sign_ins, self.times, self.now = [], [], [], 0.0
 
-    def connect(self, pause=0.0):
-        return HttpConnection(ENDPOINTS, pause, lambda character_id: CREDENTIALS, self.urlopen, clock=self)
+    def connect(self, pause=0.0, **options):
+        return HttpConnection(ENDPOINTS, pause, lambda character_id: CREDENTIALS, self.urlopen, clock=self, **options)
 
-    def monotonic(self):
+    def time(self):
         return self.now
 
     def sleep(self, seconds):
@@ -60,7 +60,7 @@ def test_pages_are_read_by_cursor_and_then_by_number_at_an_even_pace():
     service = ScriptedService(
         (200, full_page(500)),
         (200, [transaction(500)]),
-        (200, [contract(1)], {"X-Pages": "3"}),
+        (200, [contract(1)], {"X-Max-Pages": "1", "X-Pages": "3"}),
         (200, [contract(2)], {"X-Pages": "2"}),
     )
     exchanges = list(read_pages(service.connect(pause=0.5), 101))
@@ -70,14 +70,15 @@ def test_pages_are_read_by_cursor_and_then_by_number_at_an_even_pace():
         "characters/101/contracts/?page=1",
         "characters/101/contracts/?page=2",
     ]
-    assert service.times == [0, 0.5, 1, 1.5]
+    # The sign-in took the first turn.
+    assert service.times == [0.5, 1, 1.5, 2]
     assert [form["refresh_token"] for form in service.sign_ins] == [["made-up-refresh"]]
     assert {call.get_header("Authorization") for call in service.calls} == {"Bearer made-up-access"}
     assert "made-up" not in repr(exchanges)
 
 
 def test_a_rate_limit_is_sat_out_and_an_expired_token_renewed():
-    service = ScriptedService((420, ""), (420, "", {"X-Error-Limit-Reset": "1500"}), (200, []))
+    service = ScriptedService((420, ""), (420, "", {ENDPOINTS.wait_header.lower(): "1500"}), (200, []))
     exchanges = list(ask(service.connect(), Request("items", 101, contract_id=5)))
     assert [(exchange.attempt, exchange.wait_seconds) for exchange in exchanges] == [(1, 60), (2, 1500), (3, 0)]
     assert service.times == [0, 60, 1560]
@@ -117,3 +118,26 @@ def test_names_are_posted_without_signing_in():
     service.connect().send(Request("names", ids=(7, 8)), attempt=1)
     (call,) = service.calls
     assert (call.get_method(), json.loads(call.data), service.sign_ins) == ("POST", [7, 8], [])
+
+
+@pytest.mark.parametrize("sign_in_status, statuses", [(503, [503, 200]), (400, [401, 401])], ids=["outage", "refusal"])
+def test_only_a_refused_sign_in_is_remembered(sign_in_status, statuses):
+    service = ScriptedService((200, []), sign_in=(sign_in_status, ""))
+    connection, request = service.connect(), Request("items", 101, contract_id=5)
+    first = connection.send(request, 1)
+    service.sign_in = (200, GRANT)
+    assert [first.status, connection.send(request, 1).status] == statuses
+
+
+def test_a_rate_limit_on_names_stops_every_connection(tmp_path):
+    service = ScriptedService((420, "", {ENDPOINTS.wait_header: "50"}), (200, []))
+    limited, other = (service.connect(shared_wait=SharedWait(f"file:{tmp_path}/waits")) for _ in range(2))
+    (exchange,) = ask_once(limited, Request("names", ids=(7,)))
+    other.send(Request("items", 101, contract_id=5), 1)
+    assert (exchange.wait_seconds, service.times) == (50, [0, 50])
+
+
+def test_the_number_of_attempts_can_be_raised():
+    service = ScriptedService(*[(420, "")] * 11, (200, []))
+    *_, last = ask(service.connect(max_attempts=12), Request("items", 101, contract_id=5))
+    assert (last.attempt, last.reply.status) == (12, 200)

@@ -4,17 +4,19 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from tests.builders import contract, frame, item, transaction
+from tests.builders import contract, frame, item, name, transaction
 from tests.compare import rows_of
 from tradeloom.monitoring.errors import ERRORS
+from tradeloom.monitoring.loads import LOAD_COUNTS
 from tradeloom.plans.polling import look_up_names, next_polls, poll_and_sync, poll_live_service, repeat_every
-from tradeloom.schemas import ACCOUNTS, ITEMS, NAME_DIRECTORY, SYNCED_TABLES, TRANSACTIONS
+from tradeloom.schemas import ACCOUNTS, CONTRACTS, ITEMS, SIGN_IN_RESPONSES, SYNCED_TABLES, TRANSACTIONS
+from tradeloom.sources.dataset import table_path
 from tradeloom.sources.landing import Landing
 from tradeloom.sources.live import LiveService
 from tradeloom.sources.paging import Reply
 
 
-def made_up_service(refused_id=None):
+def made_up_service(refused_id=None, item_limits=1):
     """A live service over a connection that invents its replies. Character 102 cannot sign in."""
     feeds = {"transactions": [transaction(1)], "contracts": [contract(10)], "items": [item(100, type_id=8)]}
 
@@ -26,8 +28,8 @@ def made_up_service(refused_id=None):
             now = datetime(2024, 3, 10, 2, 30)
             if request.character_id == 102 or refused_id in request.ids:
                 return Reply(401, received_at=now)
-            if request.feed == "items" and attempt == 1:
-                return Reply(420, received_at=now)
+            if request.feed == "items" and attempt <= item_limits:
+                return Reply(420, received_at=now) if attempt <= 10 else None
             names = [{"id": key, "name": f"Type {key}", "category": "inventory_type"} for key in request.ids]
             records = feeds.get(request.feed, names)
             return Reply(200, records=len(records), body=json.dumps(records), received_at=now)
@@ -42,8 +44,14 @@ def test_live_cycles_land_and_sync_and_ask_for_items_once(spark, dataset, wareho
     dataset.rows[ACCOUNTS] = [(1, 101), (2, 102), (3, 103)]
     data_dir = dataset.write()
     for _ in range(2):
-        counts = poll_and_sync(spark, data_dir, warehouse.root, made_up_service())
+        totals = poll_and_sync(spark, data_dir, warehouse.root, made_up_service())
 
+    assert rows_of(totals.drop("latest")) == [
+        ("contract_items", 101, "true", 1, 100, 1),
+        ("contracts", 101, "outstanding", 1, 10, None),
+        ("market_transactions", 103, "true", 1, 1, 4),
+    ]
+    counts = warehouse.read(LOAD_COUNTS)
     assert rows_of(counts.groupBy("cycle").sum("transactions_saved", "new_contracts")) == [(1, 2, 1), (2, 2, 0)]
     assert rows_of(warehouse.read(TRANSACTIONS).select("character_id", "type_name")) == [(103, "Type 7")]
     assert rows_of(warehouse.read(ITEMS).select("contract_id", "type_name")) == [(10, "Type 8")]
@@ -55,18 +63,37 @@ def test_live_cycles_land_and_sync_and_ask_for_items_once(spark, dataset, wareho
     assert landed.transaction_pages.select("response_id").distinct().count() == 6
 
 
+def test_items_refused_eleven_times_load_in_the_next_cycle(spark, dataset, warehouse):
+    dataset.rows[ACCOUNTS] = [(1, 101)]
+    data_dir = dataset.write()
+    poll_and_sync(spark, data_dir, warehouse.root, made_up_service(item_limits=11))
+    assert (warehouse.read(CONTRACTS).count(), warehouse.read(ITEMS).count()) == (1, 0)
+    poll_and_sync(spark, data_dir, warehouse.root, made_up_service())
+    assert rows_of(warehouse.read(ITEMS).select("contract_id", "type_name")) == [(10, "Type 8")]
+
+
+def test_a_live_poll_needs_only_the_accounts_and_the_stored_contracts(spark, tmp_path):
+    for table, rows in {ACCOUNTS: [(1, 101)], CONTRACTS: [{"contract_id": 10}]}.items():
+        frame(spark, table.schema, rows).write.parquet(table_path(str(tmp_path), table))
+    landed = poll_live_service(spark, str(tmp_path), service=made_up_service())
+    assert rows_of(landed.select("feed")) == [("contracts",), ("names",), ("transactions",)]
+
+
 def test_the_recording_stands_in_when_no_service_is_given(spark, dataset):
-    dataset.rows[NAME_DIRECTORY] = [(7, "Ore", "inventory_type")]
+    dataset.rows[SIGN_IN_RESPONSES] = [{"response_id": 1, "cycle": 1, "account_ord": 2, "status": 400}]
+    dataset.poll(account=2, transactions=[transaction(3)])
     dataset.respond("transactions", None, status=420)
     dataset.poll(
         transactions=[transaction(1), transaction(2, type_id=8)],
         contracts=[contract(10), contract(11, type="courier")],
         items={10: [item(100, type_id=9)], 11: [item(110)]},
+        names=[name(7, "Ore")],
     )
     assert rows_of(poll_live_service(spark, dataset.write()).drop("cycle", "account_ord")) == [
         ("contracts", 1, 1, 0, 2),
         ("items", 1, 1, 0, 1),
-        ("names", 2, 2, 0, 1),
+        ("names", 2, 2, 0, 2),
+        ("transactions", 1, 0, 0, 0),
         ("transactions", 2, 1, 1, 2),
     ]
 

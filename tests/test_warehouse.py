@@ -1,8 +1,10 @@
+import re
+
 import pytest
 
 from tests.builders import frame
-from tests.compare import rows_of, shuffles_after
-from tradeloom.operators.merge import changes
+from tests.compare import final_plan, rows_of, shuffles_after
+from tradeloom.operators.merge import changes, probe, stored_keys
 from tradeloom.schemas import Table
 from tradeloom.sinks.warehouse import Warehouse
 
@@ -54,25 +56,24 @@ def test_a_writer_that_was_overtaken_can_neither_write_nor_commit(spark, warehou
     assert rows_of(warehouse.read(STATES)) == [(1, "first")]
 
 
-def test_a_table_is_compacted_when_it_has_many_updates(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path), compact_at=3)
-    for turn in range(3):
-        merge_rows(warehouse, [(0, f"turn {turn}"), (turn + 1, "new")])
-    assert len(warehouse.latest().updates_of(STATES)) == 1
-    assert rows_of(warehouse.read(STATES)) == [(0, "turn 2"), (1, "new"), (2, "new"), (3, "new")]
-    assert warehouse.superseded_folders(STATES) == [warehouse.folder(STATES, number) for number in (1, 2, 3)]
-
-
-def test_a_large_table_created_by_a_merge_is_bucketed(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path), bucket_from_rows=2)
-    merge_rows(warehouse, [(1, "a"), (2, "b")])
-    assert warehouse.latest().buckets == {"states": 8}
-    assert rows_of(warehouse.read(STATES)) == [(1, "a"), (2, "b")]
-
-
-@pytest.mark.parametrize("bucket_from_rows", [1, 100], ids=["bucketed", "plain"])
-def test_columns_are_added_once_and_never_dropped(spark, tmp_path, bucket_from_rows):
-    warehouse = Warehouse(spark, str(tmp_path / "it's here"), bucket_from_rows=bucket_from_rows)
+def test_many_updates_are_folded_and_the_full_copy_is_left_alone(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), fold_at=3)
+    for turn in range(4):
+        update = warehouse.begin()
+        update.merge(STATES, frame(spark, STATES.schema, [(turn, f"turn {turn}"), (turn + 1, "new")]))
+        update.append(NOTES, frame(spark, NOTES.schema, [("same",)]))
+        update.commit()
+    for table in (STATES, NOTES):
+        full_copy, _ = warehouse.latest().updates_of(table)
+        assert full_copy == 1
+    assert rows_of(warehouse.read(STATES)) == [*((turn, f"turn {turn}") for turn in range(4)), (4, "new")]
+    assert rows_of(warehouse.read(NOTES)) == [("same",)] * 4
+    assert warehouse.superseded_folders(STATES) == [warehouse.folder(STATES, number) for number in (2, 3, 4, 6)]
+    assert spark.catalog.listTables() == []
+
+
+def test_columns_are_added_once_and_never_dropped(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "it's here"))
     warehouse.seed({STATES: frame(spark, STATES.schema, [(1, "a"), (2, "b")])})
     assert [warehouse.add_missing_columns(WIDER) for _ in range(2)] == [["owner"], []]
     merge_rows(warehouse, [(2, 9, "b")], WIDER)
@@ -81,17 +82,18 @@ def test_columns_are_added_once_and_never_dropped(spark, tmp_path, bucket_from_r
         merge_rows(warehouse, [(2, "c")])
 
 
-def test_a_merge_does_not_shuffle_a_bucketed_history(spark, configure, tmp_path):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    warehouse = Warehouse(spark, str(tmp_path), bucket_from_rows=1)
-    warehouse.seed({STATES: frame(spark, STATES.schema, [(key, "old") for key in range(100)])})
-    merge_rows(warehouse, [(1, "first"), (200, "first")])
-    merge_rows(warehouse, [(1, "second")])
-    for table in spark.catalog.listTables():
-        spark.sql(f"DROP TABLE {table.name}")
-
-    incoming = frame(spark, STATES.schema, [(1, "second"), (2, "third"), (200, "first")])
-    changed = changes(warehouse.layers(STATES), incoming, STATES).select("id", "state")
-    assert rows_of(changed) == [(2, "third")]
-    for rows in (changed, warehouse.read(STATES)):
-        assert shuffles_after(rows, "Bucketed: true") == 0
+def test_a_merge_probes_keys_and_reads_whole_rows_only_where_it_found_some(spark, configure, warehouse):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
+    warehouse.seed({STATES: frame(spark, STATES.schema, [(key, "old") for key in range(0, 100, 2)])})
+    incoming = frame(spark, STATES.schema, [(1, "late"), (90, "old"), (94, "changed"), (200, "new")])
+
+    keys = stored_keys(warehouse.layers(STATES), incoming.select("id"))
+    assert rows_of(keys) == [(90,), (94,)] and not re.search("ReadSchema.*state:", final_plan(keys))
+    (found,) = probe(warehouse.layers(STATES), incoming, STATES)
+    assert "GreaterThanOrEqual(id,90), LessThanOrEqual(id,94)" in final_plan(found)
+    assert shuffles_after(found, "FileScan") == 0
+    assert rows_of(changes([found], incoming, STATES).select("id")) == [(1,), (94,), (200,)]
+
+    merge_rows(warehouse, [(0, "the oldest row")])
+    assert rows_of(warehouse.read(STATES).where("id < 3")) == [(0, "the oldest row"), (2, "old")]
+    assert shuffles_after(warehouse.read(STATES), "FileScan") == 0

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.jobs import all_jobs
+from tradeloom.operators.merge import stored_keys
 from tradeloom.plans.database_sync import sync_database
 from tradeloom.plans.polling import next_polls, poll, repeat_every, unsynced
 from tradeloom.plans.sync import sync
@@ -18,14 +19,14 @@ from tradeloom.session import build_session
 from tradeloom.sinks.database import Database
 from tradeloom.sinks.warehouse import Warehouse
 from tradeloom.sources.dataset import table_path
-from tradeloom.sources.http import Endpoints, HttpConnection
+from tradeloom.sources.http import MAX_ATTEMPTS, Endpoints
 from tradeloom.sources.landing import Landing
 from tradeloom.sources.live import LiveService
 from tradeloom.streaming.cycles import follow_cycles
 from tradeloom.streaming.tables import SYNC
 
 _LOCATIONS = {
-    "data": "a dataset: a folder with one <table>.parquet per table",
+    "data": "a dataset: a folder with one <table>.parquet per table, or a warehouse",
     "accounts": "a Parquet table, or a .csv file with a header, of account_ord and character_id",
     "landing": "the folder in which responses land",
     "warehouse": "the folder of the keyed tables",
@@ -56,15 +57,18 @@ def poll_service(options: argparse.Namespace) -> None:
     """Poll every account from the live service and sync what has landed, once or at intervals."""
     spark = build_session(settings={"spark.speculation": "false"})
     landing, warehouse = Landing(spark, options.landing), Warehouse(spark, options.warehouse)
-    connect = partial(HttpConnection, Endpoints(options.service_url, options.token_url))
-    service = LiveService(connect, options.workers, options.requests_per_second)
+    endpoints = Endpoints(options.service_url, options.token_url)
+    service = LiveService.at(spark, endpoints, options.workers, options.requests_per_second, options.max_attempts)
     database = _database(spark, options.jdbc_url) if options.jdbc_url else None
 
     def one_cycle() -> None:
         accounts = _accounts(spark, options.accounts)
         if database:
             database.prepare(CONTRACTS)
-        poll(service, next_polls(accounts, landing, warehouse), (database or warehouse).read(CONTRACTS), landing)
+            known_among = partial(database.stored_keys, CONTRACTS)
+        else:
+            known_among = partial(stored_keys, warehouse.layers(CONTRACTS))
+        poll(service, next_polls(accounts, landing, warehouse), known_among, landing)
         if database:
             sync_database(unsynced(landing, accounts, warehouse), database, warehouse)
         elif not options.land_only:
@@ -84,7 +88,7 @@ def follow_landing(options: argparse.Namespace) -> None:
 
 
 def export_tables(options: argparse.Namespace) -> None:
-    """Write a warehouse's current tables as a new dataset, for the analysis jobs and for other engines."""
+    """Write a warehouse's current tables as a new dataset, in plain Parquet for other engines."""
     warehouse = Warehouse(build_session(), options.warehouse)
     commit = warehouse.latest()
     for table in SYNCED_TABLES:
@@ -131,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     poller.add_argument("--token-url", required=True)
     poller.add_argument("--workers", type=int, default=8, help="how many tasks talk to the service at once")
     poller.add_argument("--requests-per-second", type=float, default=10, help="the limit for all tasks together")
+    poller.add_argument("--max-attempts", type=int, default=MAX_ATTEMPTS, help="per rate-limited request and cycle")
     poller.add_argument("--every", help="keep polling at this interval, such as '24 hours'")
     target = poller.add_mutually_exclusive_group()
     target.add_argument("--jdbc-url", help="sync into this database; the warehouse then keeps only the reports")

@@ -8,7 +8,8 @@ from tradeloom.feeds.responses import answers
 from tradeloom.feeds.scans import COMPLETE, FAILED
 from tradeloom.functions.bodies import record_count
 from tradeloom.functions.trades import carries_items
-from tradeloom.schemas import ARRIVAL, NOT_FOUND, POLL
+from tradeloom.operators.joins import stack
+from tradeloom.schemas import ARRIVAL, FORBIDDEN, NOT_FOUND, POLL
 
 
 def listings(contracts: DataFrame) -> DataFrame:
@@ -40,19 +41,30 @@ def contract_sightings(contracts: DataFrame, stored: DataFrame) -> DataFrame:
     return sightings.join(stored_ids, "contract_id", "left").withColumn("known", known)
 
 
-def item_requests(contracts: DataFrame, stored: DataFrame) -> DataFrame:
+def item_requests(contracts: DataFrame, stored: DataFrame, retries: DataFrame | None = None) -> DataFrame:
     """One request per cycle and new item contract, made by the poll that listed it first.
 
-    ``contract_page`` and ``contract_pos`` place that listing, and so order the poll's requests.
+    ``contract_page`` and ``contract_pos`` place that listing, and so order the poll's requests. A
+    ``contract_id`` that ``retries`` names for a ``cycle`` counts as new in it, even if it is stored.
     """
+    sightings, is_wanted = contract_sightings(contracts, stored), ~F.col("known")
+    if retries is not None:
+        sightings = sightings.join(retries.withColumn("is_retry", F.lit(True)), ["contract_id", "cycle"], "left")
+        is_wanted |= F.col("is_retry")
     return (
-        contract_sightings(contracts, stored)
-        .where(~F.col("known") & F.col("offer").isNotNull())
+        sightings.where(is_wanted & F.col("offer").isNotNull())
         .select("cycle", "contract_id", "offer.*")
         .withColumnsRenamed({"page_no": "contract_page", "pos": "contract_pos"})
     )
 
 
+def outstanding_items(item_responses: DataFrame, retries: DataFrame | None) -> DataFrame:
+    """Each ``contract_id`` that was asked for or due for a retry, and got neither its items nor a final refusal."""
+    is_final = record_count().isNotNull() | F.col("status").isin(FORBIDDEN, NOT_FOUND)
+    due = stack(rows.select("contract_id") for rows in (item_responses, retries) if rows is not None)
+    return due.subtract(item_responses.where(is_final).select("contract_id"))
+
+
 def item_answers(item_responses: DataFrame) -> DataFrame:
     """The answer to every item request that was recorded."""
     return answers(item_responses.select(*POLL, "contract_id", "response_id", "status", "body"), "contract_id")

@@ -10,16 +10,20 @@ from tradeloom.functions.bodies import settles
 from tradeloom.operators.joins import stack
 from tradeloom.operators.merge import keep_first
 from tradeloom.schemas import ACCOUNTS, POLL, RESPONSE_TABLES, Table
+from tradeloom.session import read_in_small_batches
 
 
 class Responses:
     """What the service returned over some cycles, with the accounts that are being polled.
 
     ``read`` opens a table. It is called on first use, so a job never lists files it does not need.
+    ``item_retries`` names, per ``cycle``, each ``contract_id`` whose items a poller still had to get.
     """
 
-    def __init__(self, spark: SparkSession, read: Callable[[Table], DataFrame]):
+    def __init__(self, spark: SparkSession, read: Callable[[Table], DataFrame], item_retries: DataFrame | None = None):
+        read_in_small_batches(spark)
         self.spark = spark
+        self.item_retries = item_retries
         self.table = cache(read)
         self._cycles: list[int] | None = None
 
@@ -50,7 +54,7 @@ class Responses:
         def read(table: Table) -> DataFrame:
             return self.accounts if table == ACCOUNTS else self.table(table).where(condition)
 
-        return Responses(self.spark, read)
+        return Responses(self.spark, read, self.item_retries)
 
     def of_cycles(self, cycles: Collection[int]) -> "Responses":
         return self.where(F.col("cycle").isin(list(cycles)))

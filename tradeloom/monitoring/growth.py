@@ -1,4 +1,4 @@
-"""How the synced tables grew, cycle by cycle."""
+"""How the synced tables grew, cycle by cycle, and what they hold now."""
 
 from collections.abc import Iterable, Sequence
 from itertools import pairwise
@@ -6,9 +6,9 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeloom.operators.joins import stack
+from tradeloom.operators.joins import lookup_join, stack
 from tradeloom.operators.merge import INSERT, UPDATE
-from tradeloom.schemas import SYNCED_TABLES, Table
+from tradeloom.schemas import CONTRACTS, ITEMS, SYNCED_TABLES, TRANSACTIONS, Table
 from tradeloom.sinks.warehouse import Commit, Warehouse
 
 
@@ -32,6 +32,34 @@ def table_growth(warehouse: Warehouse, cycles: Sequence[int]) -> DataFrame:
     )
 
 
+def table_totals(warehouse: Warehouse) -> DataFrame:
+    """Control totals of the synced tables, to reconcile two warehouses by.
+
+    One row per table, character and ``state``: a transaction's side, a contract's status, or whether an
+    item is included. It has the ``row_count``, the keys' exclusive or, the ``units`` and the ``latest`` date.
+    """
+    contracts = warehouse.read(CONTRACTS)
+    items = lookup_join(warehouse.read(ITEMS), contracts.select("contract_id", "character_id"), ["contract_id"], "left")
+    figures = {
+        TRANSACTIONS: warehouse.read(TRANSACTIONS).withColumn("state", F.col("is_buy_order").cast("string")),
+        CONTRACTS: contracts.withColumnsRenamed({"status": "state", "date_completed": "date"}),
+        ITEMS: items.withColumn("state", F.col("is_included").cast("string")),
+    }
+    labelled = (
+        rows.withColumns({"table_name": F.lit(table.name), "key": F.col(*table.key)}) for table, rows in figures.items()
+    )
+    return (
+        stack(labelled)
+        .groupBy("table_name", "character_id", "state")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.bit_xor("key").alias("key_checksum"),
+            F.sum("quantity").alias("units"),
+            F.max("date").alias("latest"),
+        )
+    )
+
+
 def _events(warehouse: Warehouse, history: Sequence[Commit], table: Table, cycles: Sequence[int]) -> DataFrame:
     """A row per change since the first of the cycles. The rows from before count as inserts of a null cycle."""
     start, cycle_of_update = history[-1], {}

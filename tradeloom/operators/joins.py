@@ -30,9 +30,12 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Count a materialised lookup of a few fixed-width columns, and mark it for broadcast if it is small.
 
     Adaptive execution learns an aggregate's size only after it has begun to shuffle the other side
-    of the join. When that side is a whole table, it pays to know beforehand.
+    of the join. When that side is a whole table, it pays to know beforehand. No count is needed if the
+    lookup's files are already within the session's broadcast threshold.
     """
-    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+    estimated_bytes = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return F.broadcast(lookup) if estimated_bytes <= threshold or lookup.count() <= MAX_BROADCAST_ROWS else lookup
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

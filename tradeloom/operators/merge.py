@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeloom.operators.joins import broadcast_if_small, stack
 from tradeloom.schemas import Table
 
 INSERT = "insert"
@@ -40,14 +41,38 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
     return reduce_per_key(rows, key, order, last=[name for name in rows.columns if name not in key])
 
 
+def stored_keys(stored: Sequence[DataFrame], keys: DataFrame) -> DataFrame:
+    """Those of some materialised keys that a table's layers hold, each once. Only the key columns are read."""
+    held = stack(layer.select(*keys.columns) for layer in stored)
+    return held.join(broadcast_if_small(keys), keys.columns, "left_semi").distinct()
+
+
+def probe(stored: Sequence[DataFrame], batch: DataFrame, table: Table) -> list[DataFrame]:
+    """A table's layers, narrowed to the rows whose keys a materialised batch has.
+
+    The key columns are probed alone. Whole rows are then read only between the lowest and the
+    highest key that was found, by a filter that skips key-ordered files. New keys, however old, do
+    not widen that range. A table whose rows never change needs nothing but its keys.
+    """
+    key, lead = list(table.key), table.key[0]
+    wanted = broadcast_if_small(batch.select(*key))
+    found = [layer.join(wanted, key, "left_semi") for layer in stored]
+    if not table.updates:
+        return found
+    # The ends travel as text, because a clock time would be shifted by the session's time zone.
+    ends = stack(layer.select(lead) for layer in found).agg(F.min(lead).cast("string"), F.max(lead).cast("string"))
+    in_range = F.col(lead).between(*(F.lit(end).cast(table.types[lead]) for end in ends.first()))
+    return [layer.where(in_range) for layer in found]
+
+
 def changes(stored: Sequence[DataFrame], incoming: DataFrame, table: Table, per: Sequence[str] = ()) -> DataFrame:
     """The rows that merging ``incoming``, one row per key, would insert or really alter.
 
     Gives the table's columns as they are after the merge, ``change_type``, and the row as it was
     as the struct ``before``. Keys that arrive again unchanged, usually most of a batch, are left out.
 
-    ``stored`` is the table as one or more layers, of which the first with a key has its row. Each
-    is joined by itself, so a bucketed layer is not shuffled.
+    ``stored`` is the table as one or more layers, of which the first with a key has its row. Narrow
+    a large table down with ``probe`` first.
 
     With ``per=["cycle"]``, ``incoming`` has one row per key and cycle, and the result is that of
     merging the cycles one after the other. The stored table is still read only once.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tradeloom.feeds.responses import Responses, without_copies
 from tradeloom.functions.aggregates import total
 from tradeloom.functions.bodies import record_count
-from tradeloom.monitoring.loads import LOAD_COUNTS
+from tradeloom.monitoring.growth import table_totals
 from tradeloom.plans.sync import seeded_warehouse, sync
 from tradeloom.schemas import ACCOUNTS, RESPONSE_TABLES, SYNCED_TABLES
 from tradeloom.sinks.folders import read_folder, replacing_partitions
@@ -64,9 +64,9 @@ def archive_responses(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def sync_from_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """A restore drill: archive a dataset's responses, sync from those files alone, and return the load counts."""
+    """A restore drill: archive a dataset's responses, sync from those files alone, and total the merged tables."""
     warehouse = seeded_warehouse(spark, data_dir, out_dir, SYNCED_TABLES)
     responses, folder = read_responses(spark, data_dir), f"{warehouse.root}/archive"
     write_archive(responses, folder)
     sync(restore_responses(responses.accounts, folder), warehouse, at_once=True)
-    return warehouse.read(LOAD_COUNTS)
+    return table_totals(warehouse)

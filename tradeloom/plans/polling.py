@@ -2,25 +2,28 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradeloom.feeds.delivery import Delivery
-from tradeloom.feeds.items import item_answers, item_requests
+from tradeloom.feeds.items import item_answers, item_requests, outstanding_items
 from tradeloom.feeds.names import name_entries, name_requests, with_names
 from tradeloom.feeds.responses import Responses
 from tradeloom.functions.aggregates import total
 from tradeloom.functions.bodies import key_texts, record_count
 from tradeloom.functions.values import usable_id
-from tradeloom.monitoring.loads import LOAD_COUNTS
+from tradeloom.monitoring.growth import table_totals
 from tradeloom.operators.joins import stack
-from tradeloom.operators.merge import reduce_per_key
-from tradeloom.plans.sync import seeded_warehouse, sync
+from tradeloom.operators.merge import reduce_per_key, stored_keys
+from tradeloom.plans.sync import pending_cycles, seeded_warehouse, sync
 from tradeloom.schemas import (
     CONTRACTS,
     ITEM_RESPONSES,
+    ITEM_RETRIES,
     NAME_RESPONSES,
     POLL,
     RATE_LIMITED,
@@ -30,32 +33,45 @@ from tradeloom.schemas import (
 from tradeloom.sinks.folders import keep_by_cycle
 from tradeloom.sinks.warehouse import Warehouse
 from tradeloom.sources.dataset import read_responses, read_table
+from tradeloom.sources.http import Endpoints
 from tradeloom.sources.landing import Landing
+from tradeloom.sources.live import LiveService
 from tradeloom.sources.recorded import RecordedService
+from tradeloom.sources.replay import ReplayedService
 from tradeloom.sources.service import Service
 from tradeloom.workspace import Scratch, checkpoint, new_folder
 
 log = logging.getLogger(__name__)
 
 
-def poll(service: Service, polls: DataFrame, known_contracts: DataFrame, landing: Landing) -> list[int]:
+def poll(
+    service: Service, polls: DataFrame, known_among: Callable[[DataFrame], DataFrame], landing: Landing
+) -> list[int]:
     """Land everything a sync needs for some polls, announce their cycles and return them.
 
-    Pages come first, then the items of contracts that are not in ``known_contracts``, then the
+    Pages come first, then the items of contracts that ``known_among`` does not find, then the
     names of the item types each poll met. The stages run one after the other, so that they never
     compete for the rate limit, and each is written before it is read, so nothing is asked twice.
+    Items that an earlier cycle failed to get are asked for again whenever their contract is listed.
     """
     with Scratch(landing.spark) as scratch:
         polls = scratch.keep(polls)
         accounts = polls.select("account_ord", "character_id").distinct()
         cycles = sorted(row.cycle for row in polls.select("cycle").distinct().collect())
 
+        if earlier := [cycle for cycle in landing.announced() if cycle < min(cycles, default=cycle)]:
+            last = landing.read(accounts, earlier[-1:])
+            retries = outstanding_items(last.item_responses, last.item_retries).withColumn("cycle", F.lit(cycles[0]))
+            landing.land(ITEM_RETRIES, scratch.keep(retries), cycles)
+
         pages = scratch.keep(service.pages(polls))
         for feed in ("transactions", "contracts"):
             landing.land(RESPONSE_TABLES[feed], pages.where(F.col("feed") == feed), cycles)
-        delivery = Delivery(landing.read(accounts, cycles), keep_scans=scratch.keep)
+        delivery = Delivery(landing.read(accounts, cycles), keep_scans=scratch.keep, keep_records=scratch.keep)
 
-        landing.land(ITEM_RESPONSES, service.items(item_requests(delivery.contracts, known_contracts)), cycles)
+        known = known_among(delivery.contracts.select("contract_id").dropna())
+        wanted = item_requests(delivery.contracts, known, delivery.responses.item_retries)
+        landing.land(ITEM_RESPONSES, service.items(wanted), cycles)
         items = item_answers(landing.read(accounts, cycles).item_responses)
 
         with_types = {"transactions": delivery.transaction_pages, "items": items}
@@ -70,7 +86,7 @@ def next_polls(accounts: DataFrame, landing: Landing, warehouse: Warehouse | Non
 
     A cycle that was never announced is thereby redone.
     """
-    synced = warehouse.latest().finished_for(SYNCED_TABLES) if warehouse else []
+    synced = chain(*warehouse.latest().finished.values()) if warehouse else []
     return accounts.withColumn("cycle", F.lit(max([*landing.announced(), *synced], default=0) + 1))
 
 
@@ -89,16 +105,24 @@ def repeat_every(spark: SparkSession, job: Callable[[], object], interval: str =
 
 
 def poll_live_service(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, service: Service | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    service: Service | None = None,
+    service_url: str | None = None,
+    token_url: str | None = None,
 ) -> DataFrame:
     """Poll a dataset's accounts into a landing zone, and count per poll and feed what came back.
 
-    With a ``LiveService`` this is one new cycle. Without a service nothing goes over the network:
-    the dataset's recording and name directory stand in, and all its cycles are polled again.
+    Given the two addresses, or a ``service`` of your own, this is one new cycle and reads only the
+    accounts and the stored contracts. Otherwise the same poller runs with the dataset's recording in
+    place of the network, and polls all its cycles again.
     """
     landing = Landing(spark, out_dir or new_folder(spark, "landing"))
     dataset = read_responses(spark, data_dir)
-    cycles = poll(*_service_and_polls(service, dataset, landing), read_table(spark, data_dir, CONTRACTS), landing)
+    service = service or _service_at(spark, service_url, token_url)
+    known_among = partial(stored_keys, [read_table(spark, data_dir, CONTRACTS)])
+    cycles = poll(*_service_and_polls(service, dataset, landing), known_among, landing)
     return (
         landing.read(dataset.accounts, cycles)
         .stacked()
@@ -114,20 +138,27 @@ def poll_live_service(
 
 
 def poll_and_sync(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, service: Service | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    service: Service | None = None,
+    service_url: str | None = None,
+    token_url: str | None = None,
 ) -> DataFrame:
-    """The daily job from end to end: poll as ``poll_live_service`` does, then sync. Returns the load counts."""
+    """The daily job from end to end: poll as ``poll_live_service`` does, sync, and total the merged tables."""
     warehouse = seeded_warehouse(spark, data_dir, out_dir, SYNCED_TABLES)
     landing = Landing(spark, f"{warehouse.root}/landing")
     dataset = read_responses(spark, data_dir)
-    poll(*_service_and_polls(service, dataset, landing, warehouse), warehouse.read(CONTRACTS), landing)
+    service = service or _service_at(spark, service_url, token_url)
+    known_among = partial(stored_keys, warehouse.layers(CONTRACTS))
+    poll(*_service_and_polls(service, dataset, landing, warehouse), known_among, landing)
     sync(unsynced(landing, dataset.accounts, warehouse), warehouse, at_once=True)
-    return warehouse.read(LOAD_COUNTS)
+    return table_totals(warehouse)
 
 
 def unsynced(landing: Landing, accounts: DataFrame, warehouse: Warehouse) -> Responses:
     """The landed cycles that a warehouse has not finished, including any that an earlier run left behind."""
-    return landing.read(accounts, warehouse.latest().unfinished(landing.announced(), SYNCED_TABLES))
+    return landing.read(accounts, pending_cycles(warehouse, landing.announced(), SYNCED_TABLES))
 
 
 def poll_recorded_service(
@@ -161,10 +192,16 @@ def _type_ids(responses: DataFrame) -> DataFrame:
     return responses.select(*POLL, F.explode(ids).alias("type_id"))
 
 
+def _service_at(spark: SparkSession, service_url: str | None, token_url: str | None) -> Service | None:
+    if bool(service_url) != bool(token_url):
+        raise ValueError("give both service_url and token_url, or neither")
+    return LiveService.at(spark, Endpoints(service_url, token_url)) if service_url else None
+
+
 def _service_and_polls(
     service: Service | None, dataset: Responses, landing: Landing, warehouse: Warehouse | None = None
 ) -> tuple[Service, DataFrame]:
     if service is not None:
         return service, next_polls(dataset.accounts, landing, warehouse)
-    log.warning("No live service given: the recorded responses stand in for it.")
-    return RecordedService(dataset), dataset.polls()
+    log.warning("No live service given: the recorded responses stand in for the network.")
+    return ReplayedService(dataset), dataset.polls()

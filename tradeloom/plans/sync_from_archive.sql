@@ -1,2 +1,3 @@
 -- The archive loses nothing, so it delivers what the responses deliver.
-{{load_counts}}
+WITH {{_totals}}
+FROM totals

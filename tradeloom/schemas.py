@@ -9,8 +9,13 @@ ARRIVAL = (*POLL, "page_no", "pos")
 
 # The service's protocol: HTTP statuses, request sizes and the wait when a rate limit names none.
 OK = 200
+BAD_REQUEST = 400
+UNAUTHORIZED = 401
+FORBIDDEN = 403
 NOT_FOUND = 404
 RATE_LIMITED = 420
+TOO_MANY_REQUESTS = 429
+SERVER_ERROR = 500
 FULL_PAGE_RECORDS = 2500
 IDS_PER_NAME_REQUEST = 1000
 DEFAULT_WAIT_SECONDS = 60
@@ -182,6 +187,15 @@ CONTRACT_PAGES = Table("contract_pages", f"{_RESPONSE}, page_no int, total_pages
 ITEM_RESPONSES = Table("item_responses", f"{_RESPONSE}, contract_id bigint")
 NAME_RESPONSES = Table("name_responses", f"{_RESPONSE}, feed string")
 
+SIGN_IN_RESPONSES = Table(
+    "sign_in_responses",
+    "response_id bigint, cycle int, account_ord bigint, received_at timestamp_ntz, status int, "
+    "has_token boolean, expires_in int, error string",
+)
+
+# The contracts whose items were still outstanding when a cycle began.
+ITEM_RETRIES = Table("item_retries", "cycle int, contract_id bigint")
+
 RESPONSE_TABLES = {
     "transactions": TRANSACTION_PAGES,
     "contracts": CONTRACT_PAGES,

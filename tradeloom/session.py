@@ -11,8 +11,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # JSON compresses well in a shuffle and is costly to parse, so even a small partition is worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # A body can be half a megabyte, and the default of 4,096 rows per batch would not fit a task.
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Every cycle runs the same plans, so their generated classes are kept and shared between streams.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -45,6 +43,12 @@ def stateful_session(spark: SparkSession) -> SparkSession:
     return session
 
 
+def read_in_small_batches(spark: SparkSession, rows: int = 256) -> None:
+    """Lower the session's Parquet batch size. With values of half a megabyte, the default would not fit a task."""
+    setting = "spark.sql.parquet.columnarReaderBatchSize"
+    spark.conf.set(setting, min(int(spark.conf.get(setting)), rows))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

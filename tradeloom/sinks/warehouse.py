@@ -3,9 +3,9 @@
     <root>/<table>/update_no=<n>/    the rows that update n wrote to the table
     <root>/commits/<n>.json          published last; names the updates that make up each table
 
-An update writes only the rows it inserts or alters, and readers lay those over the table's last
-full copy. A large full copy is bucketed by key. So a merge neither rewrites nor shuffles the
-history: it shuffles the batch and writes the changes.
+An update writes only the rows it inserts or alters, in key order, and readers lay the altered rows
+over the inserted ones. So a merge neither rewrites nor shuffles the history: it probes the stored
+keys, reads whole rows only where it found some, and writes the changes.
 
 Readers go by the latest commit alone. The files of an update that stopped halfway are invisible,
 and are replaced when the update is run again. A warehouse has one writer at a time.
@@ -15,16 +15,18 @@ import json
 from collections.abc import Collection, Iterable, Mapping
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradeloom import files
-from tradeloom.operators.merge import INSERT, changes, keep_last, overlay
+from tradeloom.operators.joins import broadcast_if_small
+from tradeloom.operators.merge import INSERT, UPDATE, changes, keep_last, probe
 from tradeloom.schemas import Table
-from tradeloom.session import run_together, shuffle_partitions
-from tradeloom.sinks.buckets import read_bucketed, write_bucketed
+from tradeloom.session import run_together
 from tradeloom.sinks.folders import no_rows
+from tradeloom.workspace import checkpoint
 
 
 @dataclass
@@ -32,13 +34,12 @@ class Commit:
     """The state of a warehouse after update ``number``.
 
     Per table it has the cycles, or stream batches, that are ``finished``; the ``updates`` to read,
-    of which a keyed table's first is a full copy; that copy's ``buckets``, if any; and the ``columns``.
+    of which a keyed table's first is a full copy; and the ``columns``.
     """
 
     number: int = 0
     finished: dict[str, list[int]] = field(default_factory=dict)
     updates: dict[str, list[int]] = field(default_factory=dict)
-    buckets: dict[str, int] = field(default_factory=dict)
     columns: dict[str, list[str]] = field(default_factory=dict)
 
     def updates_of(self, table: Table) -> list[int]:
@@ -48,7 +49,7 @@ class Commit:
         """The cycles that tables which are written together have taken in."""
         first, *others = (self.finished.get(table.name, []) for table in tables)
         if any(other != first for other in others):
-            raise ValueError(f"{', '.join(table.name for table in tables)} have not taken in the same cycles")
+            raise ValueError(f"{', '.join(table.name for table in tables)} are out of step; run a batch sync first")
         return first
 
     def unfinished(self, cycles: Iterable[int], tables: Collection[Table]) -> list[int]:
@@ -61,16 +62,11 @@ class Commit:
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, compact_at: int = 16, bucket_from_rows: int = 1_000_000):
-        """Open the warehouse at ``root``, which need not exist yet.
-
-        A keyed table gets a new full copy once it consists of ``compact_at`` updates. A copy of at
-        least ``bucket_from_rows`` rows has one bucket per shuffle partition.
-        """
+    def __init__(self, spark: SparkSession, root: str, fold_at: int = 16):
+        """Open the warehouse at ``root``, which need not exist yet. A table is folded at ``fold_at`` updates."""
         self.spark = spark
         self.root = files.qualified(spark, root)
-        self.compact_at = compact_at
-        self.bucket_from_rows = bucket_from_rows
+        self.fold_at = max(fold_at, 3)
         self._commits_seen = 0
 
     def latest(self) -> Commit:
@@ -89,25 +85,20 @@ class Warehouse:
 
     def read(self, table: Table, commit: Commit | None = None) -> DataFrame:
         """A table as of a commit, by default the latest. A table that was never written is empty."""
-        return reduce(lambda newer, older: overlay(older, newer, table.key), self.layers(table, commit))
+        *altered, inserted = self.layers(table, commit)
+        for rows in altered:
+            kept = inserted.join(broadcast_if_small(rows.select(*table.key)), list(table.key), "left_anti")
+            inserted = kept.unionByName(rows)
+        return inserted.select(*table.columns)
 
     def layers(self, table: Table, commit: Commit | None = None) -> list[DataFrame]:
-        """The rows changed since a table's full copy, if there are any, and then that copy."""
-        commit = commit or self.latest()
-        updates, buckets = commit.updates_of(table), commit.buckets.get(table.name)
-        if not table.key:
-            return [self.read_updates(table, updates).select(*table.columns)]
-        if buckets:
-            full_copy = read_bucketed(self.spark, table, self.folder(table, updates[0]), buckets)
-        else:
-            full_copy = self.read_updates(table, updates[:1]).select(*table.columns)
-        if len(updates) <= 1:
-            return [full_copy]
-
-        changed = self.read_updates(table, updates[1:]).drop("change_type")
-        if len(updates) > 2:
-            changed = keep_last(changed, table.key, ["update_no"])
-        return [changed.select(*table.columns), full_copy]
+        """The latest version of every altered row, if there can be any, and then all rows as they were inserted."""
+        updates = (commit or self.latest()).updates_of(table)
+        layers = [self.read_updates(table, updates).where(F.col("change_type") == INSERT)]
+        if table.key and len(updates) > 1:
+            altered = self.read_updates(table, updates[1:]).where(F.col("change_type") == UPDATE)
+            layers.insert(0, keep_last(altered, table.key, ["update_no"]) if len(updates) > 2 else altered)
+        return [layer.select(*table.columns) for layer in layers]
 
     def read_updates(self, table: Table, updates: Iterable[int]) -> DataFrame:
         """The rows that some updates wrote, with their ``update_no`` and ``change_type``."""
@@ -155,22 +146,25 @@ class Warehouse:
         update.replace(table, rows)
         return self.read(table, update.commit())
 
-    def compact(self, table: Table) -> None:
-        """Write a new full copy of a keyed table, which spares readers from combining its changes."""
-        self.publish(table, self.read(table))
+    def fold(self, table: Table) -> None:
+        """Combine a table's latest updates into one, so that readers open few folders. The full copy stays as it is.
 
-    def needs_compacting(self, table: Table, commit: Commit) -> bool:
-        """Whether a table has too many updates, or was just created by a merge and is worth bucketing."""
-        updates = commit.updates_of(table)
-        if len(updates) == 1 and table.name not in commit.buckets:
-            return self.read(table, commit).count() >= self.bucket_from_rows
-        return len(updates) >= self.compact_at
+        An earlier fold is taken in only once the updates after it span as many commits as it does.
+        """
+        update = self.begin()
+        updates = update.base.updates_of(table)
+        small = (at for at in range(1, len(updates)) if updates[at] - updates[at - 1] <= updates[-1] - updates[at])
+        first = next(small, len(updates) - 2)
+        rows = self.read_updates(table, updates[first:])
+        latest = keep_last(rows, table.key, ["update_no"]) if table.key else rows
+        update.write(table, _in_key_ranges(latest.drop("update_no"), table), updates[:first])
+        update.commit()
 
     def superseded_folders(self, table: Table) -> list[str]:
         """The folders that only older commits read. When to give those up is the operator's decision."""
-        oldest_in_use = min(self.latest().updates_of(table), default=0)
-        folders = (self.folder(table, number) for number in range(1, oldest_in_use))
-        return [folder for folder in folders if files.exists(self.spark, folder)]
+        commit = self.latest()
+        unused = sorted(set(range(1, commit.number)) - set(commit.updates_of(table)))
+        return [folder for number in unused if files.exists(self.spark, folder := self.folder(table, number))]
 
 
 class Update:
@@ -182,7 +176,7 @@ class Update:
         self._warehouse = warehouse
         self._next = deepcopy(base)
         self._next.number += 1
-        self._merged: list[Table] = []
+        self._written: list[Table] = []
 
     def read(self, table: Table) -> DataFrame:
         """A table as it was when the update began."""
@@ -197,27 +191,24 @@ class Update:
 
     def merge(self, table: Table, incoming: DataFrame) -> None:
         """Merge one row per key into a keyed table, by the table's rule. A missing table is created."""
-        self.write_changes(table, changes(self.layers(table), incoming, table))
+        incoming = checkpoint(incoming.select(*table.columns))
+        self.write_changes(table, changes(probe(self.layers(table), incoming, table), incoming, table))
 
     def write_changes(self, table: Table, changed: DataFrame) -> None:
         """Store what ``operators.merge.changes`` found."""
         if earlier := self.base.updates_of(table):
-            self._write(table, _in_few_files(changed.select(*table.columns, "change_type")), earlier)
+            rows = _in_few_files(changed.select(*table.columns, "change_type"))
+            self.write(table, rows.sortWithinPartitions(*table.key), earlier)
         else:
-            self._write(table, changed.select(*table.columns), [])
-        self._merged.append(table)
+            self.replace(table, changed)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table without a key."""
-        self._write(table, _in_few_files(rows.select(*table.columns)), self.base.updates_of(table))
+        self.write(table, _in_few_files(rows.select(*table.columns)), self.base.updates_of(table))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the whole table."""
-        warehouse = self._warehouse
-        self._next.buckets.pop(table.name, None)
-        if table.key and rows.count() >= warehouse.bucket_from_rows:
-            self._next.buckets[table.name] = shuffle_partitions(warehouse.spark)
-        self._write(table, rows.select(*table.columns), [])
+        self.write(table, _in_key_ranges(rows.select(*table.columns), table), [])
 
     def declare(self, table: Table) -> None:
         """Record a table's columns. They may grow, but a writer that lacks some would lose data."""
@@ -232,21 +223,24 @@ class Update:
         for table in tables:
             commit.finished[table.name] = sorted({*commit.finished.get(table.name, ()), *finished})
         files.publish_text(self.spark, warehouse.commit_path(commit.number), json.dumps(asdict(commit)))
-        for table in self._merged:
-            if warehouse.needs_compacting(table, commit):
-                warehouse.compact(table)
+        for table in self._written:
+            if len(commit.updates_of(table)) >= warehouse.fold_at:
+                warehouse.fold(table)
         return commit
 
-    def _write(self, table: Table, rows: DataFrame, earlier: list[int]) -> None:
+    def write(self, table: Table, rows: DataFrame, earlier: list[int]) -> None:
+        """Make a table consist of some earlier updates and then these rows."""
         if files.exists(self.spark, self._warehouse.commit_path(self._next.number)):
             raise FileExistsError(f"update {self._next.number} was already committed by another writer")
         self.declare(table)
-        folder, buckets = self._warehouse.folder(table, self._next.number), self._next.buckets.get(table.name)
-        if buckets and not earlier:
-            write_bucketed(rows, table, folder, buckets)
-        else:
-            rows.write.mode("overwrite").parquet(folder)
+        rows.write.mode("overwrite").parquet(self._warehouse.folder(table, self._next.number))
         self._next.updates[table.name] = [*earlier, self._next.number]
+        self._written.append(table)
+
+
+def _in_key_ranges(rows: DataFrame, table: Table) -> DataFrame:
+    """Each file gets a range of keys, which lets a filter on the key skip it. Adaptive execution sizes them."""
+    return rows.repartitionByRange(*table.key).sortWithinPartitions(*table.key) if table.key else _in_few_files(rows)
 
 
 def _in_few_files(rows: DataFrame) -> DataFrame:

@@ -4,8 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradeloom import files
 from tradeloom.feeds.responses import Responses
-from tradeloom.schemas import CONTRACTS, ITEMS, LEGACY_TRANSACTIONS, TRANSACTIONS, Table
+from tradeloom.schemas import CONTRACTS, ITEMS, LEGACY_TRANSACTIONS, SYNCED_TABLES, TRANSACTIONS, Table
+from tradeloom.sinks.warehouse import Warehouse
 
 # A dataset holds the keyed tables as they stood before its responses, under these names.
 _STORED_AS = {
@@ -21,6 +23,11 @@ def table_path(data_dir: str, table: Table) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """A dataset's table. The folder may also be a warehouse, whose synced tables are then read as they are now."""
+    if table in SYNCED_TABLES and not files.exists(spark, table_path(data_dir, table)):
+        warehouse = Warehouse(spark, data_dir)
+        if (commit := warehouse.latest()).number:
+            return warehouse.read(table, commit)
     return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
 
 

@@ -1,6 +1,7 @@
 """A connection to the service over HTTPS, with OAuth sign-in and pacing."""
 
 import json
+import math
 import os
 import re
 import time
@@ -12,31 +13,49 @@ from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 
-from tradeloom.schemas import OK
+from pyarrow import fs
+
+from tradeloom.schemas import BAD_REQUEST, OK, RATE_LIMITED, SERVER_ERROR, TOO_MANY_REQUESTS, UNAUTHORIZED
 from tradeloom.sources.paging import Reply, Request
 
 TIMEOUT_SECONDS = 30
 MAX_ATTEMPTS = 10
-UNAUTHORIZED = 401
 
 # How long an access token is taken to last when the sign-in does not say, and how early it is renewed.
 _TOKEN_SECONDS = 600
 _RENEWAL_SECONDS = 60
 
-# The path of each feed, and the ends of the names of the page-count and the wait header.
+# The path of each feed.
 _PATHS = {
     "transactions": "characters/{character_id}/wallet/transactions/",
     "contracts": "characters/{character_id}/contracts/?page={page_no}",
     "items": "characters/{character_id}/contracts/{contract_id}/items/",
     "names": "universe/names/",
 }
-_PAGES_HEADER = "x-pages"
-_WAIT_HEADER = "-error-limit-reset"
 
 
 class Endpoints(NamedTuple):
+    """Where the service is, and the headers in which it gives a page count and the seconds to wait."""
+
     service_url: str
     token_url: str
+    pages_header: str = "X-Pages"
+    wait_header: str = "X-ESI-Error-Limit-Reset"
+
+
+class SharedWait:
+    """The time until which a rate limit stops every task, kept as the names of empty files in a shared folder."""
+
+    def __init__(self, folder: str):
+        self._system, self._folder = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
+
+    def extend(self, until: float) -> None:
+        self._system.create_dir(self._folder)
+        self._system.open_output_stream(f"{self._folder}/{math.ceil(until)}").close()
+
+    def until(self) -> int:
+        marks = self._system.get_file_info(fs.FileSelector(self._folder, allow_not_found=True))
+        return max((int(mark.base_name) for mark in marks), default=0)
 
 
 def environment_credentials(character_id: int) -> Mapping[str, str]:
@@ -51,7 +70,11 @@ def environment_credentials(character_id: int) -> Mapping[str, str]:
 
 
 class HttpConnection:
-    """Every failure becomes a reply, so one account's trouble never stops a task."""
+    """Every failure becomes a reply, so one account's trouble never stops a task.
+
+    Requests, sign-ins included, leave at least ``pause`` seconds apart. One that is rate-limited is
+    sent up to ``max_attempts`` times; what it was to fetch is asked for again in the next cycle.
+    """
 
     def __init__(
         self,
@@ -60,20 +83,23 @@ class HttpConnection:
         credentials: Callable[[int], Mapping[str, str]] = environment_credentials,
         urlopen: Callable = urllib.request.urlopen,
         clock=time,
+        shared_wait: SharedWait | None = None,
+        max_attempts: int = MAX_ATTEMPTS,
     ):
         self._endpoints = endpoints
         self._pause = pause
         self._credentials = credentials
         self._urlopen = urlopen
         self._clock = clock
-        self._not_before = clock.monotonic()
+        self._shared_wait = shared_wait
+        self._max_attempts = max_attempts
+        self._not_before = clock.time()
         self._signed_in, self._token, self._renew_at = None, None, 0.0
 
     def send(self, request: Request, attempt: int) -> Reply | None:
-        if attempt > MAX_ATTEMPTS:
+        if attempt > self._max_attempts:
             return None
-        self._clock.sleep(max(self._not_before - self._clock.monotonic(), 0))
-        self._not_before = self._clock.monotonic() + self._pause
+        self._await_turn()
         try:
             reply = self._exchange(request)
         except (OSError, HTTPException):
@@ -81,7 +107,9 @@ class HttpConnection:
         return reply._replace(received_at=datetime.now(UTC).replace(tzinfo=None))
 
     def wait(self, seconds: int) -> None:
-        self._not_before = max(self._not_before, self._clock.monotonic() + seconds)
+        self._not_before = max(self._not_before, self._clock.time() + seconds)
+        if self._shared_wait:
+            self._shared_wait.extend(self._not_before)
 
     def _exchange(self, request: Request) -> Reply:
         cursor = "" if request.from_id is None else f"?from_id={request.from_id}"
@@ -90,25 +118,44 @@ class HttpConnection:
         if request.feed == "names":
             call.data = json.dumps(request.ids).encode()
             call.add_header("Content-Type", "application/json")
-        elif token := self._access_token(request.character_id):
-            call.add_unredirected_header("Authorization", f"Bearer {token}")
+        elif refusal := self._sign_in(request.character_id):
+            return refusal
         else:
-            return Reply(UNAUTHORIZED)
+            call.add_unredirected_header("Authorization", f"Bearer {self._token}")
 
-        status, headers, body = self._fetch(call)
-        records, min_id = _page_summary(body) if status == OK else (None, None)
-        return Reply(status, _number(headers, _WAIT_HEADER), _number(headers, _PAGES_HEADER), records, min_id, body)
+        reply = self._send_in_turn(call)
+        records, min_id = _page_summary(reply.body) if reply.status == OK else (None, None)
+        return reply._replace(records=records, min_id=min_id)
 
-    def _access_token(self, character_id: int) -> str | None:
-        if character_id != self._signed_in or self._clock.monotonic() >= self._renew_at:
+    def _sign_in(self, character_id: int) -> Reply | None:
+        """Make sure of a token, or give the reply that stands for the failure, without the sign-in's body.
+
+        An outage or a rate limit keeps its status and is not remembered. A refusal becomes 401 and is.
+        """
+        if character_id != self._signed_in or self._clock.time() >= self._renew_at:
             form = urlencode({"grant_type": "refresh_token", **self._credentials(character_id)}).encode()
-            status, _, body = self._fetch(urllib.request.Request(self._endpoints.token_url, form))
-            grant = _parse(body) if status == OK else None
+            reply = self._send_in_turn(urllib.request.Request(self._endpoints.token_url, form))
+            if reply.status in (RATE_LIMITED, TOO_MANY_REQUESTS) or reply.status >= SERVER_ERROR:
+                return Reply(reply.status, reply.reset_seconds)
+            grant = _parse(reply.body) if reply.status < BAD_REQUEST else None
             grant = grant if isinstance(grant, dict) else {}
             lifetime = _integer(grant.get("expires_in"), bits=32) or _TOKEN_SECONDS
             self._signed_in, self._token = character_id, grant.get("access_token")
-            self._renew_at = self._clock.monotonic() + lifetime - _RENEWAL_SECONDS
-        return self._token
+            self._renew_at = self._clock.time() + lifetime - _RENEWAL_SECONDS
+        return None if self._token else Reply(UNAUTHORIZED)
+
+    def _await_turn(self) -> None:
+        """Sleep until the pace and all rate limits allow a request. Another task may prolong the wait meanwhile."""
+        self._clock.sleep(max(self._not_before - self._clock.time(), 0))
+        while self._shared_wait and (seconds := self._shared_wait.until() - self._clock.time()) > 0:
+            self._clock.sleep(seconds)
+
+    def _send_in_turn(self, call: urllib.request.Request) -> Reply:
+        self._await_turn()
+        self._not_before = self._clock.time() + self._pause
+        status, headers, body = self._fetch(call)
+        numbers = (_number(headers, name) for name in (self._endpoints.wait_header, self._endpoints.pages_header))
+        return Reply(status, *numbers, body=body)
 
     def _fetch(self, call: urllib.request.Request) -> tuple[int, Mapping[str, str], str]:
         try:
@@ -138,8 +185,8 @@ def _page_summary(body: str) -> tuple[int | None, int | None]:
     return len(records), min((value for value in ids if value is not None), default=None)
 
 
-def _number(headers: Mapping[str, str], name_end: str) -> int | None:
-    return _integer(next((value for name, value in headers.items() if name.lower().endswith(name_end)), None), bits=32)
+def _number(headers: Mapping[str, str], wanted: str) -> int | None:
+    return _integer(next((value for name, value in headers.items() if name.lower() == wanted.lower()), None), bits=32)
 
 
 def _integer(value: object, bits: int) -> int | None:

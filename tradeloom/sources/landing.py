@@ -1,6 +1,7 @@
 """The landing zone, where polls leave their responses and streams pick them up.
 
     <root>/<response table>/cycle=<n>/    the responses
+    <root>/item_retries/cycle=<n>/        the contracts whose items earlier cycles failed to get
     <root>/ready/<sequence>.json          names cycles of which everything has landed
 
 A scan can be judged only once all its pages are there. Streams therefore follow the announcements
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom import files
 from tradeloom.feeds.responses import Responses
-from tradeloom.schemas import ACCOUNTS, Table
+from tradeloom.schemas import ACCOUNTS, ITEM_RETRIES, Table
 from tradeloom.session import run_together
 from tradeloom.sinks.folders import no_rows, write_cycles
 
@@ -27,7 +28,7 @@ class Landing:
         self._announcements = f"{self.root}/ready"
 
     def land(self, table: Table, responses: DataFrame, cycles: Collection[int] = ()) -> None:
-        """Write responses to one of the four tables, in place of whatever their ``cycles`` held."""
+        """Write rows to one of the tables, in place of whatever their ``cycles`` held."""
         write_cycles(responses.select(*table.columns), f"{self.root}/{table.name}", lambda: cycles)
 
     def land_tables(self, responses: Responses, tables: Iterable[Table]) -> None:
@@ -60,7 +61,12 @@ class Landing:
 
     def read(self, accounts: DataFrame, cycles: Collection[int]) -> Responses:
         """The responses of some cycles. Other cycles' folders are not even listed."""
-        return Responses(self.spark, lambda table: accounts if table == ACCOUNTS else self._read(table, cycles))
+
+        def read(table: Table) -> DataFrame:
+            return accounts if table == ACCOUNTS else self._read(table, cycles)
+
+        has_retries = files.visible_names(self.spark, f"{self.root}/{ITEM_RETRIES.name}")
+        return Responses(self.spark, read, read(ITEM_RETRIES) if has_retries else None)
 
     def _read(self, table: Table, cycles: Collection[int]) -> DataFrame:
         root = f"{self.root}/{table.name}"

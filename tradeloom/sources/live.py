@@ -1,14 +1,19 @@
 """The live service, reached from a fixed number of tasks that share its rate limit."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import repeat
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tradeloom import files
 from tradeloom.schemas import POLL
-from tradeloom.sources.paging import Connection, Exchange, Request, ask, read_pages
+from tradeloom.sources.http import MAX_ATTEMPTS, Endpoints, HttpConnection, SharedWait
+from tradeloom.sources.paging import Connection, Exchange, Request, ask, ask_once, read_pages
 from tradeloom.sources.service import converse
+from tradeloom.workspace import new_folder
 
 _REPLY = "received_at timestamp_ntz, status int, reset_seconds int, body string"
 _PAGE = "feed string, page_no int, from_id bigint, total_pages int, attempt int, wait_seconds int"
@@ -17,6 +22,9 @@ _PAGE = "feed string, page_no int, from_id bigint, total_pages int, attempt int,
 _BITS_PER_CYCLE = 44
 MAX_WORKERS = 2**11
 
+# Turns a task's rows into its requests, each with the connection to send it over.
+Connector = Callable[[Iterator[dict]], Iterable[tuple[dict, Connection]]]
+
 
 class LiveService:
     def __init__(self, connect: Callable[[float], Connection], workers: int = 8, requests_per_second: float = 10):
@@ -27,42 +35,64 @@ class LiveService:
         self._workers = workers
         self._pause = workers / requests_per_second
 
+    @classmethod
+    def at(
+        cls,
+        spark: SparkSession,
+        endpoints: Endpoints,
+        workers: int = 8,
+        requests_per_second: float = 10,
+        max_attempts: int = MAX_ATTEMPTS,
+    ) -> "LiveService":
+        """The service over HTTPS. A rate limit that one task meets stops them all, by way of the shared folder."""
+        shared_wait = SharedWait(files.qualified(spark, new_folder(spark, "rate-limit")))
+        connect = partial(HttpConnection, endpoints, shared_wait=shared_wait, max_attempts=max_attempts)
+        return cls(connect, workers, requests_per_second)
+
     def pages(self, polls: DataFrame) -> DataFrame:
         def exchanges(connection: Connection, poll: dict) -> Iterable[Exchange]:
             return read_pages(connection, poll["character_id"])
 
-        return self._send(polls.repartition(self._workers, *POLL), exchanges, f"{_REPLY}, {_PAGE}")
+        return self._send("pages", polls, POLL, exchanges, f"{_REPLY}, {_PAGE}")
 
     def items(self, requests: DataFrame) -> DataFrame:
         def exchanges(connection: Connection, row: dict) -> Iterable[Exchange]:
             return ask(connection, Request("items", row["character_id"], contract_id=row["contract_id"]))
 
-        # Sorted by character, a task signs each one in once.
-        spread = requests.repartition(self._workers, "contract_id").sortWithinPartitions("character_id")
-        return self._send(spread.select(*POLL, "character_id", "contract_id"), exchanges, _REPLY)
+        # One task asks for a whole page of a character's contracts, and so signs it in once.
+        asked = requests.select(*POLL, "character_id", "contract_page", "contract_id")
+        return self._send("items", asked, ["character_id", "contract_page"], exchanges, _REPLY)
 
     def names(self, requests: DataFrame) -> DataFrame:
         """Names are never asked for twice: the next cycle mends a placeholder for free."""
 
         def exchanges(connection: Connection, row: dict) -> Iterable[Exchange]:
-            request = Request("names", ids=tuple(row["ids"]))
-            reply = connection.send(request, 1)
-            return [] if reply is None else [Exchange(request, reply, 1, 0)]
+            return ask_once(connection, Request("names", ids=tuple(row["ids"])))
+
+        return self._send("names", requests, requests.drop("ids").columns, exchanges, _REPLY)
 
-        return self._send(requests.repartition(self._workers), exchanges, _REPLY)
+    def _deal(self, stage: str, requests: DataFrame, by: Sequence[str]) -> tuple[DataFrame, Connector]:
+        """Deal a stage's requests out to the workers, each of which sends its share over one connection."""
+        connect = partial(self._connect, self._pause)
+        dealt = requests.repartition(self._workers, *by).sortWithinPartitions(*by)
+        return dealt, lambda rows: zip(rows, repeat(connect()))
 
     def _send(
-        self, requests: DataFrame, exchanges: Callable[[Connection, dict], Iterable[Exchange]], added: str
+        self,
+        stage: str,
+        requests: DataFrame,
+        by: Sequence[str],
+        exchanges: Callable[[Connection, dict], Iterable[Exchange]],
+        added: str,
     ) -> DataFrame:
-        connect, pause = self._connect, self._pause
+        dealt, connected = self._deal(stage, requests, by)
 
         def talk(rows: Iterator[dict]) -> Iterator[dict]:
-            connection = connect(pause)
-            for row in rows:
+            for row, connection in connected(rows):
                 for exchange in exchanges(connection, row):
                     yield {**exchange.columns(), **row}
 
         schema = StructType([*requests.drop("ids").schema, *StructType.fromDDL(added)])
         cycle = F.col("cycle") if "cycle" in requests.columns else F.lit(0)
         response_id = F.shiftleft(cycle.cast("bigint"), _BITS_PER_CYCLE) + F.monotonically_increasing_id()
-        return converse(requests, talk, schema).withColumn("response_id", response_id)
+        return converse(dealt, talk, schema).withColumn("response_id", response_id)

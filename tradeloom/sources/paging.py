@@ -65,9 +65,19 @@ def ask(connection: Connection, request: Request) -> Generator[Exchange, None, R
         if reply.status != RATE_LIMITED:
             yield Exchange(request, reply, attempt, 0)
             return None if reply.records is None else reply
-        seconds = DEFAULT_WAIT_SECONDS if reply.reset_seconds is None else reply.reset_seconds
-        yield Exchange(request, reply, attempt, seconds)
-        connection.wait(seconds)
+        yield Exchange(request, reply, attempt, _sit_out(connection, reply))
+
+
+def ask_once(connection: Connection, request: Request) -> Iterator[Exchange]:
+    """Send a request that is not worth repeating. A rate limit still holds back the requests after it."""
+    if reply := connection.send(request, 1):
+        yield Exchange(request, reply, 1, _sit_out(connection, reply) if reply.status == RATE_LIMITED else 0)
+
+
+def _sit_out(connection: Connection, limit: Reply) -> int:
+    seconds = DEFAULT_WAIT_SECONDS if limit.reset_seconds is None else limit.reset_seconds
+    connection.wait(seconds)
+    return seconds
 
 
 def read_pages(connection: Connection, character_id: int) -> Iterator[Exchange]:

@@ -15,7 +15,7 @@ from tradeloom.schemas import NAME_DIRECTORY, OK, POLL
 from tradeloom.sources.paging import Reply, Request, read_pages
 from tradeloom.sources.service import converse
 
-_PAGED_FEEDS = ("transactions", "contracts")
+PAGED_FEEDS = ("transactions", "contracts")
 _ASKED = "feed string, response_id bigint, character_id bigint, from_id bigint, attempt int, wait_seconds int"
 
 
@@ -27,7 +27,7 @@ class RecordedConnection:
         self._next = next(recording, None)
 
     def send(self, request: Request, attempt: int) -> Reply | None:
-        wanted = (_PAGED_FEEDS.index(request.feed), request.page_no)
+        wanted = (PAGED_FEEDS.index(request.feed), request.page_no) if request.feed in PAGED_FEEDS else (0, 0)
         while self._next is not None and (place := (self._next["feed_no"], self._next["page_no"])) <= wanted:
             row, self._next = self._next, next(self._recording, None)
             if place == wanted:
@@ -39,6 +39,8 @@ class RecordedConnection:
 
 
 class RecordedService:
+    """Pages and names straight from a dataset's tables. ``replay.ReplayedService`` rehearses a whole poll."""
+
     def __init__(self, responses: Responses):
         """``responses`` must come from a dataset, which also has the name directory."""
         self._responses = responses
@@ -47,7 +49,7 @@ class RecordedService:
         """Replay the polls. Tasks page through a few numbers per response; bodies are joined back by id."""
         recorded = stack(
             self._responses.of_feed(feed).withColumns({"feed": F.lit(feed), "feed_no": F.lit(feed_no)})
-            for feed_no, feed in enumerate(_PAGED_FEEDS)
+            for feed_no, feed in enumerate(PAGED_FEEDS)
         )
         order = [*POLL, "feed_no", "page_no", "response_id"]
         recordings = (
@@ -62,10 +64,6 @@ class RecordedService:
         response = ["response_id", "feed"]
         return without_copies(recorded.drop("from_id", "feed_no"), response).join(asked, response)
 
-    def items(self, requests: DataFrame) -> DataFrame:
-        key = [*POLL, "contract_id"]
-        return without_copies(lookup_join(self._responses.item_responses, requests.select(*key), key))
-
     def names(self, requests: DataFrame) -> DataFrame:
         """Answer from the name directory, which leaves out the ids it does not know."""
         request = [name for name in requests.columns if name != "ids"]

@@ -7,11 +7,11 @@ from tradeloom.feeds.delivery import Delivery
 from tradeloom.feeds.records import valid
 from tradeloom.feeds.responses import Responses
 from tradeloom.functions.aggregates import total
-from tradeloom.functions.clock import hour_of
+from tradeloom.functions.clock import day_of, hour_of
 from tradeloom.functions.nulls import all_set
 from tradeloom.functions.trades import has_value, trade_value
 from tradeloom.operators.joins import broadcast_if_small, lookup_join, stack
-from tradeloom.operators.merge import changes, keep_last
+from tradeloom.operators.merge import changes, keep_last, probe
 from tradeloom.schemas import ARRIVAL, TRANSACTION_PAGES, Table
 from tradeloom.sinks.warehouse import Update, Warehouse
 from tradeloom.streaming.cycles import CycleStream, replay
@@ -19,8 +19,8 @@ from tradeloom.workspace import Scratch, new_folder
 
 LATEST_TRADES = Table(
     "latest_trades",
-    "transaction_id bigint, trade_hour timestamp_ntz, location_id bigint, unit_price double, quantity int, "
-    "is_buy_order boolean",
+    "transaction_id bigint, trade_day date, trade_hour timestamp_ntz, location_id bigint, unit_price double, "
+    "quantity int, is_buy_order boolean",
     key=("transaction_id",),
 ).updating_all()
 
@@ -35,18 +35,24 @@ def turnover_step(responses: Responses, update: Update) -> None:
     """Store the batch's new and corrected trades, and add up again the hours they entered or left.
 
     Adding up afresh, and not subtracting the old contribution, leaves no floating-point residue
-    behind when a mistyped price is corrected.
+    behind when a mistyped price is corrected. Only the days touched are read again: ids rise with
+    time, so files in key order hold few days each.
     """
     cell = HOURLY_TOTALS.key
-    records = valid(Delivery(responses).transactions).withColumn("trade_hour", hour_of("date"))
-    latest = keep_last(records.select(*ARRIVAL, *LATEST_TRADES.columns), LATEST_TRADES.key, ARRIVAL)
+    periods = {"trade_day": day_of("date"), "trade_hour": hour_of("date")}
+    records = valid(Delivery(responses).transactions).withColumns(periods)
     with Scratch(records.sparkSession) as scratch:
-        changed = scratch.keep(changes(update.layers(LATEST_TRADES), latest, LATEST_TRADES))
+        latest = scratch.keep(keep_last(records.select(*ARRIVAL, *LATEST_TRADES.columns), LATEST_TRADES.key, ARRIVAL))
+        remembered = probe(update.layers(LATEST_TRADES), latest, LATEST_TRADES)
+        changed = scratch.keep(changes(remembered, latest, LATEST_TRADES))
         update.write_changes(LATEST_TRADES, changed)
 
         entered_or_left = stack([changed, changed.select("before.*")]).select(*cell)
         touched = scratch.keep(entered_or_left.where(all_set(*cell)).distinct())
-        countable = update.read_own(LATEST_TRADES).where(has_value() & all_set("is_buy_order"))
+        labels = touched.select(day_of("trade_hour").cast("string")).distinct().collect()
+        days = [F.lit(label).cast("date") for (label,) in labels]
+        of_days = update.read_own(LATEST_TRADES).where(F.col("trade_day").isin(days))
+        countable = of_days.where(has_value() & all_set("is_buy_order"))
         trades = lookup_join(countable, broadcast_if_small(touched), cell)
         totals = (
             stack([trades, touched])
