@@ -1,8 +1,10 @@
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import ABSENT, arrow_table, contract, transaction
 from tests.compare import rows_of
@@ -13,7 +15,7 @@ from tradeloom.sources.landing import Landing
 from tradeloom.streaming.contracts import ALERTS, FIRST_SEEN, FIRST_SIGHTINGS, STATUS_ALERTS
 from tradeloom.streaming.cycles import CycleStream, follow_cycles, replay
 from tradeloom.streaming.health import RESPONSE_HEALTH, follow_health
-from tradeloom.streaming.sessions import current_sessions, follow_sessions
+from tradeloom.streaming.sessions import current_sessions, follow_sessions, stream_trading_sessions
 from tradeloom.streaming.tables import ANY_ORDER_SYNC, VERSIONED_TRANSACTIONS
 from tradeloom.streaming.turnover import TURNOVER, hourly_turnover
 
@@ -136,3 +138,24 @@ def test_late_trades_extend_and_bridge_sessions(spark, warehouse, tmp_path, cras
     deliver(45, 45, 100, 190, 300).awaitTermination()
     expected = [(20, 70, 4), (100, 100, 1), (190, 200, 2), (300, 300, 2), (900, 900, 1)]
     assert rows_of(current_sessions(warehouse)) == [(1, at(start), at(end), n, n, 0) for start, end, n in expected]
+
+
+@pytest.mark.parametrize("part", ["buys", "others"])
+def test_sessions_are_whole_after_a_stop_while_trades_were_landing(spark, dataset, warehouse, monkeypatch, part):
+    moment = datetime(2024, 3, 1)
+    trade = {"character_id": 1, "date": moment, "unit_price": 1.0, "quantity": 1}
+    dataset.rows[TRANSACTIONS] = [{**trade, "transaction_id": key, "is_buy_order": key < 3} for key in range(5)]
+    data_dir, write = dataset.write(), DataFrameWriter.parquet
+
+    def stop_halfway(writer, path):
+        if not path.endswith(f"landing/{part}"):
+            return write(writer, path)
+        folder = Path(path.removeprefix("file:"))
+        (folder / "_temporary").mkdir(parents=True)
+        pq.write_table(arrow_table(TRANSACTIONS.schema, [{**trade, "is_buy_order": part == "buys"}]), folder / "part-0")
+        raise OSError("lost power")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost power"):
+        patch.setattr(DataFrameWriter, "parquet", stop_halfway)
+        stream_trading_sessions(spark, data_dir, warehouse.root)
+    assert rows_of(stream_trading_sessions(spark, data_dir, warehouse.root)) == [(1, moment, moment, 5, 3, 2)]

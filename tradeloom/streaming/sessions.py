@@ -6,10 +6,11 @@ later trades. Here sessions stay in a table, where a late trade can still extend
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tradeloom import files
 from tradeloom.functions.aggregates import total
 from tradeloom.functions.nulls import all_set
 from tradeloom.functions.trades import has_value, trade_value
@@ -108,8 +109,22 @@ def stream_trading_sessions(spark: SparkSession, data_dir: str, out_dir: str | N
     arrivals = f"{warehouse.root}/landing"
     transactions = read_table(spark, data_dir, TRANSACTIONS)
     is_buy = F.col("is_buy_order").eqNullSafe(True)
-    for name, part in {"buys": is_buy, "others": ~is_buy}.items():
-        transactions.where(part).select(*_TRADE_COLUMNS).write.mode("ignore").parquet(f"{arrivals}/{name}")
+
+    def land(name: str, part: Column) -> bool:
+        """Write a part unless it is marked as complete. What a stopped run left of it is replaced."""
+        mark = f"{warehouse.root}/landed/{name}"
+        if is_missing := not files.exists(spark, mark):
+            transactions.where(part).select(*_TRADE_COLUMNS).write.mode("overwrite").parquet(f"{arrivals}/{name}")
+            files.publish_text(spark, mark, "")
+        return is_missing
+
+    def catch_up() -> None:
         stream = spark.readStream.schema(TRANSACTIONS.schema).option("recursiveFileLookup", True).parquet(arrivals)
         follow_sessions(stream, warehouse).awaitTermination()
+
+    # If an earlier run landed the buys, it may have left half of the others, which the stream must not see.
+    if land("buys", is_buy):
+        catch_up()
+    land("others", ~is_buy)
+    catch_up()
     return current_sessions(warehouse)
