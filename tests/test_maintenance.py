@@ -1,7 +1,10 @@
 """Monthly folders, cycle folders, the archive and the repairs."""
 
+import shutil
 from datetime import datetime
 
+import pytest
+
 from tests.builders import frame, item, transaction
 from tests.compare import assert_same_rows, rows_of
 from tradeloom.plans.archive import restore_responses, write_archive
@@ -40,6 +43,23 @@ def test_only_changed_months_are_rewritten_and_an_emptied_one_keeps_no_rows(spar
     assert files_in(tmp_path) == everything
 
 
+def test_a_month_lost_while_it_was_replaced_is_restored_by_the_next_run(spark, tmp_path, monkeypatch):
+    def trades(*keys):
+        rows = [{"transaction_id": key, "date": datetime(2024, 1, 1)} for key in keys]
+        return frame(spark, TRANSACTIONS.schema, rows)
+
+    def stop_after_the_delete(*arguments):
+        shutil.rmtree(tmp_path / "trade_month=2024-01")
+        raise OSError("lost power")
+
+    write_months(trades(1, 2), str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost power"):
+        patch.setattr("tradeloom.plans.monthly._apply", stop_after_the_delete)
+        upsert_months(trades(3), str(tmp_path))
+    upsert_months(trades(4), str(tmp_path))
+    assert_same_rows(read_months(spark, str(tmp_path)).drop("trade_month"), trades(1, 2, 3, 4))
+
+
 def test_writing_a_cycle_again_replaces_it_even_by_nothing(spark, tmp_path):
     schema = "cycle int, text string"
     keep_by_cycle(frame(spark, schema, [(1, "old"), (2, "old"), (3, "old")]), str(tmp_path), lambda: [1, 2, 3])

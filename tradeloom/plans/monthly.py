@@ -1,4 +1,11 @@
-"""The transaction table as plain monthly folders, merged by rewriting only the months that change."""
+"""The transaction table as plain monthly folders, merged by rewriting only the months that change.
+
+Replacing a month deletes it before its new files are in place. So the new months are first staged in
+``_staged``, which readers ignore, and a run that stopped in between is finished by the next.
+"""
+
+import json
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +14,7 @@ from tradeloom import files
 from tradeloom.feeds.delivery import Delivery, transaction_rows
 from tradeloom.functions.clock import month_label
 from tradeloom.operators.joins import stack
-from tradeloom.operators.merge import UPDATE, changes, overlay
+from tradeloom.operators.merge import UPDATE, changes, overlay, probe
 from tradeloom.schemas import TRANSACTIONS
 from tradeloom.sinks.folders import empty_partition, read_folder, replacing_partitions
 from tradeloom.sources.dataset import read_responses, read_table
@@ -32,20 +39,17 @@ def upsert_months(incoming: DataFrame, folder: str) -> DataFrame:
     A row whose date is corrected moves to its new month. Other months' files are not touched.
     """
     spark = incoming.sparkSession
+    _finish_stopped_runs(spark, folder)
     stored = read_months(spark, folder)
     with Scratch(spark) as scratch:
-        changed = scratch.keep(changes([stored], incoming, TRANSACTIONS))
+        incoming = scratch.keep(incoming)
+        changed = scratch.keep(changes(probe([stored], incoming, TRANSACTIONS), incoming, TRANSACTIONS))
         moves = checkpoint(_moves_per_month(stored, changed))
-        touched = moves.where("rewritten").collect()
-
-        # A run that stopped while a row was moving leaves it in two months, and so finds it twice.
-        new_rows = changed.select(*TRANSACTIONS.columns).distinct()
-        old_rows = stored.where(F.col("trade_month").isin([month.trade_month for month in touched]))
-        if touched:
-            write_months(overlay(old_rows.drop("trade_month"), new_rows, TRANSACTIONS.key), folder)
-        for month in touched:
-            if month.rows_before + month.added == month.removed:
-                empty_partition(stored, folder, "trade_month", month.trade_month)
+        if touched := moves.where("rewritten").collect():
+            old_rows = stored.where(F.col("trade_month").isin([month.trade_month for month in touched]))
+            rows = overlay(old_rows.drop("trade_month"), changed.select(*TRANSACTIONS.columns), TRANSACTIONS.key)
+            emptied = [month.trade_month for month in touched if month.rows_before + month.added == month.removed]
+            _replace_months(rows, emptied, folder)
 
     written = read_months(spark, folder).groupBy("trade_month").agg(F.count("*").alias("rows_after"))
     return (
@@ -58,12 +62,37 @@ def upsert_months(incoming: DataFrame, folder: str) -> DataFrame:
 def upsert_monthly_folders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lay a dataset's stored transactions out by month, unless that is done, and merge all its cycles in."""
     folder = out_dir or new_folder(spark, "monthly-transactions")
+    _finish_stopped_runs(spark, folder)
     if not files.visible_names(spark, folder):
-        write_months(read_table(spark, data_dir, TRANSACTIONS), folder)
+        _replace_months(read_table(spark, data_dir, TRANSACTIONS), [], folder)
     responses = read_responses(spark, data_dir)
     return upsert_months(transaction_rows(Delivery(responses).transactions, responses.name_responses), folder)
 
 
+def _replace_months(transactions: DataFrame, emptied: list[str], folder: str) -> None:
+    spark, stage = transactions.sparkSession, f"{folder}/_staged/{uuid.uuid4().hex}"
+    write_months(transactions, f"{stage}/months")
+    files.publish_text(spark, f"{stage}/emptied.json", json.dumps(emptied))
+    _apply(spark, stage, folder)
+    system, own_copy = files.locate(spark, f"{stage}/months")
+    system.delete(own_copy, True)
+
+
+def _finish_stopped_runs(spark: SparkSession, folder: str) -> None:
+    for name in files.visible_names(spark, f"{folder}/_staged"):
+        marks = files.visible_names(spark, f"{folder}/_staged/{name}")
+        if "emptied.json" in marks and "applied" not in marks:
+            _apply(spark, f"{folder}/_staged/{name}", folder)
+
+
+def _apply(spark: SparkSession, stage: str, folder: str) -> None:
+    staged = read_months(spark, f"{stage}/months")
+    replacing_partitions(staged, "trade_month").parquet(folder)
+    for month in json.loads(files.read_text(spark, f"{stage}/emptied.json")):
+        empty_partition(staged, folder, "trade_month", month)
+    files.publish_text(spark, f"{stage}/applied", "")
+
+
 def _trade_month(time: str) -> Column:
     return F.coalesce(month_label(time), F.lit("unknown"))
 
