@@ -27,6 +27,7 @@ def test_only_a_whole_json_array_of_objects_is_good(spark):
         '[{"a": {"nested": [1]}}]': 1,
         **dict.fromkeys([None, "", "null", "[", '[{"a": 1}', '{"a": 1}', "<html>"]),
         **dict.fromkeys(["[null]", "[1]", "[[]]", '[{}, ""]', "[{}] x", "[{}]]", "[{}][{}]", "[{}],[]"]),
+        **dict.fromkeys(['[{"a":1}],null]', '[{"a":1}],[]] junk', '[{"a":1}],[{"id":"x","end":"x"}]] junk']),
         **dict.fromkeys(["[{},]", "[{'a': 1}]", '[{"a": NaN}]', '[{"a": 01}]']),
     }
     responses = frame(spark, "status int, body string", [(200, body) for body in bodies] + [(500, "[{}]")])

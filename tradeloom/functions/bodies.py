@@ -1,5 +1,6 @@
 """Reading the ``status``, ``reset_seconds`` and ``body`` columns of a response."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tradeloom.schemas import DEFAULT_WAIT_SECONDS, OK, RATE_LIMITED
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = uuid.uuid4().hex
 
 
 def settles() -> Column:
@@ -31,12 +33,12 @@ def raw_records(text_keys: Sequence[str] = ()) -> Column:
         key = rf'"(?:{"|".join(text_keys)})"\s*:\s*'
         number = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
         body = F.regexp_replace(body, f"({key})({number})", '$1"$2"')
-    return _array_of_objects(body, "map<string,string>")
+    return _array_of_objects(body, "map<string,string>", "end")
 
 
 def key_texts(key: str) -> Column:
     """One key's text in each record of a good response. Cheaper than reading the records whole."""
-    return _array_of_objects(F.col("body"), f"struct<{key}:string>")[key]
+    return _array_of_objects(F.col("body"), f"struct<{key}:string>", key)[key]
 
 
 def record_count() -> Column:
@@ -44,15 +46,17 @@ def record_count() -> Column:
     return F.array_size(key_texts("id"))
 
 
-def _array_of_objects(body: Column, element_type: str) -> Column:
+def _array_of_objects(body: Column, element_type: str, mark_key: str) -> Column:
     """Parse a good response: one with status 200 whose whole body is a JSON array of objects."""
-    # The parser stops after the first value. Nesting the body in front of a second element makes it
-    # read to the end, so that text after the closing bracket is noticed.
-    nested = F.when(F.col("status") == OK, F.concat(F.lit("["), body, F.lit(",[]]")))
+    # The parser stops after the first value. Nesting the body in front of a mark that no body can
+    # know makes it read to the end, so that text after the closing bracket is noticed.
+    ending = F.lit(f',[{{"{mark_key}":"{_END_MARK}"}}]]')
+    nested = F.when(F.col("status") == OK, F.concat(F.lit("["), body, ending))
     parsed = F.from_json(nested, f"array<array<{element_type}>>", _STRICT_JSON)
 
     def is_good(outer: Column) -> Column:
-        return (F.array_size(outer) == 2) & F.forall(F.get(outer, 0), lambda record: record.isNotNull())
+        is_whole = (F.array_size(outer) == 2) & (F.get(F.get(outer, 1), 0)[mark_key] == _END_MARK)
+        return is_whole & F.forall(F.get(outer, 0), lambda record: record.isNotNull())
 
     # Binding the result to a lambda variable parses each body once, however often it is looked at.
     return F.get(F.get(F.filter(F.array(parsed), is_good), 0), 0)
