@@ -76,6 +76,18 @@ def test_planted_rules_are_learned_despite_odd_rows(spark, tmp_path):
     assert [row[2] for row in rewards] == pytest.approx([row[1] for row in rewards], rel=0.02)
 
 
+def test_the_least_busy_of_many_locations_still_gets_its_premium(spark, tmp_path):
+    starts = [start for start in range(200) for _ in range(40 if start == 0 else 50)]
+    issued = [(start, datetime(2024, 1, 1)) for start in starts] + [(start, datetime(2024, 3, 1)) for start in (0, 1)]
+    rows = [
+        {"contract_id": key, "type": "courier", "start_location_id": start, "date_issued": day}
+        | {"reward": 300.0 if start == 0 else 100.0}
+        for key, (start, day) in enumerate(issued)
+    ]
+    dear, usual = rows_of(suggested_rewards(frame(spark, CONTRACTS.schema, rows), str(tmp_path)))
+    assert dear[2] > 230 and usual[2] == pytest.approx(100, rel=0.01)
+
+
 @pytest.mark.parametrize("history", [0, 1], ids=["no history", "one example"])
 def test_bare_contracts_are_scored_too(spark, tmp_path, history):
     bare = {"type": "courier", "reward": 5.0, "date_expired": datetime(2024, 2, 1)}

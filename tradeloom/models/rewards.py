@@ -4,6 +4,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeloom.functions.aggregates import or_zero
 from tradeloom.functions.clock import start_of
 from tradeloom.functions.nulls import all_set
 from tradeloom.models.training import (
@@ -14,36 +15,38 @@ from tradeloom.models.training import (
     report_quality,
     with_features,
 )
+from tradeloom.operators.joins import lookup_join
 from tradeloom.schemas import CONTRACTS
 from tradeloom.sources.dataset import read_table
-from tradeloom.workspace import new_folder
+from tradeloom.workspace import checkpoint, new_folder
 
-# A location gets a weight of its own if it is among the busiest and has enough contracts to learn from.
-_BUSY_LOCATIONS = 64
-_MIN_CONTRACTS = 30
+# A location's premium is shrunk as if it had this many more contracts that paid none.
+_PRIOR_CONTRACTS = 10
 
 
 def suggested_rewards(contracts: DataFrame, model_dir: str, split_day: str = SPLIT_DAY) -> DataFrame:
     """Learn from courier contracts issued before ``split_day``, and suggest a reward for each later one.
 
-    Rewards grow by factors, so the model is a ridge regression between logarithms. A suggestion
-    stays within the range of the rewards it learned from.
+    Rewards grow by factors, so the model is a ridge regression between logarithms, to which every
+    start and end location adds a premium. A suggestion stays within the range of the rewards it
+    learned from.
     """
     couriers = contracts.where((F.col("type") == "courier") & all_set("date_issued") & (F.col("reward") > 0))
     is_past = F.col("date_issued") < start_of(split_day)
     if nothing_to_learn_from(couriers.where(is_past)):
         return couriers.select("contract_id", "reward", F.lit(1.0).alias("predicted_reward"))
     features = log_amounts("volume", "collateral", "days_to_complete")
-    for end in ("start_location_id", "end_location_id"):
-        is_busy = F.col(end).isin(_busy_locations(couriers.where(is_past), end))
-        features[end] = F.when(is_busy, F.col(end).cast("string"))
     examples = with_features(couriers, features).withColumn("label", F.log("reward"))
 
     model = fit_and_save(examples.where(is_past), LinearRegression(solver="normal", regParam=0.001), 512, model_dir)
     lowest, mean, highest = examples.where(is_past).agg(F.min("label"), F.avg("label"), F.max("label")).first()
-    scored = model.transform(examples.where(~is_past)).withColumn(
-        "prediction", F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
-    )
+    estimated = model.transform(examples)
+    for end in ("start_location_id", "end_location_id"):
+        premiums = _save_premiums(estimated.where(is_past), end, model_dir)
+        located = lookup_join(estimated, premiums, [end], "left")
+        estimated = located.withColumn("prediction", F.col("prediction") + or_zero("premium")).drop("premium")
+    within_range = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest)).alias("prediction")
+    scored = checkpoint(estimated.where(~is_past).select("contract_id", "reward", "label", within_range))
     errors = scored.agg(
         F.count("*").alias("contracts"),
         F.avg(F.abs(F.col("label") - F.col("prediction"))).alias("mean_log_error"),
@@ -61,6 +64,9 @@ def predict_courier_reward(
     return suggested_rewards(read_table(spark, data_dir, CONTRACTS), model_dir, split_day)
 
 
-def _busy_locations(couriers: DataFrame, end: str) -> list[int]:
-    counts = couriers.where(all_set(end)).groupBy(end).count().where(F.col("count") >= _MIN_CONTRACTS)
-    return [row[end] for row in counts.orderBy(F.desc("count"), end).take(_BUSY_LOCATIONS)]
+def _save_premiums(estimated: DataFrame, end: str, model_dir: str) -> DataFrame:
+    """Write what the estimates leave unexplained at each location beside the model, and return the saved copy."""
+    premium = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + _PRIOR_CONTRACTS)
+    premiums = estimated.where(all_set(end)).groupBy(end).agg(premium.alias("premium"))
+    premiums.write.mode("overwrite").parquet(f"{model_dir}/premiums/{end}")
+    return estimated.sparkSession.read.schema(premiums.schema).parquet(f"{model_dir}/premiums/{end}")
