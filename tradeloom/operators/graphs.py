@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tradeloom.functions.aggregates import or_zero, total
-from tradeloom.operators.joins import lookup_join, stack
+from tradeloom.operators.joins import MAX_BROADCAST_ROWS, lookup_join, stack
 from tradeloom.workspace import Scratch, checkpoint
 
 _EDGES_PER_SLICE = 50_000
 _EDGES_PER_PARTITION = 2_000_000
-_RELAXATIONS_PER_COPY = 4
 
 
 def follow_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
@@ -134,33 +133,30 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     Gives its lowest total ``cost``, the fewest ``hops`` of any path, and the ``previous`` node on a
     cheapest path. Only nodes that just got cheaper are expanded again.
     """
-    # A step from every node to itself carries its known path along, so that a relaxation reads its
-    # input once and several can be chained in one plan.
-    stays = stack([sources.select("node"), edges.select(F.col("dst").alias("node"))]).withColumn("dst", F.col("node"))
     start = {"cost": F.lit(0.0), "hops": F.lit(0), "previous": F.lit(None).cast("bigint"), "improved": F.lit(True)}
     with Scratch(edges.sparkSession) as scratch:
-        steps = stack([edges.withColumnRenamed("src", "node"), stays]).groupBy("node", "dst")
-        legs = scratch.keep(steps.agg(F.min("cost").alias("leg_cost")))
+        legs = scratch.keep(edges.groupBy(F.col("src").alias("node"), "dst").agg(F.min("cost").alias("leg_cost")))
         best = scratch.keep(sources.select("node").withColumns(start))
-        while not best.where("improved").isEmpty():
-            for _ in range(_RELAXATIONS_PER_COPY):
-                best = _relax(best, legs)
-            best = scratch.keep(best)
+        improved = best.count()
+        while improved:
+            frontier = best.where("improved")
+            offers = _offers(F.broadcast(frontier) if improved <= MAX_BROADCAST_ROWS else frontier, legs)
+            counted = Observation()
+            best = scratch.keep(_accept(best, offers).observe(counted, F.count_if("improved").alias("improved")))
+            improved = counted.get["improved"]
         return checkpoint(best.select("node", "cost", "hops", "previous"))
 
 
-def _relax(best: DataFrame, legs: DataFrame) -> DataFrame:
-    """Extend the improved paths by one leg. On equal cost the known path sorts first and stays."""
-    moves = F.col("dst") != F.col("node")
-    path = F.struct(
-        (F.col("cost") + or_zero(F.when(moves, F.col("leg_cost")))).alias("cost"),
-        moves.alias("improved"),
-        F.when(moves, F.col("node")).otherwise(F.col("previous")).alias("previous"),
-    )
+def _offers(frontier: DataFrame, legs: DataFrame) -> DataFrame:
+    extended = ("dst AS node", "cost + leg_cost AS cost", "hops + 1 AS hops", "node AS previous", "true AS improved")
+    return lookup_join(legs, frontier, ["node"]).selectExpr(*extended)
+
+
+def _accept(best: DataFrame, offers: DataFrame) -> DataFrame:
+    """On equal cost the known path sorts first and stays."""
     return (
-        lookup_join(legs, best, ["node"])
-        .where(F.col("improved") | ~moves)
-        .groupBy("dst")
-        .agg(F.min(path).alias("path"), F.min(F.col("hops") + moves.cast("int")).alias("hops"))
-        .select(F.col("dst").alias("node"), "path.*", "hops")
+        stack([best.withColumn("improved", F.lit(False)), offers])
+        .groupBy("node")
+        .agg(F.min(F.struct("cost", "improved", "previous")).alias("path"), F.min("hops").alias("hops"))
+        .select("node", "path.*", "hops")
     )
