@@ -1,4 +1,4 @@
-"""Row numbers, previous values, exact medians and as-of joins that split large groups over tasks."""
+"""Row numbers, running totals, previous values, exact medians and as-of joins that split large groups over tasks."""
 
 from collections.abc import Sequence
 
@@ -18,6 +18,15 @@ def with_row_number(rows: DataFrame, group: Sequence[str], order: Sequence[str],
     return placed.select(*rows.columns, (or_zero("_before") + F.row_number().over(chunks.inside)).alias(name))
 
 
+def with_running_total(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], amount: str, name: str
+) -> DataFrame:
+    """Add the sum of the group's amounts up to and including each row."""
+    chunks = Chunks(rows, group, order)
+    summed = chunks.carry(chunks.rows, {"_sum": F.sum(amount)}, {"_before": F.sum("_sum").over(chunks.earlier_chunks)})
+    return summed.select(*rows.columns, (or_zero("_before") + F.sum(amount).over(chunks.so_far)).alias(name))
+
+
 def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the latest non-null ``value`` among the earlier rows of the group."""
     chunks = Chunks(rows, group, order)
