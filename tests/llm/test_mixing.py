@@ -4,7 +4,7 @@ from itertools import cycle
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, shuffles_after
 from tests.llm.samples import documents, odd_documents, saved, stored_rows, with_clashes, words_in
 from tradeloom.llm.mixing import Recipe, mixed_blocks, mixed_documents, permuted, plan_mix, source_mix, words_taken
 
@@ -81,6 +81,12 @@ def test_blocks_are_full_and_hold_the_words_that_the_plan_takes(docs, mix):
     assert all(texts[row.doc_id].startswith(row.text) and row.n_chars == len(row.text) for row in rows)
 
 
+def test_texts_move_once_to_meet_the_plan_and_once_to_their_shard(spark, docs, mix, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs.write.parquet(str(tmp_path / "docs"))
+    assert shuffles_after(mixed_documents(spark.read.parquet(str(tmp_path / "docs")), mix), "FileScan") == 2
+
+
 def test_every_shard_is_a_sample_of_the_whole_mix(docs, mix):
     shards = defaultdict(dict)
     for block in mixed_blocks(docs, mix).collect():

@@ -32,11 +32,12 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
 def row_key(docs: DataFrame) -> Column:
     """A join key that tells documents apart even if their ids are repeated or null.
 
-    It is never null, sorts by ``doc_id`` with nulls last, and is equal only for rows that are equal in every column.
+    It is never null, and is equal only for rows that are equal in every column. It is a string because
+    a struct would be cast to match a stored copy's nullability, and the cast costs the texts another shuffle.
     """
     others = [column for name, column in zip(docs.columns, all_columns(docs)) if name != "text"]
     content = F.xxhash64("text", F.col("text").isNull(), F.to_json(F.struct(*others)))
-    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", content.alias("content"))
+    return F.concat_ws(":", F.hex(content), "doc_id")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

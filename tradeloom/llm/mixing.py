@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.aggregates import or_zero, total
 from tradeloom.llm.corpus import WORD, keyed_rows, let, read_corpus, row_key, with_text, words_of
-from tradeloom.operators.chunks import Chunks
 from tradeloom.operators.joins import lookup_join
-from tradeloom.operators.ordered import with_row_number
+from tradeloom.operators.ordered import with_row_number, with_running_total
 from tradeloom.workspace import Scratch, checkpoint
 
 WEIGHTS = (5, 2, 1)
@@ -48,9 +47,9 @@ class Recipe:
 class Mix:
     """A plan of which words go where.
 
-    ``entries`` has a row for each input row: a unique ``entry``, its ``key`` and ``size``, and its
+    ``entries`` has a row for each input row: a unique ``entry``, its ``doc_id`` and ``size``, and its
     source's ``source_size`` and ``target``. ``pieces`` has a row for each stretch of a document in a
-    block: the block's ``shard`` and ``slot``, the ``offset`` in it, the ``entry`` and ``key``, which
+    block: the block's ``shard`` and ``slot``, the ``offset`` in it, the ``entry`` and row ``key``, which
     ``repeat`` of the document it is from, and its ``first_word`` there and ``n_words``.
     """
 
@@ -70,7 +69,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> Mix:
     source = F.struct(F.col("source").isNull().alias("is_null"), F.col("source").alias("name"))
     size = F.array_size(words_of()).cast("bigint")
     with Scratch(docs.sparkSession) as scratch:
-        measured = docs.select(row_key(docs).alias("key"), source.alias("source"), size.alias("size"))
+        measured = docs.select("doc_id", row_key(docs).alias("key"), source.alias("source"), size.alias("size"))
         sizes = scratch.keep(measured.withColumn("entry", F.monotonically_increasing_id()))
         totals = scratch.keep(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
         sources = _with_targets(scratch.keep(_with_weights(totals, recipe.weights)), recipe)
@@ -79,7 +78,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> Mix:
         pieces = _pack(entries, recipe.block_words)
         slots = checkpoint(_fill_slots(scratch.keep(_draw_counts(pieces, sources, recipe)), sources, recipe))
     placed = slots.join(pieces, ["source_no", "block"]).drop("source_no", "block")
-    return Mix(entries.select("entry", "key", "size", "source_size", "target"), placed)
+    return Mix(entries.select("entry", "doc_id", "size", "source_size", "target"), placed)
 
 
 def _with_weights(totals: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
@@ -107,10 +106,8 @@ def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _with_start(rows: DataFrame, order: Sequence[str], amount: str) -> DataFrame:
     """Add ``start``, the sum of the amounts before each row in its source. A large source is summed in chunks."""
-    chunks = Chunks(rows, ["source_no"], order)
-    before = {"_before": F.sum("_sum").over(chunks.earlier_chunks)}
-    start = or_zero("_before") + F.sum(amount).over(chunks.so_far) - F.col(amount)
-    return chunks.carry(chunks.rows, {"_sum": F.sum(amount)}, before).select(*rows.columns, start.alias("start"))
+    summed = with_running_total(rows, ["source_no"], order, amount, "start")
+    return summed.withColumn("start", F.col("start") - F.col(amount))
 
 
 def _div(dividend: Column, divisor: Column | int) -> Column:
@@ -185,7 +182,7 @@ def words_taken(mix: Mix) -> DataFrame:
     """Each input row's ``doc_id``, ``size``, ``source_size`` and ``target``, and all words ``taken`` from it."""
     taken = mix.pieces.groupBy("entry").agg(F.sum("n_words").alias("taken"))
     with_taken = mix.entries.join(taken, "entry", "left")
-    return with_taken.select("key.doc_id", "size", "source_size", "target", or_zero("taken").alias("taken"))
+    return with_taken.select("doc_id", "size", "source_size", "target", or_zero("taken").alias("taken"))
 
 
 def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:

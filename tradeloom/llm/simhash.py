@@ -155,8 +155,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
 
     It is the row with the smallest ``doc_id``, a null id last. A hash of the row decides between equal ids.
     """
-    classes = _with_first_member(docs, row_key(docs), shingle_words, max_bits)
-    kept = classes.where(F.col("member") == F.col("first")).select(F.col("member").alias("key")).distinct()
+    member = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", row_key(docs).alias("key"))
+    classes = _with_first_member(docs, member, shingle_words, max_bits)
+    kept = classes.where(F.col("member.key") == F.col("first.key")).select("member.key").distinct()
     return keyed_rows(docs).dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
 
 
