@@ -22,7 +22,7 @@ from tradeloom.llm.pretokens import Splitter, tokenizer_file
 from tradeloom.llm.tasks import bytes_of, cut_bytes, per_text, share
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-REPLAY_BYTES = 8 << 20
+REPLAY_BYTES = 4 << 20
 
 _WORD_EDGE, _MERGED_AWAY = -1, -2
 

@@ -35,6 +35,8 @@ def per_text(
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, blocks_of(batch.cast(pa.large_string()), block_bytes))
+        # The worker outlives the task, and Arrow would otherwise hold on to its peak.
+        pa.default_memory_pool().release_unused()
 
     # The mark stops the optimizer from copying the call into every filter and projection that uses its result.
     return F.arrow_udf(run, result_type).asNondeterministic()(text_or_empty())
