@@ -1,3 +1,3 @@
 """Spark jobs that turn a trading service's paged JSON feeds into keyed tables, and analyse them."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

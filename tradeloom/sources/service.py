@@ -26,7 +26,7 @@ class Service(Protocol):
         """
 
     def items(self, requests: DataFrame) -> DataFrame:
-        """The item responses for each poll, with its ``character_id``, and ``contract_id``."""
+        """The item responses for each poll with its ``character_id``, ``contract_page`` and ``contract_id``."""
 
     def names(self, requests: DataFrame) -> DataFrame:
         """Each request with its array of ``ids`` replaced by the columns of the one response to it."""
