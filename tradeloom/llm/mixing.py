@@ -171,11 +171,15 @@ def permuted(index: Column, count: Column, key: Column) -> Column:
     Shuffle" (2012): each round pairs the numbers off, and a coin for each pair says whether they swap.
     """
 
-    def swap_or_not(place: Column, round_no: Column) -> Column:
-        partner = F.pmod(F.pmod(F.xxhash64(key, round_no), count) - place, count)
-        return F.when(F.xxhash64(key, round_no, F.greatest(place, partner)) < 0, partner).otherwise(place)
+    def shuffled_among(size: Column) -> Column:
+        def swap_or_not(place: Column, round_key: Column) -> Column:
+            partner = F.pmod(F.pmod(round_key, size) - place, size)
+            return F.when(F.xxhash64(round_key, F.greatest(place, partner)) < 0, partner).otherwise(place)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS)), index.cast("bigint"), swap_or_not)
+        round_keys = F.transform(F.array_repeat(key, _SHUFFLE_ROUNDS), lambda same, number: F.xxhash64(same, number))
+        return F.aggregate(round_keys, index.cast("bigint"), swap_or_not)
+
+    return let(count, shuffled_among)
 
 
 def words_taken(mix: Mix) -> DataFrame:
