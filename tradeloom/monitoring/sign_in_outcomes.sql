@@ -1,6 +1,7 @@
 WITH {{_traffic}},
 first_responses AS (
-    SELECT *, count(*) OVER (PARTITION BY cycle, account_ord) - 1 AS extra FROM (SELECT DISTINCT * FROM sign_in_responses)
+    SELECT *, count(*) OVER (PARTITION BY cycle, account_ord) - 1 AS extra
+    FROM (SELECT DISTINCT * FROM sign_in_responses)
     QUALIFY row_number() OVER (PARTITION BY cycle, account_ord ORDER BY response_id) = 1
 ),
 outcomes AS (

@@ -115,8 +115,9 @@ class Warehouse:
     def commit_path(self, update_no: int) -> str:
         return f"{self.root}/commits/{update_no:010d}.json"
 
-    def begin(self) -> "Update":
-        return Update(self, self.latest())
+    def begin(self, rebalance: bool = True) -> "Update":
+        """Start an update. Rows that come from well-sized files already need no ``rebalance``."""
+        return Update(self, self.latest(), rebalance)
 
     def seed(self, tables: Mapping[Table, DataFrame]) -> "Warehouse":
         """Create tables from existing rows. A table that is already there is never replaced."""
@@ -170,13 +171,14 @@ class Warehouse:
 class Update:
     """Writes, at most one per table, that become visible together when they are committed."""
 
-    def __init__(self, warehouse: Warehouse, base: Commit):
+    def __init__(self, warehouse: Warehouse, base: Commit, rebalance: bool):
         self.spark = warehouse.spark
         self.base = base
         self._warehouse = warehouse
         self._next = deepcopy(base)
         self._next.number += 1
         self._written: list[Table] = []
+        self._sized = _in_few_files if rebalance else lambda rows: rows
 
     def read(self, table: Table) -> DataFrame:
         """A table as it was when the update began."""
@@ -197,14 +199,14 @@ class Update:
     def write_changes(self, table: Table, changed: DataFrame) -> None:
         """Store what ``operators.merge.changes`` found."""
         if earlier := self.base.updates_of(table):
-            rows = _in_few_files(changed.select(*table.columns, "change_type"))
+            rows = self._sized(changed.select(*table.columns, "change_type"))
             self.write(table, rows.sortWithinPartitions(*table.key), earlier)
         else:
             self.replace(table, changed)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table without a key."""
-        self.write(table, _in_few_files(rows.select(*table.columns)), self.base.updates_of(table))
+        self.write(table, self._sized(rows.select(*table.columns)), self.base.updates_of(table))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the whole table."""

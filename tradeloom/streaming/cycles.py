@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tradeloom.feeds.responses import Responses
 from tradeloom.schemas import Table
+from tradeloom.session import run_together
 from tradeloom.sinks.warehouse import Update, Warehouse
 from tradeloom.sources.dataset import read_responses
 from tradeloom.sources.landing import Landing
@@ -74,7 +75,7 @@ def replay(
     """
     responses = read_responses(spark, data_dir)
     landing = Landing(spark, f"{warehouse.root}/landing")
-    landing.land_tables(responses, stream.reads)
-    for cycles in filter(None, schedule(responses.cycles())):
+    _, recorded = run_together(spark, lambda: landing.land_tables(responses, stream.reads), responses.cycles)
+    for cycles in filter(None, schedule(recorded)):
         landing.announce(cycles)
         follow_cycles(stream, landing, responses.accounts, warehouse).awaitTermination()
