@@ -1,6 +1,6 @@
 """Every conversation here is made up for the test."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.samples import prose, sha256, stored_rows, table_of, with_clashes
-from tradeloom.llm.chat import ChatFormat, Escaper, Template, audit_examples, format_conversations
+from tradeloom.llm.chat import ChatFormat, Escaper, Template, audit_examples, format_and_audit, format_conversations
 
 TURNS = {"conv_id": "int64", "turn": "int64", "role": "string", "text": "string"}
 CONTROL = Template().control_strings()
@@ -74,6 +74,7 @@ def test_conversations_with_odd_rows_read_back_whole(spark, data_dir, chat, turn
     ]
     turns = with_clashes(spark, table_of(rows, TURNS), "part", "piece", "input_ids", "formatted")
     audited = audit_examples(format_conversations(turns, chat, turns_per_example), chat).collect()
+    assert Counter(format_and_audit(turns, chat, turns_per_example).collect()) == Counter(audited)
 
     said = defaultdict(list)
     for conv_id, _, role, text in sorted(rows, key=lambda row: (row[1] is None, row[1], row[2] or "", row[3] or "")):
@@ -94,4 +95,4 @@ def test_a_long_conversation_is_spread_over_bounded_examples(spark, chat):
 
 
 def test_no_turns_give_no_examples(spark, chat):
-    assert audit_examples(format_conversations(spark.createDataFrame(table_of([], TURNS)), chat), chat).collect() == []
+    assert format_and_audit(spark.createDataFrame(table_of([], TURNS)), chat).collect() == []

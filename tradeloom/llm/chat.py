@@ -14,12 +14,16 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.llm.bpe import Vocabulary
 from tradeloom.llm.corpus import text_or_empty
 from tradeloom.llm.tasks import share
+from tradeloom.operators.joins import broadcast_if_small
+from tradeloom.workspace import checkpoint
+
+TURNS_PER_EXAMPLE = 1024
 
 _ASSEMBLED_CHARACTERS = 4_000_000
 _DIGESTS_PER_BATCH = 10_000
@@ -144,7 +148,7 @@ class ChatFormat:
         return self._escaper.unescape(b"".join(map(self._token_bytes.__getitem__, ids.tolist())).decode())
 
 
-def format_conversations(turns: DataFrame, chat: ChatFormat, turns_per_example: int = 1024) -> DataFrame:
+def format_conversations(turns: DataFrame, chat: ChatFormat, turns_per_example: int = TURNS_PER_EXAMPLE) -> DataFrame:
     """Assemble rows of ``conv_id``, ``turn``, ``role`` and ``text`` into training examples.
 
     Gives ``conv_id``, ``part``, ``piece``, ``input_ids``, ``loss_mask`` (1 where a token is learned)
@@ -166,11 +170,10 @@ def format_conversations(turns: DataFrame, chat: ChatFormat, turns_per_example:
             columns = zip(("conv_id", "part", "piece"), (pa.array(values, pa.int64()) for values in zip(*keys)))
             yield pa.record_batch(dict(columns) | shared.value.assemble(conversations))
 
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_example), F.lit(2**63 - 1)).alias("part")
     contents = [text_or_empty(name).alias(name) for name in ("role", "text")]
     schema = "conv_id long, part long, piece long, input_ids array<int>, loss_mask array<tinyint>, formatted string"
     return (
-        turns.select(F.col("conv_id").cast("bigint"), part, "turn", *contents)
+        turns.select(F.col("conv_id").cast("bigint"), _part(turns_per_example).alias("part"), "turn", *contents)
         .repartition("conv_id", "part")
         .sortWithinPartitions("conv_id", "part", "turn", "role", "text")
         .drop("turn")
@@ -178,6 +181,10 @@ def format_conversations(turns: DataFrame, chat: ChatFormat, turns_per_example:
     )
 
 
+def _part(turns_per_example: int) -> Column:
+    return F.coalesce(F.floor(F.col("turn") / turns_per_example), F.lit(2**63 - 1))
+
+
 def _examples(rows: Iterable[tuple], most_turns: int) -> Iterator[tuple[tuple, list[tuple[str, str]]]]:
     for key, own_rows in groupby(rows, itemgetter(0, 1)):
         piece = 0
@@ -207,6 +214,26 @@ def audit_examples(examples: DataFrame, chat: ChatFormat) -> DataFrame:
     ``loss_chars`` and ``loss_sha256`` (of the learned text) and ``formatted_chars``. A digest cannot
     be computed in parts, so a conversation's examples stream through one task, one at a time.
     """
+    sizes = examples.withColumn("formatted_chars", F.length("formatted"))
+    return _audit_in_order(sizes.repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece"), chat)
+
+
+def format_and_audit(turns: DataFrame, chat: ChatFormat, turns_per_example: int = TURNS_PER_EXAMPLE) -> DataFrame:
+    """``audit_examples`` of ``format_conversations``. Only a conversation of several examples is shuffled twice."""
+    turns, part = turns.select("conv_id", "turn", "role", "text"), _part(turns_per_example)
+    is_cut = (F.min(part) < F.max(part)) | (F.count("*") > turns_per_example)
+    conversations = turns.groupBy(F.col("conv_id").alias("cut_id")).agg(is_cut.alias("is_cut"))
+    cut_ids = broadcast_if_small(checkpoint(conversations.where("is_cut")))
+
+    def examples(join: str) -> DataFrame:
+        chosen = turns.join(cut_ids, F.col("conv_id").eqNullSafe(F.col("cut_id")), join)
+        return format_conversations(chosen, chat, turns_per_example)
+
+    whole = _audit_in_order(examples("left_anti").withColumn("formatted_chars", F.length("formatted")), chat)
+    return whole.unionByName(audit_examples(examples("left_semi"), chat))
+
+
+def _audit_in_order(examples: DataFrame, chat: ChatFormat) -> DataFrame:
     shared = share(examples.sparkSession, chat)
 
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,13 +244,8 @@ def audit_examples(examples: DataFrame, chat: ChatFormat) -> DataFrame:
             yield batch.set_column(0, "conv_id", batch["conv_id"].cast(pa.int64()))
 
     sizes_and_digests = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return (
-        examples.withColumn("formatted_chars", F.length("formatted"))
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "part", "piece")
-        .select("conv_id", "input_ids", "loss_mask", "formatted_chars")
-        .mapInArrow(audit, f"conv_id long, {sizes_and_digests}")
-    )
+    needed = examples.select("conv_id", "input_ids", "loss_mask", "formatted_chars")
+    return needed.mapInArrow(audit, f"conv_id long, {sizes_and_digests}")
 
 
 def _digests(conv_id: int | None, examples: Iterable[tuple], chat: ChatFormat) -> dict:
