@@ -119,6 +119,15 @@ def test_a_window_far_smaller_than_a_crowd_loses_no_link(spark, tmp_path):
     assert_same_rows(result, run_sql(EMBEDDING_CLASSES_SQL, saved(tmp_path, "embeddings", table)))
 
 
+def test_a_bound_tighter_than_the_sketches_rounding_loses_no_link(spark):
+    draw = np.random.default_rng(2)
+    originals = draw.standard_normal((100, 64))
+    vectors = np.concatenate([originals, originals + 5e-4 * draw.standard_normal(originals.shape)])
+    table = table_of([(number, vector.tolist(), 0) for number, vector in enumerate(vectors)], VECTORS)
+    result = near_duplicate_vectors(spark.createDataFrame(table), min_cosine=math.cos(1e-3))
+    assert sorted(map(tuple, result.collect())) == [(number, 1, number % 100, number < 100) for number in range(200)]
+
+
 def test_vectors_with_repeated_and_missing_ids(spark):
     rows = [(5, [1, 0], 0), (5, [1, 0], 0), (5, [0, 1], 0), (None, [1, 0.01], 0), (None, [-1, 0], 0)]
     result = near_duplicate_vectors(spark.createDataFrame(table_of(rows, VECTORS))).collect()

@@ -3,6 +3,7 @@
 In each pass a vector gets a string of random-hyperplane bits. The vectors are sorted by it, and each
 is compared with a bounded window of those before it. The verified pairs of all passes are united
 into neighbourhoods. After Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (2002).
+The passes move a sketch of one byte a component, and allow for its rounding, so it loses no pair.
 
 In a crowd of near copies a window cannot see every pair, so an exact check follows: each
 neighbourhood is compared in full, tile by tile, and a tile hands on only a count and one link for
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 from tradeloom.functions.aggregates import or_zero
 from tradeloom.llm.corpus import read_corpus
 from tradeloom.llm.links import in_tiles, roots_of, with_components
+from tradeloom.llm.tasks import bytes_of
 from tradeloom.operators.graphs import connected_components
-from tradeloom.operators.joins import lookup_join
+from tradeloom.operators.joins import broadcast_if_small, lookup_join
 from tradeloom.operators.ordered import with_row_number
 from tradeloom.workspace import Scratch, checkpoint
 
@@ -31,6 +33,8 @@ _WINDOWS_PER_BLOCK = 8
 # Noisy copies of one vector lie about 1.4 times as far from each other as from it. Uniting pairs up to this
 # multiple of the linking angle keeps such a crowd together, even where it pushes the original out of a window.
 _NEIGHBOURHOOD_ANGLES = 1.5
+# Far more than floating point can put a cosine off by.
+_COSINE_MARGIN = 1e-9
 
 
 def near_duplicate_vectors(
@@ -60,9 +64,9 @@ def near_duplicate_vectors(
         if passes is None:
             (largest,) = nodes.groupBy("scope").count().agg(or_zero(F.max("count"))).first()
             passes = passes_for(largest, min_cosine, window)
-        near = math.cos(_NEIGHBOURHOOD_ANGLES * math.acos(min_cosine))
-        signatures = scratch.keep(nodes.select("node", "scope", _signatures(passes).alias("signatures")))
-        neighbourhoods = connected_components(_window_links(nodes, signatures, near, window))
+        near = _NEIGHBOURHOOD_ANGLES * math.acos(min_cosine)
+        sketches = scratch.keep(nodes.withColumn("summary", _summary(passes)).select("node", "scope", "summary.*"))
+        neighbourhoods = broadcast_if_small(connected_components(_window_links(sketches, near, window)))
         checked = scratch.keep(_exact_links(nodes.join(neighbourhoods, "node"), min_cosine, slice_size))
         classes = _classes(nodes.select("node", "content", "first_id", "copies"), checked)
         component_id = F.coalesce("component_id", "vec_id")
@@ -108,50 +112,66 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
     )
 
 
-def _signatures(passes: int) -> Column:
-    """For each pass, the sides of its hyperplanes that ``embedding`` lies on, as the bits of a number."""
+def _summary(passes: int) -> Column:
+    """What the passes need of an ``embedding``.
 
-    def sign(vectors: pa.Array) -> pa.Array:
-        lengths = vectors.value_lengths().to_numpy()
-        signatures = np.empty((len(vectors), passes), np.int64)
+    ``signatures`` has, for each pass, the sides of its hyperplanes that the vector lies on, as the bits
+    of a number. ``sketch`` is its direction in one byte a component, and is off by the angle ``rounding``.
+    """
+
+    def summarise(vectors: pa.Array) -> pa.Array:
+        lengths, count = vectors.value_lengths().to_numpy(), len(vectors)
+        signatures, sketches, roundings = np.empty((count, passes), np.int64), np.empty(count, object), np.empty(count)
         for length in np.unique(lengths):
-            units = _unit_rows(vectors.filter(lengths == length))
+            has_length = lengths == length
+            units = _unit_rows(vectors.filter(has_length))
             for pass_no in range(passes):
                 planes = np.random.default_rng(pass_no).standard_normal((length, _SIGNATURE_BITS))
-                signatures[lengths == length, pass_no] = (units @ planes > 0) @ (1 << np.arange(_SIGNATURE_BITS))
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * passes, signatures.ravel())
+                signatures[has_length, pass_no] = (units @ planes > 0) @ (1 << np.arange(_SIGNATURE_BITS))
+            rounded = np.rint(127 * units / np.abs(units).max(axis=1, keepdims=True)).astype(np.int8)
+            sketches[has_length] = np.fromiter(map(bytes, rounded), object)
+            roundings[has_length] = 2 * np.arcsin(np.linalg.norm(units - _normalised(rounded), axis=1) / 2)
+        by_pass = pa.ListArray.from_arrays(np.arange(count + 1) * passes, signatures.ravel())
+        fields = [by_pass, pa.array(sketches, pa.binary()), roundings.astype(np.float32)]
+        return pa.StructArray.from_arrays(fields, ["signatures", "sketch", "rounding"])
 
-    return F.arrow_udf(sign, "array<bigint>")("embedding")
+    return F.arrow_udf(summarise, "signatures array<bigint>, sketch binary, rounding float")("embedding")
 
 
 def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
-    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    return _normalised(vectors.flatten().to_numpy().reshape(len(vectors), -1))
+
+
+def _normalised(matrix: np.ndarray) -> np.ndarray:
+    scaled = matrix.astype(np.float64)
+    scaled /= np.abs(scaled).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _window_links(nodes: DataFrame, signatures: DataFrame, min_cosine: float, window: int) -> DataFrame:
-    """Sort the signatures of every pass, and compare the vectors in overlapping blocks of that order."""
-    entries = signatures.select("node", "scope", F.posexplode("signatures").alias("pass_no", "signature"))
+def _window_links(sketches: DataFrame, max_angle: float, window: int) -> DataFrame:
+    """Sort the signatures of every pass, and compare the sketches in overlapping blocks of that order."""
+    entries = sketches.select("node", "scope", F.posexplode("signatures").alias("pass_no", "signature"))
     ranked = with_row_number(entries, ["pass_no"], ["scope", "signature", "node"], "place")
     places = ranked.groupBy("node").agg(F.collect_list(F.struct("pass_no", "place")).alias("places"))
     own, with_window = (F.floor((F.col("place") + ahead) / (window * _WINDOWS_PER_BLOCK)) for ahead in (0, window))
     return (
-        nodes.join(places, "node")
-        .select("node", "scope", "embedding", F.inline("places"))
+        sketches.join(places, "node")
+        .select("node", "scope", "sketch", "rounding", F.inline("places"))
         .withColumn("block", F.explode(F.sequence(own, with_window)))
         .groupBy("pass_no", "block")
-        .applyInArrow(lambda block: _link_block(block, min_cosine, window), "src long, dst long")
+        .applyInArrow(lambda block: _link_block(block, max_angle, window), "src long, dst long")
     )
 
 
-def _link_block(block: pa.Table, min_cosine: float, window: int) -> pa.Table:
+def _link_block(block: pa.Table, max_angle: float, window: int) -> pa.Table:
     block = block.sort_by("place")
-    scopes, vectors, nodes = block["scope"].to_pylist(), block["embedding"].combine_chunks(), block["node"].to_numpy()
+    scopes, nodes, roundings = block["scope"].to_pylist(), block["node"].to_numpy(), block["rounding"].to_numpy()
+    sketches, offsets = bytes_of(block["sketch"].cast(pa.large_binary()).combine_chunks())
     edges = [0, *(row for row in range(1, len(block)) if scopes[row] != scopes[row - 1]), len(block)]
     pairs = []
     for start, end in zip(edges, edges[1:]):
-        units = _unit_rows(vectors[start:end])
+        units = _normalised(sketches[offsets[start] : offsets[end]].view(np.int8).reshape(end - start, -1))
+        min_cosine = math.cos(min(max_angle + 2 * float(roundings[start:end].max()), math.pi)) - _COSINE_MARGIN
         for first in range(0, len(units), window):
             is_close = units[first : first + window] @ units[first : first + 2 * window].T >= min_cosine
             pairs.append(start + first + np.argwhere(np.tril(np.triu(is_close, 1), window)))
