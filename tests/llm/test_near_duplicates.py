@@ -4,16 +4,18 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.samples import documents, odd_documents, prose, saved, stored_rows, table_of, with_clashes, words_in
 from tradeloom.llm.embeddings import EMBEDDING_CLASSES_SQL, embedding_classes, near_duplicate_vectors, passes_for
-from tradeloom.llm.links import roots_of
+from tradeloom.llm.links import in_tiles, roots_of
 from tradeloom.llm.simhash import close_links, drop_near_duplicates, near_duplicate_classes, simhash_classes
 
 VECTORS = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}
@@ -45,6 +47,15 @@ def test_roots_connect_what_the_links_connect():
     assert roots_of(300, *pairs.T).tolist() == first_reachable(300, pairs.tolist())
 
 
+def test_every_pair_meets_in_one_tile_unless_both_are_in_the_core(spark):
+    rows = spark.range(70).select("id", (F.col("id") < 40).alias("has_rim"))
+    tiles = in_tiles(rows, ["has_rim"], "id", 5, F.col("id") >= 12).select("has_rim", "low", "high", "side", "id")
+    dealt = sorted(tiles.collect(), key=lambda row: row.id)
+    met = [(one.id, two.id) for one, two in combinations(dealt, 2) if one[:3] == two[:3] and one.side == -two.side]
+    assert sorted(met) == [pair for pair in combinations(range(40), 2) if pair[0] < 12]
+    assert all(row.has_rim for row in dealt)
+
+
 def test_simhash_classes_of_a_corpus_with_odd_rows(spark, data_dir, tmp_path):
     near_copies = [f"{prose(1, 900)} {prose(seed, 3)}" for seed in range(30)]
     rows = stored_rows(data_dir, "documents", "doc_id", "text") + odd_documents(*near_copies)
@@ -87,7 +98,7 @@ def test_no_rows_give_no_classes(spark):
 
 
 def planted_vectors() -> list[tuple]:
-    """Pairs on both sides of the bound, a chain, exact copies, and a crowd that links only through its centre."""
+    """Pairs on both sides of the bound, a chain, exact copies, a hollow crowd, and one that thins out from a core."""
     draw = np.random.default_rng(5)
 
     def at_cosine(vector: np.ndarray, cosine: float) -> np.ndarray:
@@ -100,7 +111,8 @@ def planted_vectors() -> list[tuple]:
     for _ in range(20):
         vectors.append(at_cosine(vectors[-1], 0.985))
     vectors += [at_cosine(vectors[200], 0.985) for _ in range(150)] + [vectors[200]] * 40
-    return [(100_000 + 7 * number % 811, vector.tolist(), 1) for number, vector in enumerate(vectors)]
+    vectors += [at_cosine(vectors[300], math.cos(angle)) for angle in np.linspace(0.01, 0.18, 90)] + [vectors[300]] * 5
+    return [(100_000 + 7 * number % 907, vector.tolist(), 1) for number, vector in enumerate(vectors)]
 
 
 def test_embedding_classes_match_their_sql(spark, data_dir, tmp_path):

@@ -5,9 +5,10 @@ is compared with a bounded window of those before it. The verified pairs of all
 into neighbourhoods. After Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (2002).
 The passes move a sketch of one byte a component, and allow for its rounding, so it loses no pair.
 
-In a crowd of near copies a window cannot see every pair, so an exact check follows: each
-neighbourhood is compared in full, tile by tile, and a tile hands on only a count and one link for
-each vector. Equal vectors are one row throughout.
+In a crowd of near copies a window cannot see every pair, so an exact check follows. The vectors within
+half the linking angle of their neighbourhood's centre are its core. By the triangle inequality they
+all link with each other, so they are only counted. The rest is compared in full, tile by tile, and a
+tile hands on only a count and one link for each vector. Equal vectors are one row throughout.
 """
 
 import math
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions.aggregates import or_zero
-from tradeloom.llm.corpus import read_corpus
+from tradeloom.llm.corpus import let, read_corpus
 from tradeloom.llm.links import in_tiles, roots_of, with_components
 from tradeloom.llm.tasks import bytes_of
 from tradeloom.operators.graphs import connected_components
@@ -67,7 +68,9 @@ def near_duplicate_vectors(
         near = _NEIGHBOURHOOD_ANGLES * math.acos(min_cosine)
         sketches = scratch.keep(nodes.withColumn("summary", _summary(passes)).select("node", "scope", "summary.*"))
         neighbourhoods = broadcast_if_small(connected_components(_window_links(sketches, near, window)))
-        checked = scratch.keep(_exact_links(nodes.join(neighbourhoods, "node"), min_cosine, slice_size))
+        members = nodes.join(neighbourhoods, "node").select("component", "node", "copies", "embedding")
+        members = scratch.keep(_with_cores(members, min_cosine))
+        checked = scratch.keep(_core_links(members).unionByName(_rim_links(members, min_cosine, slice_size)))
         classes = _classes(nodes.select("node", "content", "first_id", "copies"), checked)
         component_id = F.coalesce("component_id", "vec_id")
         return checkpoint(
@@ -179,9 +182,45 @@ def _link_block(block: pa.Table, max_angle: float, window: int) -> pa.Table:
     return pa.table({"src": nodes, "dst": roots}).filter(nodes != roots)
 
 
-def _exact_links(members: DataFrame, min_cosine: float, slice_size: int) -> DataFrame:
+def _with_cores(members: DataFrame, min_cosine: float) -> DataFrame:
+    """Mark as ``is_core`` the vectors within half the linking angle of their neighbourhood's mean direction."""
+    direction = _direction(F.col("embedding"))
+    centres = (
+        members.select("component", F.posexplode(direction).alias("axis", "value"))
+        .groupBy("component", "axis")
+        .agg(F.sum("value").alias("value"))
+        .groupBy("component")
+        .agg(F.array_sort(F.collect_list(F.struct("axis", "value")))["value"].alias("summed"))
+        .select("component", _direction(F.col("summed")).alias("centre"))
+    )
+    is_core = _dot(direction, F.col("centre")) >= math.cos(math.acos(min_cosine) / 2) + _COSINE_MARGIN
+    return lookup_join(members, centres, ["component"]).withColumn("is_core", is_core.eqNullSafe(True)).drop("centre")
+
+
+def _direction(vector: Column) -> Column:
+    """A vector at length 1, in double precision, with null components if it is zero."""
+
+    def divided(values: Column, divisor: Column) -> Column:
+        return let(divisor, lambda by: F.transform(values, lambda value: F.try_divide(value.cast("double"), by)))
+
+    scaled = divided(vector, F.array_max(F.transform(vector, lambda value: F.abs(value.cast("double")))))
+    return let(scaled, lambda values: divided(values, F.sqrt(_dot(values, values))))
+
+
+def _dot(left: Column, right: Column) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda done, term: done + term)
+
+
+def _core_links(members: DataFrame) -> DataFrame:
+    """For each vector ``src`` of a core: how many rows it ``links`` with there, and the core's root as ``dst``."""
+    core = members.where("is_core").select("component", F.col("node").alias("src"), "copies")
+    totals = core.groupBy("component").agg(F.min("src").alias("dst"), F.sum("copies").alias("all_copies"))
+    return lookup_join(core, totals, ["component"]).selectExpr("src", "dst", "all_copies - copies AS links")
+
+
+def _rim_links(members: DataFrame, min_cosine: float, slice_size: int) -> DataFrame:
     """For each tile and linked vector ``src`` in it: how many rows it ``links`` with, and its root there as ``dst``."""
-    tiles = in_tiles(members.select("component", "node", "copies", "embedding"), ["component"], "node", slice_size)
+    tiles = in_tiles(members, ["component"], "node", slice_size, F.col("is_core"))
     by_tile = tiles.groupBy("component", "low", "high")
     return by_tile.applyInArrow(lambda tile: _check_tile(tile, min_cosine), "src long, dst long, links long")
 

@@ -3,29 +3,37 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.operators.graphs import connected_components
 from tradeloom.operators.joins import lookup_join
 
 
-def in_tiles(rows: DataFrame, group: Sequence[str], member: str, slice_size: int) -> DataFrame:
+def in_tiles(
+    rows: DataFrame, group: Sequence[str], member: str, slice_size: int, is_core: Column | bool = False
+) -> DataFrame:
     """Deal the rows out so that any two of a group meet in exactly one tile of bounded size.
 
     A group is cut into slices of about ``slice_size`` by a hash of ``member``, which must be unique
     in it. A tile is the group with a ``low`` and a ``high`` slice, so a small group is one tile. Two
     rows of a tile meet if their ``side`` values add up to zero. A group of one row has no tile.
+
+    The rows of a group's core, whose links among themselves are known, meet only the rows outside it.
     """
-    sizes = rows.groupBy(*group).count().where(F.col("count") > 1)
-    slices = F.ceil(F.col("count") / slice_size)
-    own, other = F.pmod(F.xxhash64(member), slices), F.col("other")
+    in_core = F.lit(is_core)
+    counts = rows.groupBy(*group).agg(F.count_if(~in_core).alias("rim_rows"), F.count_if(in_core).alias("core_rows"))
+    sizes = counts.where("rim_rows > 0 AND rim_rows + core_rows > 1")
+    rim_slices, core_slices = (F.ceil(F.col(count) / slice_size) for count in ("rim_rows", "core_rows"))
+    lot, other = F.xxhash64(member), F.col("other")
+    own = F.when(in_core, rim_slices + F.pmod(lot, core_slices)).otherwise(F.pmod(lot, rim_slices))
+    slices_met = rim_slices + F.when(in_core, 0).otherwise(core_slices)
     tile = {"low": F.least(own, other), "high": F.greatest(own, other), "side": F.signum(own - other).cast("tinyint")}
     return (
         lookup_join(rows, sizes, group)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), slices_met - 1)))
         .withColumns(tile)
-        .drop("count", "other")
+        .drop("rim_rows", "core_rows", "other")
     )
 
 
