@@ -1,5 +1,8 @@
 """Rate limiting and errors per feed, over sliding periods."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,21 +25,27 @@ RESPONSE_HEALTH = Table(
     key=("feed", "period_start"),
 ).updating_all()
 
-# A stream drops copies only after its shuffle. A salted first pass keeps a flood of them off one task.
-_SALTS = 64
+
+def _with_fewer_copies(rows: DataFrame) -> DataFrame:
+    """A stream drops copies only after its shuffle. This keeps a flood of them off one task, and needs no state."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
 
 
 def health_by_period(responses: DataFrame, length: str = "10 minutes", every: str = "5 minutes") -> DataFrame:
     """Count each feed's responses by kind over sliding periods, in a table or a stream.
 
     There is no watermark, because a response counts once however late it or its copy comes. The
-    state of a stream therefore holds every response id.
+    state of a stream therefore holds every response id, once.
     """
     status = F.col("status")
     return (
         responses.select("feed", "response_id", "received_at", "status", "reset_seconds")
-        .withColumn("salt", F.spark_partition_id() % _SALTS)
-        .transform(without_copies, ["response_id", "feed", "salt"])
+        .transform(_with_fewer_copies)
         .transform(without_copies, ["response_id", "feed"])
         .groupBy("feed", F.window("received_at", length, every))
         .agg(
