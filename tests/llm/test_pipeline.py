@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.samples import ODD_TEXTS, documents, odd_documents, prose, saved, sha256, with_clashes, words_in
 
@@ -27,5 +29,28 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, li
     assert Counter((row.doc_id, tuple(row.token_ids), row.decoded_sha256) for row in encoded) == expected
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept_ids"),
+    [
+        ("language_id", [3, 3, None]),
+        ("simhash_near_dedup", [1, 3]),
+        ("secret_scan", [1, 2, 3, 3, None]),
+        ("bpe_encoding", [1, 2, 3, 3, None]),
+    ],
+)
+def test_a_stage_copes_with_nulls_and_repeats_on_its_own(spark, stage, kept_ids):
+    text = prose(1, 60)
+    rows = [(1, None), (2, ""), (3, text, "en", "a"), (3, text, "en", "a"), (None, text)]
+    docs = with_clashes(spark, documents(rows), "score", "key", "row", "n_tokens")
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, "").collect()
+    assert Counter((row.doc_id, row.key) for row in result) == Counter((doc_id, "mine") for doc_id in kept_ids)
+
+
+def test_the_mixing_stage_takes_no_empty_text_and_counts_each_repeat(spark):
+    docs = with_clashes(spark, documents([(1, None), (2, " "), (None, "word"), (None, "word")]), "size", "key", "row")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert [(row.doc_id, row.text, row.key) for row in mixed] == [(None, "word", "mine")] * 3
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, saved(tmp_path, "documents", documents([]))).collect() == []
