@@ -2,6 +2,9 @@
 
 Each stage takes the session, what the stage before kept, and the dataset's folder. Its result is
 written as Parquet and read again, so a lost executor repeats no more than part of one stage.
+
+Every stage reads whole texts, however long, turns no documents into none, and hands extra columns on
+whatever their names. Only the last replaces those that are named like its own results.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +20,42 @@ from tradeloom.workspace import new_folder
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are mostly in one of the languages that the corpus has labels for."""
+    """Keep the documents that are mostly in one of the languages that the corpus has labels for.
+
+    A null or empty text goes, and so does one without letters. A null ``lang`` teaches nothing, but its
+    text is judged like any other; if no row has a label, none stays. Repeats stay or go together.
+    """
     return keep_identified(docs, learn_languages(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    Repeated rows are copies, and null and blank texts form one group. A null id ranks last, and a hash
+    of the row decides between equal ids.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_bits=2)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets masked."""
+    """Keep every document, repeated or not, with its secrets masked. A null or empty text stays as it is."""
     return redact_secrets(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its target share of the words."""
+    """Repeat or leave out documents until each source has its target share of the words.
+
+    A null source is a source, a null or blank text is never taken, and each repeat of a row is a
+    document of its own. Ids may be null or equal.
+    """
     return mixed_documents(docs, plan_mix(docs))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, with digests of the ids and of what they decode to."""
+    """Replace each text by its token ids, with digests of the ids and of what they decode to.
+
+    Every row stays, repeated or not. A null or empty text has no ids.
+    """
     return encode_and_verify(docs, Vocabulary.load(tokenizer_file(RANKS_FILE))).drop("text")
 
 
