@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeloom.feeds.responses import Responses
 from tradeloom.schemas import (
     ACCOUNTS,
+    CONTRACT_REVIEWS,
     LEGACY_TRANSACTIONS,
     NAME_DIRECTORY,
     RESPONSE_TABLES,
@@ -126,7 +127,7 @@ class DatasetBuilder:
     def write(self) -> str:
         data_dir = tempfile.mkdtemp(dir=self._folder)
         responses = (SIGN_IN_RESPONSES, *RESPONSE_TABLES.values())
-        for table in (ACCOUNTS, NAME_DIRECTORY, LEGACY_TRANSACTIONS, *SYNCED_TABLES, *responses):
+        for table in (ACCOUNTS, NAME_DIRECTORY, CONTRACT_REVIEWS, LEGACY_TRANSACTIONS, *SYNCED_TABLES, *responses):
             pq.write_table(arrow_table(table.schema, self.rows[table]), table_path(data_dir, table))
         return data_dir
 

@@ -1,6 +1,7 @@
 """The models on held-out rows, and on rows that lack what they would like to know."""
 
 import json
+import os
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -12,10 +13,11 @@ from tests.compare import assert_same_rows, rows_of
 from tradeloom.functions.clock import start_of
 from tradeloom.models.acceptance import acceptance_chances
 from tradeloom.models.forecast import price_forecasts
+from tradeloom.models.reviews import foul_chances, latest_verdicts
 from tradeloom.models.rewards import suggested_rewards
 from tradeloom.models.segments import SEGMENT_PROFILES, segment_traders, trader_segments
-from tradeloom.models.suspicion import suspicion_scores
-from tradeloom.schemas import CONTRACTS, ITEMS, TRANSACTIONS
+from tradeloom.models.suspicion import suspicion_scores, with_suspicion
+from tradeloom.schemas import CONTRACT_REVIEWS, CONTRACTS, ITEMS, TRANSACTIONS
 from tradeloom.sources.dataset import read_table
 
 
@@ -161,6 +163,29 @@ def test_traders_who_are_all_alike_share_a_segment(spark):
     assert rows_of(segments.groupBy("segment").count()) == [(0, 7)]
 
 
+def test_the_latest_decided_review_counts(spark):
+    said = [(1, "scam"), (1, "fair"), (2, "fair"), (2, "transfer"), (2, "unsure"), (2, None), (3, "unsure")]
+    rows = [(review_id, contract_id, None, verdict) for review_id, (contract_id, verdict) in enumerate(said)]
+    assert rows_of(latest_verdicts(frame(spark, CONTRACT_REVIEWS.schema, rows))) == [(1, False), (2, True)]
+
+
+def test_reviews_teach_a_better_order_than_the_hand_set_score(spark, data_dir, tmp_path):
+    # The usual dataset has under 200 held-out reviews, too few to tell two orders apart.
+    larger = os.path.join(os.path.dirname(data_dir), "sf0.1")
+    suspected = with_suspicion(*(read_table(spark, larger, table) for table in (CONTRACTS, ITEMS, TRANSACTIONS)))
+    reviews = read_table(spark, larger, CONTRACT_REVIEWS)
+    early = suspected.where(F.col("date_issued") < start_of("2024-02-01"))
+    blind = foul_chances(suspected, reviews.join(early, "contract_id", "left_semi"), str(tmp_path))
+    assert blind.count() == suspected.count()
+
+    later = blind.where("held_out").drop("foul").join(latest_verdicts(reviews), "contract_id").toPandas()
+    learned, hand_set = (
+        (np.sign(np.subtract.outer(order[later.foul].to_numpy(), order[~later.foul].to_numpy())).mean() + 1) / 2
+        for order in (later.probability, later.score)
+    )
+    assert learned > max(hand_set, 0.7)
+
+
 def test_planted_scams_are_flagged_and_fair_deals_are_not(spark):
     issued = datetime(2024, 3, 1)
     sale, haul = ({"type": kind, "date_issued": issued} for kind in ("item_exchange", "courier"))

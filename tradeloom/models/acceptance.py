@@ -1,7 +1,6 @@
 """How likely a newly issued contract is to be accepted."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from tradeloom.functions.clock import seconds_between, start_of
 from tradeloom.functions.nulls import all_set
 from tradeloom.models.training import (
     SPLIT_DAY,
+    area_under_curve,
     fit_and_save,
     log_amounts,
     nothing_to_learn_from,
@@ -58,7 +58,7 @@ def acceptance_chances(
 def ranking_quality(scored: DataFrame) -> DataFrame:
     """The area under the ROC curve, which judges the order of the probabilities, and the Brier score."""
     labelled = scored.withColumn("label", F.col("accepted").cast("double"))
-    auc = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled)
+    auc = area_under_curve(labelled, "probability")
     squared_error = (F.col("probability") - F.col("label")) ** 2
     return labelled.agg(
         F.count("*").alias("contracts"), F.lit(auc).alias("auc"), F.avg(squared_error).alias("brier_score")

@@ -1,7 +1,7 @@
 """Signs that a contract is a scam or a disguised money transfer.
 
-No contract is labelled as either, so nothing can be learned. The score combines named signs with
-hand-set weights; it orders contracts for a person to look at and is not a probability.
+The score needs no labels. It combines named signs with hand-set weights, orders contracts for a
+person to look at, and is not a probability. Once there are reviews, ``models.reviews`` learns one.
 """
 
 import operator
@@ -25,26 +25,29 @@ _LURES = r"(?i)\b(bargain|cheap|discount|free|hurry|quick|rush|urgent)\b"
 _HIDDEN_CHARACTERS = r"[\p{Cc}\p{Cf}]"
 
 
-def _signs() -> dict[str, tuple[float, Column]]:
+def signs() -> dict[str, tuple[float, Column]]:
     """Each sign's weight, between 0 and 1, and its test."""
     is_courier = F.col("type") == "courier"
     ratio, reward, collateral = F.col("price_ratio"), or_zero("reward"), or_zero("collateral")
+    paid = or_zero("price") + F.col("asked_value")
     return {
         "overpriced": (0.6, ratio > 10),
-        "given_away": (0.4, (F.col("type") == "item_exchange") & (ratio < 0.1)),
+        "dear": (0.2, (ratio > 2) & (ratio <= 10)),
+        "given_away": (0.5, paid < 0.1 * F.col("offered_value")),
         "nothing_offered": (0.6, (F.col("unpriced_rows") == 0) & (F.col("offered_value") == 0) & (reward == 0)),
-        "collateral_trap": (0.4, is_courier & (collateral > 200 * reward)),
-        "collateral_lost": (0.3, is_courier & (F.col("status") == "failed") & (collateral > 0)),
+        "collateral_trap": (0.5, is_courier & (collateral > 50 * reward)),
+        "collateral_lost": (0.05, is_courier & (F.col("status") == "failed") & (collateral > 0)),
         "overpaid_courier": (0.5, is_courier & (collateral > 0) & (reward > collateral)),
+        "unsecured_courier": (0.3, is_courier & (collateral == 0) & (reward > 0)),
         "taken_at_once": (0.2, seconds_between("date_issued", "date_accepted") < 60),
-        "repeated_partners": (0.2, F.col("deals_between") >= 5),
+        "repeated_partners": (0.05, F.col("deals_between") >= 5),
         "luring_title": (0.1, F.col("title").rlike(_LURES)),
-        "hidden_characters": (0.1, F.col("title").rlike(_HIDDEN_CHARACTERS)),
+        "hidden_characters": (0.05, F.col("title").rlike(_HIDDEN_CHARACTERS)),
     }
 
 
-def suspicion_scores(contracts: DataFrame, items: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Every contract's ``score`` from 0 to 1, the ``signs`` behind it, and whether it is ``flagged``.
+def with_suspicion(contracts: DataFrame, items: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Add every contract's appraisal, its ``score`` from 0 to 1, and the ``signs`` behind that.
 
     Signs count as independent evidence: each takes its weight's share of the remaining doubt. So
     one strong sign flags a contract, and the weak ones do so only together with another.
@@ -54,21 +57,20 @@ def suspicion_scores(contracts: DataFrame, items: DataFrame, transactions: DataF
     deals = paired.where(has_two_parties()).groupBy("partners").agg(F.count("*").alias("deals_between"))
     appraisals = appraise(contracts, items, transactions).drop("price")
 
-    signs = _signs()
-    doubt = reduce(operator.mul, (F.when(test, 1 - weight).otherwise(1.0) for weight, test in signs.values()))
+    doubt = reduce(operator.mul, (F.when(test, 1 - weight).otherwise(1.0) for weight, test in signs().values()))
+    shown = F.concat_ws(",", *(F.when(test, name) for name, (_, test) in signs().items()))
     return (
         lookup_join(paired, deals, ["partners"], "left")
         .join(appraisals, "contract_id", "left")
-        .select(
-            "contract_id",
-            "issuer_id",
-            "acceptor_id",
-            "type",
-            "price_ratio",
-            or_zero("deals_between").alias("deals_between"),
-            F.concat_ws(",", *(F.when(test, name) for name, (_, test) in signs.items())).alias("signs"),
-            (1 - doubt).alias("score"),
-        )
+        .withColumns({"deals_between": or_zero("deals_between"), "signs": shown, "score": 1 - doubt})
+    )
+
+
+def suspicion_scores(contracts: DataFrame, items: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Every contract's ``score``, the ``signs`` behind it, and whether it is ``flagged``."""
+    return (
+        with_suspicion(contracts, items, transactions)
+        .select("contract_id", "issuer_id", "acceptor_id", "type", "price_ratio", "deals_between", "signs", "score")
         .withColumn("flagged", F.col("score") >= FLAG_SCORE)
     )
 

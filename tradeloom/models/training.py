@@ -4,6 +4,7 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,11 @@ def fit_and_save(examples: DataFrame, learner: Estimator, slots: int, folder: st
     return PipelineModel.load(f"{folder}/model")
 
 
+def area_under_curve(labelled: DataFrame, score: str) -> float:
+    """The area under the ROC curve of a score, against a ``label`` of 0 or 1."""
+    return BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(labelled)
+
+
 def report_quality(metrics: DataFrame, folder: str) -> None:
     """Write a one-row table of metrics beside the model, and log it."""
     metrics.write.mode("overwrite").json(f"{folder}/quality")

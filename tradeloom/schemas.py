@@ -193,6 +193,10 @@ SIGN_IN_RESPONSES = Table(
     "has_token boolean, expires_in int, error string",
 )
 
+CONTRACT_REVIEWS = Table(
+    "contract_reviews", "review_id bigint, contract_id bigint, reviewed_at timestamp_ntz, verdict string"
+)
+
 # The contracts whose items were still outstanding when a cycle began.
 ITEM_RETRIES = Table("item_retries", "cycle int, contract_id bigint")
 
