@@ -12,6 +12,7 @@ import io
 import string
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from urllib.parse import quote
 
@@ -28,6 +29,7 @@ from tradeloom.workspace import Scratch, checkpoint, new_folder
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_RENAMES_AT_ONCE = 32
 _RECORD = pa.schema(
     {
         "record_id": pa.string(),
@@ -140,12 +142,17 @@ def _as_line(record: bytes) -> bytes:
 
 
 def _name_as_archives(spark: SparkSession, folder: str) -> None:
-    for name in files.visible_names(spark, folder):
+    """The text writer names its files ``.txt``. A rename mostly waits for the store, so many run side by side."""
+
+    def rename(name: str) -> None:
         system, written = files.locate(spark, f"{folder}/{name}")
         _, archive = files.locate(spark, f"{folder}/{name.removesuffix('.txt')}.warc.gz")
         if not system.rename(written, archive):
             raise OSError(f"could not name {folder}/{name} as an archive")
 
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, files.visible_names(spark, folder)))
+
 
 def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True) -> DataFrame:
     """The response and revisit records of a folder's ``.warc`` and ``.warc.gz`` files, as they are stored.
