@@ -1,7 +1,6 @@
 """The records that polls delivered, and the table rows they amount to."""
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +19,7 @@ from tradeloom.schemas import (
     TRANSACTION_RECORD,
     TRANSACTIONS,
 )
+from tradeloom.session import computed_once
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -40,30 +40,30 @@ class Delivery:
         self._keep_scans = keep_scans
         self._keep_records = keep_records
 
-    @cached_property
+    @computed_once
     def transaction_scans(self) -> DataFrame:
         verdicts = scans.transaction_verdicts(self.responses.transaction_pages)
         return self._keep_scans(scans.transaction_scans(verdicts, self.responses.accounts))
 
-    @cached_property
+    @computed_once
     def contract_scans(self) -> DataFrame:
         verdicts = scans.contract_verdicts(self.responses.contract_pages)
         return self._keep_scans(scans.contract_scans(verdicts, self.transaction_scans))
 
-    @cached_property
+    @computed_once
     def transaction_pages(self) -> DataFrame:
         return scans.delivered_pages(self.responses.transaction_pages, self.transaction_scans)
 
-    @cached_property
+    @computed_once
     def contract_pages(self) -> DataFrame:
         return scans.delivered_pages(self.responses.contract_pages, self.contract_scans)
 
-    @cached_property
+    @computed_once
     def transactions(self) -> DataFrame:
         records = decode(self.transaction_pages, TRANSACTION_RECORD)
         return self._keep_records(records.withColumnRenamed("is_buy", "is_buy_order"))
 
-    @cached_property
+    @computed_once
     def contracts(self) -> DataFrame:
         return self._keep_records(decode(self.contract_pages, CONTRACT_RECORD))
 

@@ -1,7 +1,7 @@
 """Starting a Spark session and keeping it busy."""
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -61,3 +61,19 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def computed_once(compute: Callable) -> property:
+    """A cached property for actions that run together: the first to ask computes it, and all share the outcome."""
+
+    def get(owner: object) -> object:
+        own = Future()
+        outcome = vars(owner).setdefault(f"_outcome_of_{compute.__name__}", own)
+        if outcome is own:
+            try:
+                own.set_result(compute(owner))
+            except BaseException as error:
+                own.set_exception(error)
+        return outcome.result()
+
+    return property(get, doc=compute.__doc__)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tradeloom.feeds.delivery import Delivery, transaction_rows
 from tradeloom.feeds.responses import Responses
 from tradeloom.operators.merge import stored_keys
-from tradeloom.plans.batch import decode_batch
-from tradeloom.plans.sync import batch_writes, seeded_warehouse, write
+from tradeloom.plans.batch import Batch
+from tradeloom.plans.sync import seeded_warehouse, write_batch
 from tradeloom.schemas import (
     CONTRACTS,
     ITEMS,
@@ -34,8 +34,7 @@ VERSIONED_TRANSACTIONS = Table(
 def sync_step(responses: Responses, update: Update) -> None:
     """Merge a batch into the three tables, with its quarantine, errors and load counts, as the batch sync does."""
     with Scratch(responses.spark) as scratch:
-        batch = decode_batch(responses, SYNCED_TABLES, partial(stored_keys, update.layers(CONTRACTS)), scratch)
-        write(update, batch_writes(batch, update))
+        write_batch(update, Batch(responses, SYNCED_TABLES, partial(stored_keys, update.layers(CONTRACTS)), scratch))
 
 
 SYNC = CycleStream(sync_step, reads=tuple(RESPONSE_TABLES.values()), writes=SYNCED_TABLES)
