@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeloom.jobs import all_jobs
+from tradeloom.jobs import Jobs, all_jobs
 from tradeloom.operators.merge import stored_keys
 from tradeloom.plans.database_sync import sync_database
 from tradeloom.plans.polling import next_polls, poll, repeat_every, unsynced
@@ -35,13 +35,13 @@ _LOCATIONS = {
 
 def list_jobs(options: argparse.Namespace) -> None:
     """Name every job and say what it does."""
-    for name, job in all_jobs().items():
+    for name, job in options.jobs.items():
         print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
 
 
 def run_job(options: argparse.Namespace) -> None:
     """Run one job on a dataset."""
-    job = all_jobs()[options.job]
+    job = options.jobs[options.job]
     parameters = dict(options.set, **({"out_dir": options.out} if options.out else {}))
     accepted = list(inspect.signature(job).parameters)[2:]
     if unknown := sorted(parameters.keys() - accepted):
@@ -102,35 +102,41 @@ def import_tables(options: argparse.Namespace) -> None:
     Warehouse(spark, options.warehouse).seed({table: database.read(table) for table in SYNCED_TABLES})
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger(__package__).setLevel(logging.INFO)
-    options = _parser().parse_args(arguments)
-    options.action(options)
+class Program:
+    """A command line that lists and runs some jobs, and takes further commands."""
 
+    def __init__(self, name: str, description: str, jobs: Jobs):
+        self._parser = argparse.ArgumentParser(prog=name, description=description)
+        self._parser.set_defaults(jobs=jobs)
+        self._commands = self._parser.add_subparsers(required=True)
+        self.command("list", list_jobs)
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tradeloom", description=__doc__)
-    commands = parser.add_subparsers(required=True)
+        run = self.command("run", run_job, "data")
+        run.add_argument("job", choices=jobs, metavar="JOB")
+        run.add_argument("--out", help="where a job that writes tables keeps them")
+        run.add_argument(
+            "--set", nargs=2, action="append", default=[], metavar=("NAME", "TEXT"), help="a parameter of the job"
+        )
+        run.add_argument("--result", help="write the job's rows here as Parquet instead of showing the first few")
 
-    def command(name: str, action: Callable[[argparse.Namespace], None], *locations: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+    def command(self, name: str, action: Callable[..., None], *locations: str) -> argparse.ArgumentParser:
+        subparser = self._commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         subparser.set_defaults(action=action)
         for location in locations:
             subparser.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
         return subparser
 
-    command("list", list_jobs)
+    def run(self, arguments: Sequence[str] | None) -> None:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+        logging.getLogger(__package__).setLevel(logging.INFO)
+        options = self._parser.parse_args(arguments)
+        options.action(options)
+
 
-    run = command("run", run_job, "data")
-    run.add_argument("job", choices=all_jobs(), metavar="JOB")
-    run.add_argument("--out", help="where a job that writes tables keeps them")
-    run.add_argument(
-        "--set", nargs=2, action="append", default=[], metavar=("NAME", "TEXT"), help="such as: split_day 2025-01-01"
-    )
-    run.add_argument("--result", help="write the job's rows here as Parquet instead of showing the first few")
+def main(arguments: Sequence[str] | None = None) -> None:
+    program = Program("tradeloom", __doc__, all_jobs())
 
-    poller = command("poll", poll_service, "accounts", "landing", "warehouse")
+    poller = program.command("poll", poll_service, "accounts", "landing", "warehouse")
     poller.add_argument("--service-url", required=True)
     poller.add_argument("--token-url", required=True)
     poller.add_argument("--workers", type=int, default=8, help="how many tasks talk to the service at once")
@@ -141,12 +147,12 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--jdbc-url", help="sync into this database; the warehouse then keeps only the reports")
     target.add_argument("--land-only", action="store_true", help="leave the sync to the follow command")
 
-    follow = command("follow", follow_landing, "accounts", "landing", "warehouse")
+    follow = program.command("follow", follow_landing, "accounts", "landing", "warehouse")
     follow.add_argument("--every", help="keep looking for cycles at this interval, such as '5 minutes'")
 
-    command("export", export_tables, "warehouse", "data")
-    command("import", import_tables, "warehouse").add_argument("--jdbc-url", required=True)
-    return parser
+    program.command("export", export_tables, "warehouse", "data")
+    program.command("import", import_tables, "warehouse").add_argument("--jdbc-url", required=True)
+    program.run(arguments)
 
 
 def _accounts(spark: SparkSession, path: str) -> DataFrame:

@@ -4,16 +4,23 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from tradeloom import analytics, models, monitoring, plans, streaming
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def all_jobs() -> Jobs:
+    return jobs_in(plans, streaming, monitoring, analytics, models)
+
+
+def jobs_in(*packages: ModuleType) -> Jobs:
     modules = (
         importlib.import_module(module.name)
-        for package in (plans, streaming, monitoring, analytics, models)
+        for package in packages
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     )
     return {name: job for module in modules for name, job in inspect.getmembers(module, _is_job)}
