@@ -56,6 +56,18 @@ def test_a_writer_that_was_overtaken_can_neither_write_nor_commit(spark, warehou
     assert rows_of(warehouse.read(STATES)) == [(1, "first")]
 
 
+def test_a_stopped_update_keeps_its_files_and_can_no_longer_commit(spark, warehouse):
+    stopped = warehouse.begin()
+    stopped.append(NOTES, frame(spark, NOTES.schema, [("abandoned",)]))
+    redone = warehouse.begin()
+    with pytest.raises(FileExistsError):
+        stopped.commit()
+    redone.append(NOTES, frame(spark, NOTES.schema, [("redone",)]))
+    redone.commit()
+    assert rows_of(warehouse.read(NOTES)) == [("redone",)]
+    assert rows_of(spark.read.parquet(*warehouse.superseded_folders(NOTES))) == [("abandoned",)]
+
+
 def test_many_updates_are_folded_and_the_full_copy_is_left_alone(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), fold_at=3)
     for turn in range(4):

@@ -1,8 +1,10 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
+from tradeloom.session import computed_once, run_together
 from tradeloom.workspace import Scratch, new_folder, shared_folder
 
 
@@ -22,3 +24,34 @@ def test_scratch_space_is_removed_even_after_an_error(spark):
         assert kept.exists()
         raise ZeroDivisionError
     assert not kept.exists()
+
+
+def test_parts_are_written_in_order_and_only_the_scratch_folder_is_removed(spark, tmp_path):
+    (tmp_path / "other").write_text("not the job's")
+    rows = spark.range(200).selectExpr("id * 37 % 200 AS key", "id % 2 AS part")
+    with Scratch(spark, within=str(tmp_path)) as scratch:
+        parts = scratch.write_parts(rows, ["key"])
+        keys = {part: pq.read_table(folder)["key"].to_pylist() for part, folder in parts.items()}
+    assert keys == {part: list(range(part, 200, 2)) for part in (0, 1)}
+    assert [path.name for path in tmp_path.iterdir()] == ["other"]
+
+
+def test_actions_that_run_together_share_one_computation_and_its_error(spark):
+    calls = []
+
+    class Counts:
+        @computed_once
+        def rows(self):
+            calls.append("rows")
+            return spark.range(3).count()
+
+        @computed_once
+        def broken(self):
+            calls.append("broken")
+            return self.rows / 0
+
+    counts = Counts()
+    assert run_together(spark, *[lambda: counts.rows] * 4) == [3] * 4
+    with pytest.raises(ZeroDivisionError):
+        run_together(spark, *[lambda: counts.broken] * 4)
+    assert calls == ["rows", "broken"]

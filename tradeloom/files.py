@@ -25,6 +25,15 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder an unused path on the same file system."""
+    (system, source), (_, target) = locate(spark, path), locate(spark, new_path)
+    if system.exists(target):
+        raise FileExistsError(f"{new_path} is already there")
+    if not (system.mkdirs(target.getParent()) and system.rename(source, target)):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
 def visible_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those Spark treats as hidden. A missing folder has none."""
     system, location = locate(spark, folder)

@@ -7,12 +7,12 @@ An update writes only the rows it inserts or alters, in key order, and readers l
 over the inserted ones. So a merge neither rewrites nor shuffles the history: it probes the stored
 keys, reads whole rows only where it found some, and writes the changes.
 
-Readers go by the latest commit alone. The files of an update that stopped halfway are invisible,
-and are replaced when the update is run again. A warehouse has one writer at a time.
+Readers go by the latest commit alone. The files of an update that stopped halfway stay invisible,
+and no file is ever replaced. A warehouse has one writer at a time.
 """
 
 import json
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -115,15 +115,17 @@ class Warehouse:
     def commit_path(self, update_no: int) -> str:
         return f"{self.root}/commits/{update_no:010d}.json"
 
-    def begin(self, rebalance: bool = True) -> "Update":
-        """Start an update. Rows that come from well-sized files already need no ``rebalance``."""
-        return Update(self, self.latest(), rebalance)
+    def begin(self) -> "Update":
+        """Start an update. One that stopped halfway is first closed by an empty commit, which uses up its number."""
+        update = Update(self, self.latest())
+        names, number = files.visible_names(self.spark, self.root), update.base.number + 1
+        was_begun = any(files.exists(self.spark, f"{self.root}/{name}/update_no={number}") for name in names)
+        return Update(self, update.commit()) if was_begun else update
 
     def seed(self, tables: Mapping[Table, DataFrame]) -> "Warehouse":
         """Create tables from existing rows. A table that is already there is never replaced."""
         update = self.begin()
-        missing = [table for table in tables if not update.base.updates_of(table)]
-        if missing:
+        if missing := [table for table in tables if not update.base.updates_of(table)]:
             run_together(self.spark, *(partial(update.replace, table, tables[table]) for table in missing))
             update.commit()
         return self
@@ -135,8 +137,7 @@ class Warehouse:
         """
         update = self.begin()
         present = update.base.columns.get(table.name, table.columns)
-        missing = [column for column in table.columns if column not in present]
-        if missing:
+        if missing := [column for column in table.columns if column not in present]:
             update.declare(table)
             update.commit()
         return missing
@@ -162,7 +163,7 @@ class Warehouse:
         update.commit()
 
     def superseded_folders(self, table: Table) -> list[str]:
-        """The folders that only older commits read. When to give those up is the operator's decision."""
+        """The folders that only older commits read, or none. When to give those up is the operator's decision."""
         commit = self.latest()
         unused = sorted(set(range(1, commit.number)) - set(commit.updates_of(table)))
         return [folder for number in unused if files.exists(self.spark, folder := self.folder(table, number))]
@@ -171,14 +172,13 @@ class Warehouse:
 class Update:
     """Writes, at most one per table, that become visible together when they are committed."""
 
-    def __init__(self, warehouse: Warehouse, base: Commit, rebalance: bool):
+    def __init__(self, warehouse: Warehouse, base: Commit):
         self.spark = warehouse.spark
         self.base = base
         self._warehouse = warehouse
         self._next = deepcopy(base)
         self._next.number += 1
         self._written: list[Table] = []
-        self._sized = _in_few_files if rebalance else lambda rows: rows
 
     def read(self, table: Table) -> DataFrame:
         """A table as it was when the update began."""
@@ -199,14 +199,14 @@ class Update:
     def write_changes(self, table: Table, changed: DataFrame) -> None:
         """Store what ``operators.merge.changes`` found."""
         if earlier := self.base.updates_of(table):
-            rows = self._sized(changed.select(*table.columns, "change_type"))
+            rows = _in_few_files(changed.select(*table.columns, "change_type"))
             self.write(table, rows.sortWithinPartitions(*table.key), earlier)
         else:
             self.replace(table, changed)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table without a key."""
-        self.write(table, self._sized(rows.select(*table.columns)), self.base.updates_of(table))
+        self.write(table, _in_few_files(rows.select(*table.columns)), self.base.updates_of(table))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the whole table."""
@@ -214,8 +214,7 @@ class Update:
 
     def declare(self, table: Table) -> None:
         """Record a table's columns. They may grow, but a writer that lacks some would lose data."""
-        dropped = set(self.base.columns.get(table.name, ())) - set(table.columns)
-        if dropped:
+        if dropped := set(self.base.columns.get(table.name, ())) - set(table.columns):
             raise ValueError(f"{table.name} has columns that this job does not know: {sorted(dropped)}")
         self._next.columns[table.name] = list(table.columns)
 
@@ -232,10 +231,14 @@ class Update:
 
     def write(self, table: Table, rows: DataFrame, earlier: list[int]) -> None:
         """Make a table consist of some earlier updates and then these rows."""
+        self.add_folder(table, rows.write.parquet, earlier)
+
+    def add_folder(self, table: Table, create: Callable[[str], None], earlier: list[int]) -> None:
+        """Make a table consist of some earlier updates and then the folder that ``create`` puts at a path."""
         if files.exists(self.spark, self._warehouse.commit_path(self._next.number)):
             raise FileExistsError(f"update {self._next.number} was already committed by another writer")
         self.declare(table)
-        rows.write.mode("overwrite").parquet(self._warehouse.folder(table, self._next.number))
+        create(self._warehouse.folder(table, self._next.number))
         self._next.updates[table.name] = [*earlier, self._next.number]
         self._written.append(table)
 

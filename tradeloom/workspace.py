@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradeloom import files
 
@@ -43,12 +43,12 @@ class Scratch:
     """Parquet copies of intermediate results, removed again when the ``with`` block ends.
 
     Unlike a checkpoint, a copy can be read by column and by partition, and its size is known to
-    the optimizer.
+    the optimizer. The copies get a new folder in the shared one, or a new hidden one ``within`` another.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, within: str | None = None):
         self._spark = spark
-        self._folder = new_folder(spark, "scratch")
+        self._folder = f"{within}/_scratch-{uuid.uuid4().hex}" if within else new_folder(spark, "scratch")
         self._cached: list[DataFrame] = []
 
     def __enter__(self) -> "Scratch":
@@ -71,10 +71,8 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
-    def keep_parts(self, rows: DataFrame, column: str) -> dict[int, DataFrame]:
-        """Write the rows in one pass, and return a copy for each value of an integer column that has few."""
+    def write_parts(self, rows: DataFrame, order: Sequence[str] = ()) -> dict[int, str]:
+        """Write the rows in one pass, to a folder of ordered files for each of the few integers in ``part``."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.withColumn("part", F.col(column)).hint("rebalance", "part").write.partitionBy("part").parquet(path)
-        reader = self._spark.read.schema(rows.schema)
-        names = files.visible_names(self._spark, path)
-        return {int(name.removeprefix("part=")): reader.parquet(f"{path}/{name}") for name in names}
+        rows.hint("rebalance", "part").sortWithinPartitions("part", *order).write.partitionBy("part").parquet(path)
+        return {int(name.removeprefix("part=")): f"{path}/{name}" for name in files.visible_names(self._spark, path)}
