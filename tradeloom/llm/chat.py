@@ -14,11 +14,12 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.llm.bpe import Vocabulary
-from tradeloom.llm.corpus import text_or_empty
+from tradeloom.llm.bpe import RANKS_FILE, Vocabulary
+from tradeloom.llm.corpus import read_corpus, text_or_empty
+from tradeloom.llm.pretokens import tokenizer_file
 from tradeloom.llm.tasks import share
 from tradeloom.operators.joins import broadcast_if_small
 from tradeloom.workspace import checkpoint
@@ -268,3 +269,9 @@ def _digests(conv_id: int | None, examples: Iterable[tuple], chat: ChatFormat) -
         "loss_sha256": learned.hexdigest(),
         "formatted_chars": formatted_chars,
     }
+
+
+def chat_examples(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every conversation as training examples: token ids, and a loss mask over what the assistant says."""
+    chat = ChatFormat(Vocabulary.load(tokenizer_file(RANKS_FILE, tokenizer_dir)))
+    return format_conversations(read_corpus(spark, data_dir, "conversations"), chat)
