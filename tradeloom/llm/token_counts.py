@@ -25,7 +25,6 @@ TOKEN_LIMIT = 512
 
 _KEY_BYTES = 15
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
-_SAMPLED_CHARACTERS = 2_000
 
 # A byte-level vocabulary spells the printable Latin-1 bytes as themselves, and these as U+0100 onwards.
 _UNPRINTABLE = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
@@ -151,6 +150,7 @@ def with_token_counts(
     table_entries: int = 250_000,
     cache_entries: int = 600_000,
     sample_rows: int = 10_000,
+    sample_characters: int = 2_000,
 ) -> DataFrame:
     """Add ``n_tokens``, the exact number of tokens in each whole ``text``.
 
@@ -158,11 +158,11 @@ def with_token_counts(
     replaced. A null or empty text has 0 tokens, and no text is too long.
 
     The other parameters set speed and memory, never a count. The broadcast table has at most
-    ``table_entries`` pre-tokens, guessed to be frequent from the openings of ``sample_rows``
-    documents. Each worker caches up to ``cache_entries`` more.
+    ``table_entries`` pre-tokens, guessed to be frequent from ``sample_characters`` of each of
+    ``sample_rows`` documents. Each worker caches up to ``cache_entries`` more.
     """
     counter = TokenCounter(tokenizer_path, cache_entries)
-    sample = docs.select(F.left(text_or_empty(), F.lit(_SAMPLED_CHARACTERS))).take(sample_rows)
+    sample = docs.select(F.left(text_or_empty(), F.lit(sample_characters))).take(sample_rows)
     counter.learn_frequent(pa.array([text for (text,) in sample], pa.large_string()), table_entries)
     shared = share(docs.sparkSession, counter)
     return docs.withColumn("n_tokens", per_text(lambda texts: shared.value.count(texts), "bigint"))
