@@ -145,10 +145,7 @@ def _name_as_archives(spark: SparkSession, folder: str) -> None:
     """The text writer names its files ``.txt``. A rename mostly waits for the store, so many run side by side."""
 
     def rename(name: str) -> None:
-        system, written = files.locate(spark, f"{folder}/{name}")
-        _, archive = files.locate(spark, f"{folder}/{name.removesuffix('.txt')}.warc.gz")
-        if not system.rename(written, archive):
-            raise OSError(f"could not name {folder}/{name} as an archive")
+        files.move(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
 
     with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
         list(pool.map(rename, files.visible_names(spark, folder)))
