@@ -2,18 +2,29 @@ import json
 import threading
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import contract, frame, item, name, transaction
-from tests.compare import rows_of
+from tests.compare import rows_of, shuffles_after
+from tradeloom.feeds.records import decode
 from tradeloom.monitoring.errors import ERRORS
 from tradeloom.monitoring.loads import LOAD_COUNTS
 from tradeloom.plans.polling import look_up_names, next_polls, poll_and_sync, poll_live_service, repeat_every
-from tradeloom.schemas import ACCOUNTS, CONTRACTS, ITEMS, SIGN_IN_RESPONSES, SYNCED_TABLES, TRANSACTIONS
+from tradeloom.schemas import (
+    ACCOUNTS,
+    CONTRACTS,
+    ITEMS,
+    SIGN_IN_RESPONSES,
+    SYNCED_TABLES,
+    TRANSACTION_PAGES,
+    TRANSACTIONS,
+)
 from tradeloom.sources.dataset import table_path
 from tradeloom.sources.landing import Landing
 from tradeloom.sources.live import LiveService
 from tradeloom.sources.paging import Reply
+from tradeloom.sources.replay import ReplayedService
 
 
 def made_up_service(refused_id=None, item_limits=1):
@@ -124,3 +135,37 @@ def test_a_job_is_repeated_even_after_it_fails(spark):
         assert runs.acquire(timeout=60) and runs.acquire(timeout=60)
     finally:
         query.stop()
+
+
+def test_the_daily_job_decodes_each_paged_feed_once(spark, dataset, monkeypatch):
+    decoded = []
+
+    def counting_decode(pages, schema):
+        decoded.append(schema.feed)
+        return decode(pages, schema)
+
+    monkeypatch.setattr("tradeloom.feeds.delivery.decode", counting_decode)
+    dataset.poll(transactions=[transaction(1)], contracts=[contract(10)])
+    totals = poll_and_sync(spark, dataset.write())
+    assert rows_of(totals.select("table_name", "key_checksum")) == [("contracts", 10), ("market_transactions", 1)]
+    assert sorted(decoded) == ["contracts", "transactions"]
+
+
+def test_the_daily_job_also_syncs_a_cycle_that_was_only_landed(spark, dataset, warehouse):
+    dataset.rows[ACCOUNTS] = [(1, 101)]
+    data_dir = dataset.write()
+    poll_live_service(spark, data_dir, f"{warehouse.root}/landing", made_up_service())
+    poll_and_sync(spark, data_dir, warehouse.root, made_up_service())
+    assert rows_of(warehouse.read(LOAD_COUNTS).select("cycle", "transactions_saved")) == [(1, 1), (2, 1)]
+
+
+@pytest.mark.parametrize("broadcast_threshold", ["-1", "10m"])
+def test_a_replay_shuffles_pages_once_and_answers_with_copies_once(dataset, configure, broadcast_threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold})
+    dataset.respond("transactions", None, status=420)
+    dataset.poll(transactions=[transaction(1)])
+    dataset.rows[TRANSACTION_PAGES] *= 3
+    recording = dataset.responses()
+    pages = ReplayedService(recording).pages(recording.polls()).select("feed", "attempt", "status")
+    assert rows_of(pages) == [("contracts", 1, 200), ("transactions", 1, 420), ("transactions", 2, 200)]
+    assert shuffles_after(pages, "FileScan") == 1

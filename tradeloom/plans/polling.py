@@ -30,6 +30,7 @@ from tradeloom.schemas import (
     RESPONSE_TABLES,
     SYNCED_TABLES,
 )
+from tradeloom.session import run_together
 from tradeloom.sinks.folders import keep_by_cycle
 from tradeloom.sinks.warehouse import Warehouse
 from tradeloom.sources.dataset import read_responses, read_table
@@ -45,7 +46,11 @@ log = logging.getLogger(__name__)
 
 
 def poll(
-    service: Service, polls: DataFrame, known_among: Callable[[DataFrame], DataFrame], landing: Landing
+    service: Service,
+    polls: DataFrame,
+    known_among: Callable[[DataFrame], DataFrame],
+    landing: Landing,
+    then: Callable[[list[int], Delivery], object] | None = None,
 ) -> list[int]:
     """Land everything a sync needs for some polls, announce their cycles and return them.
 
@@ -53,6 +58,8 @@ def poll(
     names of the item types each poll met. The stages run one after the other, so that they never
     compete for the rate limit, and each is written before it is read, so nothing is asked twice.
     Items that an earlier cycle failed to get are asked for again whenever their contract is listed.
+
+    ``then`` is called with the announced cycles and their decoded pages, which last until it returns.
     """
     with Scratch(landing.spark) as scratch:
         polls = scratch.keep(polls)
@@ -65,19 +72,26 @@ def poll(
             landing.land(ITEM_RETRIES, scratch.keep(retries), cycles)
 
         pages = scratch.keep(service.pages(polls))
-        for feed in ("transactions", "contracts"):
-            landing.land(RESPONSE_TABLES[feed], pages.where(F.col("feed") == feed), cycles)
+        feeds = {RESPONSE_TABLES[feed]: pages.where(F.col("feed") == feed) for feed in ("transactions", "contracts")}
+        run_together(landing.spark, *(partial(landing.land, table, rows, cycles) for table, rows in feeds.items()))
         delivery = Delivery(landing.read(accounts, cycles), keep_scans=scratch.keep, keep_records=scratch.keep)
 
-        known = known_among(delivery.contracts.select("contract_id").dropna())
-        wanted = item_requests(delivery.contracts, known, delivery.responses.item_retries)
-        landing.land(ITEM_RESPONSES, service.items(wanted), cycles)
-        items = item_answers(landing.read(accounts, cycles).item_responses)
+        def transaction_types() -> DataFrame:
+            # Whole records are worth decoding only if they are used again.
+            return delivery.transactions.select(*POLL, "type_id") if then else _type_ids(delivery.transaction_pages)
+
+        def fetch_item_types() -> DataFrame:
+            known = known_among(delivery.contracts.select("contract_id").dropna())
+            wanted = item_requests(delivery.contracts, known, delivery.responses.item_retries)
+            landing.land(ITEM_RESPONSES, service.items(wanted), cycles)
+            return _type_ids(item_answers(landing.read(accounts, cycles).item_responses))
 
-        with_types = {"transactions": delivery.transaction_pages, "items": items}
-        types = stack(_type_ids(responses).withColumn("feed", F.lit(feed)) for feed, responses in with_types.items())
+        met = zip(("transactions", "items"), run_together(landing.spark, transaction_types, fetch_item_types))
+        types = stack(ids.withColumn("feed", F.lit(feed)) for feed, ids in met)
         landing.land(NAME_RESPONSES, service.names(name_requests(types, [*POLL, "feed"])), cycles)
-    landing.announce(cycles)
+        landing.announce(cycles)
+        if then:
+            then(cycles, delivery)
     return cycles
 
 
@@ -151,8 +165,12 @@ def poll_and_sync(
     dataset = read_responses(spark, data_dir)
     service = service or _service_at(spark, service_url, token_url)
     known_among = partial(stored_keys, warehouse.layers(CONTRACTS))
-    poll(*_service_and_polls(service, dataset, landing, warehouse), known_among, landing)
-    sync(unsynced(landing, dataset.accounts, warehouse), warehouse, at_once=True)
+
+    def merge(polled: list[int], delivery: Delivery) -> None:
+        decoded = delivery if polled == pending_cycles(warehouse, landing.announced(), SYNCED_TABLES) else None
+        sync(unsynced(landing, dataset.accounts, warehouse), warehouse, at_once=True, delivery=decoded)
+
+    poll(*_service_and_polls(service, dataset, landing, warehouse), known_among, landing, then=merge)
     return table_totals(warehouse)
 
 

@@ -25,6 +25,8 @@ MAX_ATTEMPTS = 10
 _TOKEN_SECONDS = 600
 _RENEWAL_SECONDS = 60
 
+_DIGITS = re.compile(r"-?[0-9]{1,100}")
+
 # The path of each feed.
 _PATHS = {
     "transactions": "characters/{character_id}/wallet/transactions/",
@@ -190,6 +192,6 @@ def _number(headers: Mapping[str, str], wanted: str) -> int | None:
 
 
 def _integer(value: object, bits: int) -> int | None:
-    text = str(value)
-    fits = re.fullmatch(r"-?[0-9]{1,100}", text) and -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1)
-    return int(text) if fits else None
+    if isinstance(value, str) and _DIGITS.fullmatch(value):
+        value = int(value)
+    return value if type(value) is int and -(1 << bits - 1) <= value < 1 << bits - 1 else None

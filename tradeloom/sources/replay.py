@@ -9,11 +9,12 @@ import sys
 import urllib.request
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeloom.feeds.responses import Responses, without_copies
+from tradeloom.feeds.responses import Responses
 from tradeloom.feeds.sign_ins import sign_ins
 from tradeloom.operators.joins import lookup_join, stack
 from tradeloom.schemas import OK, POLL, SIGN_IN_RESPONSES
@@ -24,6 +25,8 @@ from tradeloom.sources.recorded import PAGED_FEEDS, RecordedConnection
 
 _ENDPOINTS = Endpoints("recording:service", "recording:sign-in")
 _GRANTED = {"status": OK, "has_token": True, "expires_in": None}
+_ORDER = ("feed_no", "page_no", "response_id")
+_REPLY = (*_ORDER, "status", "reset_seconds", "total_pages", "received_at", "body")
 
 
 class _SkippingClock:
@@ -64,29 +67,37 @@ class ReplayedService(LiveService):
         self._dataset = dataset
 
     def _deal(self, stage: str, requests: DataFrame, by: Sequence[str]) -> tuple[DataFrame, Connector]:
-        """Each request travels with its poll's sign-in and its recorded responses, one to a row."""
+        """Each request travels with its poll's sign-in and its recorded responses, one to a row.
+
+        The join, the dropping of copies and the replay all go by request, so they share one shuffle of the
+        bodies. No rate limit holds a replay back, so the size of that shuffle decides the number of tasks.
+        """
         recorded, request = self._recorded(stage)
-        order = ["feed_no", "page_no", "response_id"]
-        reply = F.struct(*order, "status", "reset_seconds", "total_pages", "received_at", "body").alias("reply")
-        granted = sign_ins(self._dataset.table(SIGN_IN_RESPONSES)).select(*POLL, F.struct(*_GRANTED).alias("sign_in"))
+        # Flat columns reach Python much faster than structs.
+        grant = (F.col(name).alias(f"grant_{name}") for name in _GRANTED)
+        granted = sign_ins(self._dataset.table(SIGN_IN_RESPONSES)).select(*POLL, F.lit(True).alias("signed_in"), *grant)
         asked = lookup_join(requests, granted, POLL, "left")
-        dealt = lookup_join(recorded.select(*request, reply), asked, request).repartition(self._workers, *by)
+        is_copy = F.lag("response_id").over(Window.partitionBy(*request).orderBy(*_ORDER)) == F.col("response_id")
+        replies = recorded.select(*request, *_REPLY, is_copy.eqNullSafe(True).alias("is_copy"))
+        dealt = replies.where(~F.col("is_copy")).drop("is_copy").join(asked.hint("merge"), request)
         connect, pause, columns = self._connect, self._pause, asked.columns
 
         def connected(rows: Iterator[dict]) -> Iterator[tuple[dict, Connection]]:
-            for row, replies in groupby(rows, lambda row: {name: row[name] for name in columns}):
-                yield row, connect(pause, (each["reply"] for each in replies), row["sign_in"])
+            for values, recording in groupby(rows, itemgetter(*columns)):
+                row = dict(zip(columns, values))
+                sign_in = row["signed_in"] and {name: row[f"grant_{name}"] for name in _GRANTED}
+                yield row, connect(pause, recording, sign_in)
 
-        return dealt.sortWithinPartitions(*request, *(f"reply.{name}" for name in order)), connected
+        return dealt.coalesce(MAX_WORKERS).sortWithinPartitions(*request, *_ORDER), connected
 
     def _recorded(self, stage: str) -> tuple[DataFrame, list[str]]:
-        """A stage's responses, each once, and the columns that tell which request they answer."""
+        """A stage's responses, copies included, and the columns that tell which request they answer."""
         if stage == "pages":
-            feeds = (without_copies(self._dataset.of_feed(feed)) for feed in PAGED_FEEDS)
+            feeds = (self._dataset.of_feed(feed) for feed in PAGED_FEEDS)
             return stack(rows.withColumn("feed_no", F.lit(number)) for number, rows in enumerate(feeds)), list(POLL)
         unpaged = {"feed_no": F.lit(0), "page_no": F.lit(0), "total_pages": F.lit(None).cast("int")}
-        recorded = without_copies(self._dataset.of_feed(stage)).withColumns(unpaged)
+        recorded = self._dataset.of_feed(stage).withColumns(unpaged)
         if stage == "items":
             return recorded, [*POLL, "contract_id"]
-        request_no = F.row_number().over(Window.partitionBy(*POLL, "feed").orderBy("response_id"))
+        request_no = F.dense_rank().over(Window.partitionBy(*POLL, "feed").orderBy("response_id"))
         return recorded.withColumn("request_no", request_no), [*POLL, "feed", "request_no"]
