@@ -1,5 +1,7 @@
 """Monthly folders, cycle folders, the archive and the repairs."""
 
+import gzip
+import json
 import shutil
 from datetime import datetime
 
@@ -86,6 +88,14 @@ def test_the_archive_gives_back_every_value(dataset, tmp_path):
         assert_same_rows(restored.of_feed(feed), responses.of_feed(feed).distinct())
 
 
+def test_the_archive_is_json_lines_in_a_fraction_of_the_space(dataset, tmp_path):
+    body = dataset.respond("transactions", [transaction(key) for key in range(1000)])["body"]
+    write_archive(dataset.responses(), str(tmp_path / "archive"))
+    (written,) = (tmp_path / "archive").rglob("part-*")
+    assert written.stat().st_size < len(body) / 5
+    assert [json.loads(line)["body"] for line in gzip.decompress(written.read_bytes()).splitlines()] == [body]
+
+
 def test_only_true_placeholders_are_repaired(spark, dataset, warehouse):
     names = [(7, "Unknown (7)"), (7, "Unknown (8)"), (7, None)]
     names += [(8, "Unknown (8)"), (9, "Unknown (9)"), (None, "Unknown (None)")]

@@ -22,11 +22,16 @@ ARCHIVE_SCHEMA = (
 # By default JSON is written to the millisecond, and the reader refuses very long strings.
 _LOSSLESS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "maxStringLen": str(2**31 - 1)}
 
+# Bodies repeat their keys in every record, so even the fastest level saves most of the space.
+_COMPRESSED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 def write_archive(responses: Responses, folder: str) -> None:
-    """Archive each response once, in a folder per feed and cycle. Only those folders are replaced."""
-    distinct = without_copies(responses.stacked(), ["feed", "cycle", "response_id"])
-    replacing_partitions(distinct, "feed", "cycle").options(**_LOSSLESS).json(folder)
+    """Archive each response once, as gzipped files in a folder per feed and cycle. Only those folders are replaced."""
+    key = ["feed", "cycle", "response_id"]
+    # Shuffling first sorts the bodies once, in partitions of a measured size, and not also per input file.
+    distinct = without_copies(responses.stacked().repartition(*key), key)
+    replacing_partitions(distinct, "feed", "cycle").options(**_LOSSLESS, **_COMPRESSED).json(folder)
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
