@@ -10,9 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tradeloom.session import send_small_batches
+
 # Replies are handed back to Spark as soon as they add up to this many rows or characters.
-_BATCH_ROWS = 10_000
-_BATCH_CHARACTERS = 16_000_000
+_BATCH_ROWS = 2_000
+_BATCH_CHARACTERS = 2_000_000
+
+# Rows take several times their Arrow size as Python objects, so only this many are unpacked at a time.
+_UNPACKED_ROWS = 256
 
 
 class Service(Protocol):
@@ -37,10 +42,12 @@ def converse(rows: DataFrame, talk: Callable[[Iterator[dict]], Iterable[dict]],
     # Sending the few task-side functions by value spares executors an installation of the package.
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
     arrow_schema = to_arrow_schema(schema)
+    send_small_batches(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, characters = [], 0
-        for row in talk(row for batch in batches for row in batch.to_pylist()):
+        parts = (batch.slice(at, _UNPACKED_ROWS) for batch in batches for at in range(0, len(batch), _UNPACKED_ROWS))
+        for row in talk(row for part in parts for row in part.to_pylist()):
             pending.append(row)
             characters += len(row.get("body") or "")
             if len(pending) >= _BATCH_ROWS or characters >= _BATCH_CHARACTERS:
