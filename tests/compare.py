@@ -59,3 +59,19 @@ def shuffles_after(rows: DataFrame, marker: str) -> int:
         if marker in line:
             return sum(" Exchange " in node for _, node in path)
     raise AssertionError(f"no plan node mentions {marker}")
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows all the shuffles wrote that computing the result took."""
+
+    def below(node) -> int:
+        kind = node.nodeName()
+        if kind == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "Exchange" else 0
+        return own + sum(below(node.children().apply(index)) for index in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
